@@ -20,14 +20,18 @@ def micros(span) -> int:
     return int(float(amount) * scale[unit.rstrip("s")])
 
 
-def time_bin(ts: Column, span) -> Column:
-    """Floor a time to a multiple of ``span`` counted from the epoch.
+def bin_us(ts: Column, n: int) -> Column:
+    """Floor a time to a multiple of ``n`` microseconds counted from the epoch.
 
     ``pmod`` keeps times before 1970 in the bucket below them.
     """
-    n = micros(span)
     u = F.unix_micros(ts)
-    return F.timestamp_micros(u - F.pmod(u, F.lit(n)))
+    return F.timestamp_micros(u - F.pmod(u, F.lit(int(n))))
+
+
+def time_bin(ts: Column, span) -> Column:
+    """Floor a time to a multiple of ``span`` counted from the epoch."""
+    return bin_us(ts, micros(span))
 
 
 def bin_index(ts: Column, span) -> Column:
@@ -45,9 +49,14 @@ def window_end(ts: Column, size) -> Column:
     return F.timestamp_micros(F.unix_micros(time_bin(ts, size)) + F.lit(micros(size)))
 
 
+def shift_us(ts: Column, n: int) -> Column:
+    """``ts`` moved by ``n`` (signed) microseconds."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(n)))
+
+
 def shift(ts: Column, span) -> Column:
-    """``ts`` moved by a signed duration, exactly to the microsecond."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros(span)))
+    """``ts`` moved by a duration, exactly to the microsecond."""
+    return shift_us(ts, micros(span))
 
 
 def utc_date(ts: Column) -> Column:
@@ -61,7 +70,7 @@ def local_text(ts: Column, zone: str) -> Column:
     ``FFF`` is the millisecond digits (truncated) with trailing zeros removed,
     and no dot when none remain.
     """
-    wall = F.convert_timezone(F.lit(zone), ts.cast("timestamp_ntz"))
+    wall = F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz"))
     text = F.date_format(wall, "dd-MM-yyyy HH:mm:ss.SSS")
     return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "[.]$", "")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import micros, time_bin
+from tidemark.functions.time import bin_us, micros
 
 
 def join_foreign_key(facts: DataFrame, dims: DataFrame, key: str) -> DataFrame:
@@ -51,8 +51,8 @@ def time_bucket_join(parents: DataFrame, children: DataFrame, *, parent_key: str
     w = micros(window)
     b = micros(bucket) if bucket is not None else w // 2
     steps = w // b
-    p = parents.withColumn("TimeKey", time_bin(F.col(parent_ts), b))
-    c_bin = F.unix_micros(time_bin(F.col(child_ts), b))
+    p = parents.withColumn("TimeKey", bin_us(F.col(parent_ts), b))
+    c_bin = F.unix_micros(bin_us(F.col(child_ts), b))
     c = (children.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps))))
                  .withColumn("_pkey", F.timestamp_micros(c_bin - F.col("_k") * F.lit(b)))
                  .drop("_k"))
