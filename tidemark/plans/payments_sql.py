@@ -143,3 +143,15 @@ ROUND_CENTS_SQL = f"""WITH {_PAYMENT_MESSAGES}
 SELECT partition_id, log_offset, amount,
        CASE WHEN isnan(amount) THEN amount ELSE floor(amount * 100.0 + 0.5) / 100.0 END AS rounded
 FROM p WHERE amount IS NOT NULL"""
+
+ACCOUNT_TOTAL_HISTORY_SQL = f"""WITH {_PAYMENT_MESSAGES}
+SELECT accountId, partition_id, log_offset, ts,
+       CAST(sum(CAST(amount AS DECIMAL(38,10))) OVER (PARTITION BY accountId ORDER BY ts, partition_id, log_offset
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS total
+FROM p WHERE NOT deleted AND accountId IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)"""
+
+CARD_TYPE_COUNT_HISTORY_SQL = f"""WITH {_PAYMENT_MESSAGES}
+SELECT cardType, partition_id, log_offset, ts,
+       count(*) OVER (PARTITION BY cardType ORDER BY ts, partition_id, log_offset
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM p WHERE NOT deleted AND cardType IS NOT NULL"""
