@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -73,3 +77,7 @@ def murmur2(key_bytes: Column) -> Column:
 def key_partition(key_bytes: Column, partitions: int) -> Column:
     """Partition of a keyed message: murmur2 with the sign bit cleared, modulo ``partitions``."""
     return (murmur2(key_bytes).bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int")
+
+# Ship this module's task functions by value, so executors need not have the
+# package installed to run them.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -264,3 +264,15 @@ def parent_content_mismatch(spark: SparkSession, base_dir: str, zone: str = "Eur
 def child_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate child lag percentiles per parent log partition."""
     return child_lag_quantiles_of(_parents(spark, base_dir), _children(spark, base_dir))
+
+
+def parents_with_children_within_of(parents: DataFrame, children: DataFrame, max_lag) -> DataFrame:
+    """Parents with their children enqueued within ``max_lag`` either side; parents without one kept."""
+    lag = micros(max_lag)
+    kids = children.select("parent_id", "index", "value",
+                           F.col("enqueued_time").alias("enqueued_time1"),
+                           F.col("partition_id").alias("partition_id1"),
+                           F.col("log_offset").alias("log_offset1"))
+    cond = ((F.col("id") == F.col("parent_id"))
+            & (F.abs(F.unix_micros("enqueued_time1") - F.unix_micros("enqueued_time")) <= F.lit(lag)))
+    return parents.select(*PARENT_COLUMNS).join(kids, cond, "left").select(*PARENT_COLUMNS, *CHILD_COLUMNS)

@@ -97,3 +97,10 @@ x AS (SELECT *, regexp_replace(regexp_replace(
       FROM p)
 SELECT id, partition_id, log_offset, date, content, expected FROM x
 WHERE content IS DISTINCT FROM expected"""
+
+PARENTS_WITH_CHILDREN_WITHIN_MINUTE_SQL = f"""WITH {_MESSAGES}
+SELECT p.id, p.count, p.date, p.content, p.enqueued_time, p.partition_id, p.log_offset,
+       c.parent_id, c.index, c.value, c.enqueued_time AS enqueued_time1,
+       c.partition_id AS partition_id1, c.log_offset AS log_offset1
+FROM p LEFT JOIN c ON c.parent_id = p.id
+ AND abs(epoch_us(c.enqueued_time) - epoch_us(p.enqueued_time)) <= 60000000"""

@@ -26,6 +26,11 @@ from tidemark.streaming.runner import (append_files, batch_writer, distinct_stre
                                        run, update_batches)
 
 
+# JSON lines: UTF-8, times as ISO-8601 instants with microseconds, nulls kept.
+JSON_LINES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+              "ignoreNullFields": "false", "encoding": "UTF-8"}
+
+
 def _work(spark, name, work):
     return work or fresh_dir(spark, name)
 
@@ -70,9 +75,9 @@ def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=No
     """Archive each demo event's transport metadata as one JSON line, exactly once."""
     w = _work(spark, "metadata-archive", work)
     append_files(metadata_stream(_source(spark, base_dir, "messages", files_per_trigger)),
-                 f"{w}/out", f"{w}/checkpoint", fmt="json")
+                 f"{w}/out", f"{w}/checkpoint", fmt="json", options=JSON_LINES)
     schema = f"myEHPropertiesRecord {METADATA_TYPE}"
-    return spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{w}/out")
+    return spark.read.schema(schema).options(**JSON_LINES).json(f"{w}/out")
 
 
 def ingest_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:

@@ -54,9 +54,12 @@ def run(writer, *, available_now: bool = True, name: str | None = None) -> Strea
 
 
 def append_files(df: DataFrame, out: str, checkpoint: str, *, fmt: str = "parquet",
-                 partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
+                 partition_by: Sequence[str] = (), available_now: bool = True,
+                 options: dict | None = None) -> StreamingQuery:
     """Append rows to a folder with the exactly-once file sink."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.option("path", out)
