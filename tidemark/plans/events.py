@@ -172,18 +172,20 @@ def child_lag_quantiles_of(parents: DataFrame, children: DataFrame, accuracy: in
 
 # ---------------------------------------------------------------- jobs on stored logs
 
-def _parents(spark, base_dir):
-    return read_log(spark, base_dir, "parents")
+def _parents(spark, base_dir, *columns):
+    return read_log(spark, base_dir, "parents", columns=list(columns) or None)
 
 
-def _children(spark, base_dir):
-    return read_log(spark, base_dir, "children")
+def _children(spark, base_dir, *columns):
+    return read_log(spark, base_dir, "children", columns=list(columns) or None)
 
 
-def _now(now, *frames):
+def _now(now, spark, base_dir, *tables):
+    """``now`` if given, else the latest enqueue time of the given logs (copies do not matter)."""
     if now is not None:
         return now
-    return latest_time(*[(f, "enqueued_time") for f in frames])
+    return latest_time(*[(read_log(spark, base_dir, t, distinct=False, columns=["enqueued_time"]), "enqueued_time")
+                         for t in tables])
 
 
 def parents_with_children(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,77 +195,85 @@ def parents_with_children(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def time_bucket_pairs(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """Matched pairs of the bucketed time join for parents of the last ``lookback``."""
-    p, c = _parents(spark, base_dir), _children(spark, base_dir)
-    return time_bucket_pairs_of(p, c, _now(now, p, c), lookback)
+    p = _parents(spark, base_dir, "id", "enqueued_time")
+    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    return time_bucket_pairs_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback)
 
 
 def child_stats_in_window(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """Child statistics of recent parents by the bucketed time join."""
-    p, c = _parents(spark, base_dir), _children(spark, base_dir)
-    return child_stats_in_window_of(p, c, _now(now, p, c), lookback)
+    p = _parents(spark, base_dir, "id", "enqueued_time")
+    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    return child_stats_in_window_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback)
 
 
 def child_stats_in_window_exact(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """As child_stats_in_window, keeping children 0 to 2 s after their parent."""
-    p, c = _parents(spark, base_dir), _children(spark, base_dir)
-    return child_stats_in_window_of(p, c, _now(now, p, c), lookback, exact=True)
+    p = _parents(spark, base_dir, "id", "enqueued_time")
+    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    return child_stats_in_window_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback, exact=True)
 
 
 def child_stats_all_parents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bucketed child statistics over the whole history."""
-    return child_stats(time_bucket_pairs_of(_parents(spark, base_dir), _children(spark, base_dir), None))
+    return child_stats(time_bucket_pairs_of(_parents(spark, base_dir, "id", "enqueued_time"),
+                                            _children(spark, base_dir, "parent_id", "value", "enqueued_time"), None))
 
 
 def event_rate_histogram(spark: SparkSession, base_dir: str, now=None, lookback="20 minutes") -> DataFrame:
     """Parent and child events per 20 s bucket over the last ``lookback``."""
-    p, c = _parents(spark, base_dir), _children(spark, base_dir)
-    return event_rate_histogram_of(p, c, _now(now, p, c), lookback)
+    p, c = _parents(spark, base_dir, "enqueued_time"), _children(spark, base_dir, "enqueued_time")
+    return event_rate_histogram_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback)
 
 
 def event_rate_histogram_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parent and child events per 20 s bucket over the whole history."""
-    return event_rate_histogram_of(_parents(spark, base_dir), _children(spark, base_dir), None)
+    return event_rate_histogram_of(_parents(spark, base_dir, "enqueued_time"),
+                                   _children(spark, base_dir, "enqueued_time"), None)
 
 
 def union_tagged_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parents and children as one tagged event table."""
-    return tagged_events(_parents(spark, base_dir), _children(spark, base_dir))
+    return tagged_events(_parents(spark, base_dir, "id", "enqueued_time"),
+                         _children(spark, base_dir, "parent_id", "enqueued_time"))
 
 
 def child_count_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parents whose delivered children do not match their announced count."""
-    return child_count_mismatch_of(_parents(spark, base_dir), _children(spark, base_dir))
+    return child_count_mismatch_of(_parents(spark, base_dir, "id", "count"),
+                                   _children(spark, base_dir, "parent_id", "index"))
 
 
 def orphan_children(spark: SparkSession, base_dir: str) -> DataFrame:
     """Child keys whose parent never arrived."""
-    return orphan_children_of(_parents(spark, base_dir), _children(spark, base_dir))
+    ids = read_log(spark, base_dir, "parents", distinct=False, columns=["id"])
+    return orphan_children_of(ids, _children(spark, base_dir, "parent_id", "enqueued_time"))
 
 
 def hot_parent_keys(spark: SparkSession, base_dir: str, limit: int = 20) -> DataFrame:
     """Parent ids with far more children than a parent may announce."""
-    return hot_parent_keys_of(_children(spark, base_dir), limit)
+    return hot_parent_keys_of(_children(spark, base_dir, "parent_id"), limit)
 
 
 def recent_parents(spark: SparkSession, base_dir: str, now=None, span="1 minute") -> DataFrame:
     """Parents enqueued strictly after ``now - span``."""
-    p = _parents(spark, base_dir)
-    return recent_parents_of(p, _now(now, p), span)
+    return recent_parents_of(_parents(spark, base_dir), _now(now, spark, base_dir, "parents"), span)
 
 
 def adjusted_parent_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parent processing times tolerant of 5 s lateness, adjusted forward."""
-    return adjusted_parent_times_of(_parents(spark, base_dir))
+    return adjusted_parent_times_of(_parents(spark, base_dir, "id", "date", "enqueued_time"))
 
 
 def parent_content_mismatch(spark: SparkSession, base_dir: str, zone: str = "Europe/Zurich") -> DataFrame:
     """Parents whose content text is not their date as local time in ``zone``."""
-    return parent_content_mismatch_of(_parents(spark, base_dir), zone)
+    return parent_content_mismatch_of(_parents(spark, base_dir, "id", "date", "content"), zone)
 
 
 def child_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate child lag percentiles per parent log partition."""
-    return child_lag_quantiles_of(_parents(spark, base_dir), _children(spark, base_dir))
+    return child_lag_quantiles_of(_parents(spark, base_dir, "id", "enqueued_time"),
+                                  _children(spark, base_dir, "parent_id", "enqueued_time"))
 
 
 def parents_with_children_within_of(parents: DataFrame, children: DataFrame, max_lag) -> DataFrame:

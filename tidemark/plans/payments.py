@@ -117,29 +117,30 @@ def city_totals_of(payment_log: DataFrame, account_log: DataFrame) -> DataFrame:
 
 def large_payments_of(payment_log: DataFrame, limit: float = 500.0) -> DataFrame:
     """Payment messages strictly above ``limit``; corrections appear once per message."""
-    kept = live(payment_log).where(above(F.col("amount"), limit))
-    return distinct_messages(kept, "payments").select(*PAYMENT_COLUMNS)
+    kept = live(payment_log).where(above(F.col("amount"), limit)).select(*PAYMENT_COLUMNS)
+    return distinct_messages(kept, "payments")
 
 
 def rounded_payments_of(payment_log: DataFrame) -> DataFrame:
-    rounded = live(payment_log).withColumn("amount", ceil_whole(F.col("amount")))
-    return distinct_messages(rounded, "payments").select(*PAYMENT_COLUMNS)
+    rounded = live(payment_log).withColumn("amount", ceil_whole(F.col("amount"))).select(*PAYMENT_COLUMNS)
+    return distinct_messages(rounded, "payments")
 
 
 def routed_payments_of(payment_log: DataFrame) -> DataFrame:
-    routed = live(payment_log).withColumn("route", route_of(F.col("cardType")))
-    return distinct_messages(routed, "payments").select(*PAYMENT_COLUMNS, "route")
+    routed = live(payment_log).select(*PAYMENT_COLUMNS).withColumn("route", route_of(F.col("cardType")))
+    return distinct_messages(routed, "payments")
 
 
 def card_type_counts_of(payment_log: DataFrame) -> DataFrame:
-    typed = distinct_messages(live(payment_log).where(F.col("cardType").isNotNull()), "payments")
+    typed = distinct_messages(live(payment_log).where(F.col("cardType").isNotNull())
+                              .select("cardType", "partition_id", "log_offset"), "payments")
     return typed.groupBy("cardType").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _counted(payment_log: DataFrame) -> DataFrame:
+def _counted(payment_log: DataFrame, *columns: str) -> DataFrame:
     """Live messages with an account and a usable amount, each message once."""
     kept = live(payment_log).where(F.col("accountId").isNotNull() & is_number(F.col("amount")))
-    return distinct_messages(kept, "payments")
+    return distinct_messages(kept.select("accountId", "amount", *columns, "partition_id", "log_offset"), "payments")
 
 
 def account_totals_of(payment_log: DataFrame) -> DataFrame:
@@ -147,13 +148,13 @@ def account_totals_of(payment_log: DataFrame) -> DataFrame:
 
 
 def routed_account_totals_of(payment_log: DataFrame) -> DataFrame:
-    return (_counted(payment_log).withColumn("route", route_of(F.col("cardType")))
+    return (_counted(payment_log, "cardType").withColumn("route", route_of(F.col("cardType")))
             .groupBy("route", "accountId")
             .agg(exact_sum(F.col("amount")).alias("total"), F.count(F.lit(1)).alias("payments")))
 
 
 def account_totals_per_minute_of(payment_log: DataFrame, size="1 minute") -> DataFrame:
-    return (_counted(payment_log)
+    return (_counted(payment_log, "ts")
             .withColumn("window_start", window_start(F.col("ts"), size))
             .groupBy("accountId", "window_start")
             .agg(exact_sum(F.col("amount")).alias("total"), F.count(F.lit(1)).alias("payments"))
@@ -172,7 +173,8 @@ def account_card_consistency_of(payment_log: DataFrame) -> DataFrame:
 
 def corrected_payments_of(payment_log: DataFrame) -> DataFrame:
     order = F.struct("log_offset", "partition_id")
-    per_id = (distinct_messages(payment_log, "payments").groupBy("id")
+    rows = payment_log.select("id", "amount", "deleted", "log_offset", "partition_id")
+    per_id = (distinct_messages(rows, "payments").groupBy("id")
               .agg(F.count(F.lit(1)).alias("versions"),
                    F.min_by("amount", order).alias("first_amount"),
                    F.max_by("amount", order).alias("last_amount"),
@@ -180,13 +182,15 @@ def corrected_payments_of(payment_log: DataFrame) -> DataFrame:
     return per_id.where(F.col("versions") >= 2)
 
 
-def _windowed_on_time(payment_log: DataFrame, size) -> DataFrame:
+def _windowed_on_time(payment_log: DataFrame, size, columns=("cardType", "deleted", "ts", "amount")) -> DataFrame:
     """Each message once, with its window and the no-grace late flag of its partition."""
-    return flag_late(distinct_messages(payment_log, "payments"), size)
+    rows = payment_log.select(*[c for c in columns if c not in ("partition_id", "log_offset")],
+                              "partition_id", "log_offset")
+    return flag_late(distinct_messages(rows, "payments"), size)
 
 
 def late_dropped_payments_of(payment_log: DataFrame, size="1 minute") -> DataFrame:
-    flagged = _windowed_on_time(payment_log, size)
+    flagged = _windowed_on_time(payment_log, size, PAYMENT_COLUMNS + ["deleted"])
     late = flagged.where(~F.col("deleted") & F.col("cardType").isNotNull() & F.col("late"))
     return late.select(*PAYMENT_COLUMNS, "window_start", "high_ts")
 
@@ -232,7 +236,8 @@ def distinct_accounts_per_minute_approx_of(payment_log: DataFrame, size="1 minut
 
 
 def round_cents_of(payment_log: DataFrame) -> DataFrame:
-    rows = distinct_messages(payment_log.where(F.col("amount").isNotNull()), "payments")
+    rows = distinct_messages(payment_log.where(F.col("amount").isNotNull())
+                             .select("partition_id", "log_offset", "amount"), "payments")
     return rows.select("partition_id", "log_offset", "amount", round_cents(F.col("amount")).alias("rounded"))
 
 
