@@ -96,3 +96,36 @@ def additive_balances(payments, accounts):
         total[a] = total.get(a, Decimal(0)) + (Decimal(repr(amount)) if ok else Decimal(0))
         last[a] = account
     return [(a, *[last[a][c] for c in ACCOUNT_VALUES], float(total[a])) for a in total]
+
+
+def balance_history(payments, accounts):
+    """Per payment message, each affected account's live sum and count after it."""
+    from decimal import Decimal
+
+    pay = {}
+    total = defaultdict(lambda: Decimal(0))
+    count = defaultdict(int)
+
+    def usable(m):
+        a = m["amount"]
+        return a is not None and not (isinstance(a, float) and math.isnan(a))
+
+    rows = []
+    for kind, m in merged(payments, accounts):
+        if kind != "P":
+            continue
+        touched = []
+        old = pay.pop(m["id"], None)
+        if old is not None and old["accountId"] is not None:
+            total[old["accountId"]] -= Decimal(repr(old["amount"])) if usable(old) else 0
+            count[old["accountId"]] -= 1
+            touched.append(old["accountId"])
+        if not m["deleted"]:
+            pay[m["id"]] = m
+            if m["accountId"] is not None:
+                total[m["accountId"]] += Decimal(repr(m["amount"])) if usable(m) else 0
+                count[m["accountId"]] += 1
+                touched.append(m["accountId"])
+        for a in dict.fromkeys(touched):
+            rows.append((a, m["ts"], m["partition_id"], m["log_offset"], float(total[a]), count[a]))
+    return rows

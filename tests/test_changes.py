@@ -17,3 +17,14 @@ def test_change_stream_and_additive_balances_match_replay(spark, data_root, data
     assert not compare(got, (got[0], expected_changes))
     got = spark_rows(changes.account_balances_additive(spark, base))
     assert not compare(got, (got[0], replay.additive_balances(pay, acc)))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_balance_history_matches_replay(spark, data_root, dataset):
+    from tidemark.plans import history
+
+    base = f"{data_root}/{dataset}"
+    pay = [r.asDict() for r in spark.read.parquet(f"{base}/payments.parquet").collect()]
+    acc = [r.asDict() for r in spark.read.parquet(f"{base}/account_log.parquet").collect()]
+    got = spark_rows(history.account_balance_history(spark, base))
+    assert not compare(got, (got[0], replay.balance_history(pay, acc)))

@@ -4,7 +4,7 @@
 import pytest
 
 from tidemark.oracle import compare, duckdb_rows, spark_rows
-from tidemark.plans import codecs, codecs_sql, events, events_sql, payments, payments_sql
+from tidemark.plans import codecs, codecs_sql, events, events_sql, history, history_sql, payments, payments_sql
 from tidemark.streaming import jobs as streams
 
 TABLES = ["payments", "account_log", "parents", "children", "messages"]
@@ -54,6 +54,9 @@ CASES = {
     "redelivered_records": (codecs.redelivered_records, codecs_sql.REDELIVERED_RECORDS_SQL),
     "metadata_archive": (streams.metadata_archive, codecs_sql.METADATA_ARCHIVE_SQL),
     "ingest_payments": (streams.ingest_payments, codecs_sql.INGEST_PAYMENTS_SQL),
+    "payment_correction_deltas": (history.payment_correction_deltas, history_sql.PAYMENT_CORRECTION_DELTAS_SQL),
+    "account_activity_sessions": (history.account_activity_sessions, history_sql.ACCOUNT_ACTIVITY_SESSIONS_SQL),
+    "parent_completion_latency": (history.parent_completion_latency, history_sql.PARENT_COMPLETION_LATENCY_SQL),
 }
 
 

@@ -70,7 +70,9 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
         summaries.append({"sum": F.sum(v), "count": F.count(v), "max": F.max(v), "min": F.min(v),
                           "last": F.max_by(v, F.when(v.isNotNull(), ordering))}[kind]
                          .alias(f"_scan_c{i}"))
-    per_chunk = base.groupBy(*part).agg(*summaries)
+    # Summarised from the windowed rows, which are already partitioned by
+    # (key, chunk): no second pass over the input and no extra shuffle.
+    per_chunk = within.groupBy(*part).agg(*summaries)
     w_prev = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_chunk
     for i, (name, (kind, _)) in enumerate(measures.items()):

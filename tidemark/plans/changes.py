@@ -30,6 +30,7 @@ from tidemark.functions.numeric import exact_value
 from tidemark.functions.time import bin_index
 from tidemark.operators.scan import prefix_scan
 from tidemark.plans.payments import ACCOUNT_COLUMNS, BALANCE_COLUMNS
+from tidemark.session import cut_lineage
 from tidemark.sources.logs import distinct_messages, read_log
 
 # Message sources as they appear in trigger columns.
@@ -141,7 +142,9 @@ def account_payment_changes_of(payment_log: DataFrame, account_log: DataFrame, c
     """One row per change of a joined (payment, account) pair, naming the message that caused it."""
     payments = distinct_messages(payment_log, "payments")
     accounts = distinct_messages(account_log, "account_log")
-    s = _account_stream(payments, accounts, chunk)
+    # The stream feeds six branches; materialise it once in the shared
+    # checkpoint folder instead of recomputing its scans per branch.
+    s = cut_lineage(_account_stream(payments, accounts, chunk))
 
     # Payment-triggered: the new pair (P+ with its account) against the old one (P- with its account).
     new = s.where(F.col("kind") == "P+").select(

@@ -30,14 +30,25 @@ UNDEFINED_ROUTE = "undefined"
 
 # ---------------------------------------------------------------- building blocks
 
-def current_payments(payment_log: DataFrame) -> DataFrame:
-    """Latest value per payment id; tombstoned ids are absent."""
-    return latest_by_key(payment_log, "id")
+def _keep(df: DataFrame, key: str, columns) -> DataFrame:
+    """Only the columns a reduction needs: key, values asked for, tombstone flag, position."""
+    if columns is None:
+        return df
+    keep = [key, *columns, "deleted", "log_offset", "partition_id"]
+    return df.select(*dict.fromkeys(keep))
 
 
-def current_accounts(account_log: DataFrame) -> DataFrame:
+def current_payments(payment_log: DataFrame, columns=None) -> DataFrame:
+    """Latest value per payment id; tombstoned ids are absent.
+
+    ``columns`` limits the values carried, so the scan reads only those.
+    """
+    return latest_by_key(_keep(payment_log, "id", columns), "id")
+
+
+def current_accounts(account_log: DataFrame, columns=None) -> DataFrame:
     """Latest value per account id; tombstoned accounts are absent."""
-    return latest_by_key(account_log, "accountId")
+    return latest_by_key(_keep(account_log, "accountId", columns), "accountId")
 
 
 def live(payment_log: DataFrame) -> DataFrame:
@@ -84,31 +95,37 @@ def latest_accounts_of(account_log: DataFrame) -> DataFrame:
 
 
 def account_balances_of(payment_log: DataFrame, account_log: DataFrame) -> DataFrame:
-    return balances(current_payments(payment_log), current_accounts(account_log))
+    return balances(current_payments(payment_log, ["accountId", "amount"]),
+                    current_accounts(account_log, ACCOUNT_COLUMNS))
 
 
 def large_payment_balances_of(payment_log: DataFrame, account_log: DataFrame, limit: float = 500.0) -> DataFrame:
-    large = current_payments(payment_log).where(above(F.col("amount"), limit))
-    return balances(large, current_accounts(account_log))
+    large = current_payments(payment_log, ["accountId", "amount"]).where(above(F.col("amount"), limit))
+    return balances(large, current_accounts(account_log, ACCOUNT_COLUMNS))
+
+
+_JOIN_VALUES = ["accountId", "cardNumber", "cardType", "amount"]
 
 
 def payments_with_accounts_of(payment_log: DataFrame, account_log: DataFrame) -> DataFrame:
-    return joined_payments(current_payments(payment_log), current_accounts(account_log))
+    return joined_payments(current_payments(payment_log, _JOIN_VALUES),
+                           current_accounts(account_log, ACCOUNT_COLUMNS))
 
 
 def payments_by_lastname_of(payment_log: DataFrame, account_log: DataFrame, name: str = "Fischer") -> DataFrame:
     # The name filter applies to the current account only: filtering the log
     # before the reduction would revive older versions of renamed accounts.
-    accounts = current_accounts(account_log).where(F.col("lastname") == F.lit(name))
-    return joined_payments(current_payments(payment_log), accounts)
+    accounts = current_accounts(account_log, ACCOUNT_COLUMNS).where(F.col("lastname") == F.lit(name))
+    return joined_payments(current_payments(payment_log, _JOIN_VALUES), accounts)
 
 
 def city_totals_of(payment_log: DataFrame, account_log: DataFrame) -> DataFrame:
-    per_account = (current_payments(payment_log)
+    per_account = (current_payments(payment_log, ["accountId", "amount"])
                    .where(is_number(F.col("amount")) & F.col("accountId").isNotNull())
                    .groupBy("accountId")
                    .agg(F.sum(exact_value(F.col("amount"))).alias("total"), F.count(F.lit(1)).alias("payments")))
-    with_city = join_foreign_key(per_account, current_accounts(account_log).select("accountId", "city"), "accountId")
+    with_city = join_foreign_key(per_account, current_accounts(account_log, ["city"]).select("accountId", "city"),
+                                 "accountId")
     return (with_city.groupBy("city")
                      .agg(F.sum("total").cast("double").alias("total"),
                           F.count(F.lit(1)).alias("accounts"),

@@ -168,6 +168,25 @@ def stream_event_rate_histogram(spark: SparkSession, base_dir: str, *, files_per
 
 # ---------------------------------------------------------------- tables kept up to date
 
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Snapshot numbers ``v=N`` below ``table`` whose write completed (``_SUCCESS`` present).
+
+    Listed through Hadoop's file system API, so any shared store Spark can
+    write to works, not only a local disk.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
 def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str, batch_id: int) -> None:
     """Merge one batch of log messages into a stored latest-value table.
 
@@ -177,16 +196,8 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str
     deleted key) and writes snapshot ``N``.  Replaying batch ``N`` rewrites the
     same snapshot from the same inputs, so it changes nothing.
     """
-    import os
-
-    previous = None
-    local = table[len("file:"):] if table.startswith("file:") else table
-    if os.path.isdir(local):
-        done = sorted(int(d[2:]) for d in os.listdir(local)
-                      if d.startswith("v=") and int(d[2:]) < batch_id
-                      and os.path.exists(f"{local}/{d}/_SUCCESS"))
-        if done:
-            previous = spark.read.parquet(f"{table}/v={done[-1]}")
+    done = [v for v in committed_versions(spark, table) if v < batch_id]
+    previous = spark.read.parquet(f"{table}/v={done[-1]}") if done else None
     rows = batch.select(*(previous.columns if previous is not None else batch.columns))
     merged = rows if previous is None else previous.unionByName(rows)
     latest_by_key(merged, key, keep_deleted=True).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
@@ -194,12 +205,8 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed snapshot of a stored table, tombstones removed."""
-    import os
-
-    local = table[len("file:"):] if table.startswith("file:") else table
-    done = sorted(int(d[2:]) for d in os.listdir(local)
-                  if d.startswith("v=") and os.path.exists(f"{local}/{d}/_SUCCESS"))
-    return spark.read.parquet(f"{table}/v={done[-1]}").where(~F.col("deleted"))
+    latest = committed_versions(spark, table)[-1]
+    return spark.read.parquet(f"{table}/v={latest}").where(~F.col("deleted"))
 
 
 def _upsert(spark, base_dir, log, key, columns, name, files_per_trigger, work):
