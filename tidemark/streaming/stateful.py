@@ -92,93 +92,105 @@ def stream_card_type_counts_per_minute(spark: SparkSession, base_dir: str, *, fi
 
 # ---------------------------------------------------------------- current balances
 
-_DELTA = T.StructType([
-    T.StructField("accountId", T.StringType()),
-    T.StructField("delta", T.DecimalType(38, 10)),
-    T.StructField("n", T.LongType()),
-    T.StructField("partition_id", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()),
-    T.StructField("sign", T.IntegerType()),
-])
-_CURRENT = T.StructType([
-    T.StructField("log_offset", T.LongType()), T.StructField("partition_id", T.IntegerType()),
-    T.StructField("accountId", T.StringType()), T.StructField("amount", T.DecimalType(38, 10)),
-    T.StructField("live", T.BooleanType()),
-])
+_ACCT_FIELDS = ("surname", "lastname", "street", "city", "deleted")
 
 
-def _payment_deltas(key, batches, state):
-    """Keep the current message of one payment id; emit -old and +new when it changes."""
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(["log_offset", "partition_id"])
-    top = rows.iloc[-1]
-    cur = state.get if state.exists else None
-    if cur is not None and (cur[0], cur[1]) >= (int(top["log_offset"]), int(top["partition_id"])):
-        return
-    out = []
-    if cur is not None and cur[4]:
-        out.append((cur[2], -cur[3] if cur[3] is not None else None, -1, int(top["partition_id"]),
-                    int(top["log_offset"]), -1))
-    live = (not bool(top["deleted"])) and top["accountId"] is not None and not pd.isna(top["accountId"]) \
-        and top["amount"] is not None and not pd.isna(top["amount"])
-    amount = top["amount"] if live else None
-    if live:
-        out.append((top["accountId"], amount, 1, int(top["partition_id"]), int(top["log_offset"]), 1))
-    state.update((int(top["log_offset"]), int(top["partition_id"]),
-                  top["accountId"] if live else None, amount, live))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _DELTA.fields])
-
-
-def payment_deltas_stream(payments: DataFrame) -> DataFrame:
-    """Signed changes of each account's live payment sum as payments are corrected, moved or deleted.
-
-    Keyed by payment id with the id's current message as state; the current
-    message is the one with the greatest log position, so the outcome does
-    not depend on batching.  Only payments with an account and a usable
-    amount count as live.
-    """
-    usable = F.col("accountId").isNotNull() & is_number(F.col("amount"))
-    staged = payments.select("id", "accountId", "deleted", "partition_id", "log_offset",
-                             F.when(usable, F.col("amount").cast("decimal(38,10)")).alias("amount"))
-    return staged.groupBy("id").applyInPandasWithState(
-        _payment_deltas, _DELTA, _CURRENT, "append", GroupStateTimeout.NoTimeout)
+def _snapshot(session: SparkSession, folder: str, batch_id: int):
+    """The newest committed snapshot of ``folder`` written before ``batch_id``, or None."""
+    from tidemark.streaming.jobs import committed_versions
+
+    done = [v for v in committed_versions(session, folder) if v < batch_id]
+    return session.read.parquet(f"{folder}/v={done[-1]}") if done else None
 
 
-def balances_stream(deltas: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One native aggregate over payment deltas stacked with account messages.
+def payment_deltas(batch_current: DataFrame, stored_current: DataFrame | None) -> DataFrame:
+    """Signed per-account changes when a batch replaces the current message of payment ids.
 
-    Per account: the exact live sum, the number of live payments, and the
-    account message with the greatest log position.
+    ``batch_current`` holds the latest message per id within the batch,
+    ``stored_current`` the current message per id before it.  An id whose
+    message moves forward in log position retracts its old amount from the
+    old account and adds the new one; only payments with an account and a
+    usable amount are live.
     """
-    acct = F.struct(*[F.col(c) for c in ("surname", "lastname", "street", "city", "deleted")])
-    a = accounts.select("accountId", F.lit(None).cast("decimal(38,10)").alias("delta"),
-                        F.lit(0).cast("long").alias("n"), acct.alias("acct"),
-                        F.struct("log_offset", "partition_id").alias("pos"))
-    d = deltas.select("accountId", "delta", "n",
-                      F.lit(None).cast(a.schema["acct"].dataType).alias("acct"),
-                      F.lit(None).cast(a.schema["pos"].dataType).alias("pos"))
-    return (a.unionByName(d).groupBy("accountId")
-             .agg(F.sum("delta").alias("balance"), F.sum("n").alias("live"),
-                  F.max_by("acct", "pos").alias("acct")))
+    usable = F.col("accountId").isNotNull() & is_number(F.col("amount")) & ~F.col("deleted")
+    new = batch_current.select("id", F.struct("log_offset", "partition_id").alias("pos"),
+                               F.when(usable, F.col("accountId")).alias("acc"),
+                               F.when(usable, F.col("amount").cast("decimal(38,10)")).alias("amt"))
+    if stored_current is None:
+        moved = new.select("id", "acc", "amt", F.lit(None).cast("string").alias("old_acc"),
+                           F.lit(None).cast("decimal(38,10)").alias("old_amt"))
+    else:
+        old = stored_current.select(F.col("id").alias("_id"), F.struct("log_offset", "partition_id").alias("old_pos"),
+                                    F.when(usable, F.col("accountId")).alias("old_acc"),
+                                    F.when(usable, F.col("amount").cast("decimal(38,10)")).alias("old_amt"))
+        moved = (new.join(old, F.col("id") == F.col("_id"), "left")
+                    .where(F.col("old_pos").isNull() | (F.col("pos") > F.col("old_pos")))
+                    .select("id", "acc", "amt", "old_acc", "old_amt"))
+    plus = moved.where(F.col("acc").isNotNull()).select(F.col("acc").alias("accountId"),
+                                                         F.col("amt").alias("delta"), F.lit(1).alias("n"))
+    minus = moved.where(F.col("old_acc").isNotNull()).select(F.col("old_acc").alias("accountId"),
+                                                              (-F.col("old_amt")).alias("delta"), F.lit(-1).alias("n"))
+    return plus.unionByName(minus)
+
+
+def fold_balances(stored: DataFrame | None, deltas: DataFrame, accounts: DataFrame) -> DataFrame:
+    """New balance rows per account: stored sums plus deltas, and the latest account message."""
+    acct = F.struct(*[F.col(c) for c in _ACCT_FIELDS])
+    pos = F.struct("log_offset", "partition_id")
+    parts = [
+        deltas.select("accountId", F.col("delta").alias("balance"), F.col("n").cast("long").alias("live"),
+                      F.lit(None).cast(f"struct<{','.join(f'{c}:{t}' for c, t in zip(_ACCT_FIELDS, ['string'] * 4 + ['boolean']))}>").alias("acct"),
+                      F.lit(None).cast("struct<log_offset:bigint,partition_id:int>").alias("pos")),
+        accounts.select("accountId", F.lit(None).cast("decimal(38,10)").alias("balance"),
+                        F.lit(0).cast("long").alias("live"), acct.alias("acct"), pos.alias("pos")),
+    ]
+    if stored is not None:
+        parts.append(stored.select("accountId", "balance", "live", "acct", "pos"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return (rows.groupBy("accountId")
+                .agg(F.sum("balance").alias("balance"), F.sum("live").alias("live"),
+                     F.max_by("acct", "pos").alias("acct"), F.max("pos").alias("pos")))
 
 
 def stream_account_balances(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """Account details and the sum of their current payments, maintained as both logs change.
 
-    Two chained queries: payment messages become signed per-account deltas
-    (appended to a staging folder), and one aggregate folds those deltas with
-    the account log.  Corrections, moves and deletions retract the old amount.
+    Each micro-batch (both logs together) is folded in with DataFrame joins
+    and aggregates: its payments are compared with the stored current payment
+    per id, giving signed per-account deltas (a correction, move or delete
+    retracts the old amount); deltas and account messages are added to the
+    stored per-account sums.  Stores are snapshots written under the batch id,
+    so a replayed batch rewrites the same snapshots and changes nothing.
     """
+    from tidemark.operators.changelog import latest_by_key
+    from tidemark.streaming.jobs import committed_versions
+
     w = _work(spark, "sum-transactions-per-account", work)
-    payments = distinct_stream(_source(spark, base_dir, "payments", files_per_trigger), "payments")
-    append_files(payment_deltas_stream(payments), f"{w}/deltas", f"{w}/checkpoint-deltas")
-    deltas = spark.readStream.schema(_DELTA).parquet(f"{w}/deltas")
-    accounts = distinct_stream(_source(spark, base_dir, "account_log", files_per_trigger), "account_log")
-    update_batches(balances_stream(deltas, accounts), f"{w}/out", f"{w}/checkpoint")
-    latest = latest_per_key(spark, f"{w}/out", ["accountId"], ["accountId", "balance", "live", "acct"])
-    present = latest.where(F.col("acct").isNotNull() & ~F.col("acct.deleted") & (F.col("live") > 0))
+    payments = _source(spark, base_dir, "payments", files_per_trigger).withColumn("_log", F.lit("payments"))
+    accounts = _source(spark, base_dir, "account_log", files_per_trigger).withColumn("_log", F.lit("account_log"))
+    both = payments.unionByName(accounts, allowMissingColumns=True)
+    pay_cols = ["id", "accountId", "amount", "deleted", "partition_id", "log_offset"]
+    acc_cols = ["accountId", *_ACCT_FIELDS, "partition_id", "log_offset"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.persist()
+        pay = latest_by_key(rows.where(F.col("_log") == "payments").select(*pay_cols), "id", keep_deleted=True)
+        acc = rows.where(F.col("_log") == "account_log").select(*acc_cols).distinct()
+        stored_pay = _snapshot(session, f"{w}/payments", batch_id)
+        stored_bal = _snapshot(session, f"{w}/balances", batch_id)
+        deltas = payment_deltas(pay, stored_pay)
+        fold_balances(stored_bal, deltas, acc).write.mode("overwrite").parquet(f"{w}/balances/v={batch_id}")
+        merged = pay if stored_pay is None else stored_pay.unionByName(pay)
+        latest_by_key(merged, "id", keep_deleted=True).write.mode("overwrite").parquet(f"{w}/payments/v={batch_id}")
+        rows.unpersist()
+
+    run(both.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(step))
+    latest = committed_versions(spark, f"{w}/balances")[-1]
+    current = spark.read.parquet(f"{w}/balances/v={latest}")
+    present = current.where(F.col("acct").isNotNull() & ~F.col("acct.deleted") & (F.col("live") > 0))
     return present.select("accountId", *[F.col("acct")[c].alias(c) for c in ("surname", "lastname", "street", "city")],
                           F.col("balance").cast("double").alias("balance")).select(*BALANCE_COLUMNS)
 
