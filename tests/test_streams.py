@@ -107,3 +107,18 @@ def test_stream_resumes_after_stop(spark, split_base, tmp_path, name):
     expected = spark_rows(batch_job(spark, split_base))
     problems = compare(got, expected)
     assert not problems, "\n".join(problems)
+
+
+def test_lastname_changes_fold_to_the_result(spark, split_base, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.changelog import latest_by_key
+    from tidemark.plans.payments import JOINED_COLUMNS
+
+    work = str(tmp_path / "w")
+    result = stateful.stream_payments_by_lastname(spark, split_base, files_per_trigger=1, work=work)
+    changes = spark.read.parquet(f"{work}/changes")
+    assert changes.select("batch_id").distinct().count() > 1
+    folded = latest_by_key(changes, "transactionId", order=("batch_id",), deleted="deleted").select(*JOINED_COLUMNS)
+    assert not compare(spark_rows(folded), spark_rows(result))
+    assert changes.where(F.col("deleted")).count() > 0

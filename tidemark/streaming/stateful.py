@@ -240,9 +240,63 @@ def stream_account_balances_additive(spark: SparkSession, base_dir: str, *, file
 
 def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
                                 name: str = "Fischer") -> DataFrame:
-    """Current payments of accounts named ``name``, maintained as either log changes."""
-    return _stored_logs_job(spark, base_dir, "filtered-join", files_per_trigger, work,
-                            lambda p, a: payments_by_lastname_of(p, a, name), JOINED_COLUMNS, ["transactionId"])
+    """Current payments of accounts named ``name``, maintained as either log changes.
+
+    Each micro-batch merges its messages into the stored current payment and
+    account tables (snapshots per batch), joins them into the new result and
+    writes, as the batch's changes, the joined rows that are new or changed
+    (``deleted`` false) and the transaction ids that left the result
+    (``deleted`` true).  The cost per batch follows the current tables, not
+    the length of the logs.
+    """
+    from tidemark.operators.changelog import latest_by_key
+    from tidemark.plans.payments import joined_payments
+    from tidemark.streaming.jobs import committed_versions
+
+    w = _work(spark, "filtered-join", work)
+    payments = _source(spark, base_dir, "payments", files_per_trigger).withColumn("_log", F.lit("payments"))
+    accounts = _source(spark, base_dir, "account_log", files_per_trigger).withColumn("_log", F.lit("account_log"))
+    both = payments.unionByName(accounts, allowMissingColumns=True)
+    pay_cols = ["id", "accountId", "cardNumber", "cardType", "amount", "deleted", "partition_id", "log_offset"]
+    acc_cols = ["accountId", "surname", "lastname", "street", "city", "deleted", "partition_id", "log_offset"]
+
+    def merge(session, folder, batch_rows, key, batch_id):
+        stored = _snapshot(session, folder, batch_id)
+        rows = batch_rows if stored is None else stored.unionByName(batch_rows)
+        latest_by_key(rows, key, keep_deleted=True).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+        return session.read.parquet(f"{folder}/v={batch_id}").where(~F.col("deleted"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.persist()
+        cur_p = merge(session, f"{w}/payments", rows.where(F.col("_log") == "payments").select(*pay_cols),
+                      "id", batch_id)
+        cur_a = merge(session, f"{w}/accounts", rows.where(F.col("_log") == "account_log").select(*acc_cols),
+                      "accountId", batch_id)
+        rows.unpersist()
+        result = joined_payments(cur_p, cur_a.where(F.col("lastname") == F.lit(name)))
+        result.write.mode("overwrite").parquet(f"{w}/result/v={batch_id}")
+        previous = _snapshot(session, f"{w}/result", batch_id)
+        now = session.read.parquet(f"{w}/result/v={batch_id}")
+        if previous is None:
+            changed = now.withColumn("deleted", F.lit(False))
+        else:
+            old = previous.select(*[F.col(c).alias(f"_o_{c}") for c in JOINED_COLUMNS])
+            pair = now.join(old, F.col("transactionId") == F.col("_o_transactionId"), "full_outer")
+            same = F.lit(True)
+            for c in JOINED_COLUMNS:
+                same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+            upserts = pair.where(F.col("transactionId").isNotNull() & ~same) \
+                .select(*JOINED_COLUMNS, F.lit(False).alias("deleted"))
+            removed = pair.where(F.col("transactionId").isNull()).select(
+                *[F.lit(None).cast(now.schema[c].dataType).alias(c) if c != "transactionId"
+                  else F.col("_o_transactionId").alias(c) for c in JOINED_COLUMNS], F.lit(True).alias("deleted"))
+            changed = upserts.unionByName(removed)
+        changed.write.mode("overwrite").parquet(f"{w}/changes/batch_id={batch_id}")
+
+    run(both.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(step))
+    latest = committed_versions(spark, f"{w}/result")[-1]
+    return spark.read.parquet(f"{w}/result/v={latest}").select(*JOINED_COLUMNS)
 
 
 # ---------------------------------------------------------------- time joins of two streams
