@@ -49,6 +49,8 @@ def split_base(data_root, tmp_path_factory):
 
 CASES = {
     "stream_large_payments": (streams.stream_large_payments, payments.large_payments),
+    "ingest_payments": (streams.ingest_payments,
+                        lambda s, b: codecs.valid_payments_of(codecs.read_log(s, b, "payments", distinct=False))),
     "stream_routed_payments": (streams.stream_routed_payments, payments.routed_payments),
     "stream_card_type_counts": (streams.stream_card_type_counts, payments.card_type_counts),
     "stream_account_totals": (streams.stream_account_totals, payments.account_totals),
@@ -86,7 +88,8 @@ def test_stream_equals_batch_in_many_micro_batches(spark, split_base, tmp_path,
 
 
 @pytest.mark.parametrize("name", ["stream_account_balances", "stream_card_type_counts_per_minute",
-                                  "stream_account_totals", "upsert_payment_table"])
+                                  "stream_account_totals", "upsert_payment_table", "ingest_payments",
+                                  "stream_payments_by_lastname"])
 def test_stream_resumes_after_stop(spark, split_base, tmp_path, name):
     stream_job, batch_job = CASES[name]
     partial = str(tmp_path / "in")
@@ -122,3 +125,15 @@ def test_lastname_changes_fold_to_the_result(spark, split_base, tmp_path):
     folded = latest_by_key(changes, "transactionId", order=("batch_id",), deleted="deleted").select(*JOINED_COLUMNS)
     assert not compare(spark_rows(folded), spark_rows(result))
     assert changes.where(F.col("deleted")).count() > 0
+
+
+def test_bounded_deduplication_with_a_horizon(spark, split_base, tmp_path):
+    """With copies arriving within the horizon, the watermarked de-duplication is exact too."""
+    from tidemark.streaming.runner import append_files, distinct_stream, log_source
+
+    stream = log_source(spark, f"{split_base}/payments.parquet", "payments", files_per_trigger=1)
+    out = str(tmp_path / "out")
+    append_files(distinct_stream(stream, "payments", redelivery_horizon="1 day"), out, str(tmp_path / "ck"))
+    got = spark.read.parquet(out)
+    source = spark.read.parquet(f"{split_base}/payments.parquet")
+    assert got.count() == source.select("partition_id", "log_offset").distinct().count()

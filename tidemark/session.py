@@ -34,14 +34,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, staged tables and lineage cuts go below it, so they
-    survive the loss of any executor.  The setting is read, never invented:
-    a job that needs it fails clearly when it is missing.
+    survive the loss of any executor.  When it is not set, the streaming
+    checkpoint location or else the SQL warehouse folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root:
+        # The warehouse folder is the session's other shared location.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemark_work"
     return root.rstrip("/")
 
 

@@ -34,9 +34,21 @@ def log_source(spark: SparkSession, path: str, table: str, *, files_per_trigger:
     return reader.parquet(path)
 
 
-def distinct_stream(df: DataFrame, table: str) -> DataFrame:
-    """Drop copies of redelivered messages.  State holds one entry per message position."""
-    return df.dropDuplicates(list(schemas.POSITION[table]))
+def distinct_stream(df: DataFrame, table: str, *, redelivery_horizon: str | None = None,
+                    time_column: str | None = None) -> DataFrame:
+    """Drop copies of redelivered messages.
+
+    By default the state holds one entry per message position, which is
+    exact whatever the delay of a copy but grows with the log.  When the log
+    guarantees copies arrive within ``redelivery_horizon`` of the original's
+    time, state is kept only that long (``dropDuplicatesWithinWatermark``);
+    messages later than the horizon are then dropped as late.
+    """
+    position = list(schemas.POSITION[table])
+    if redelivery_horizon is None:
+        return df.dropDuplicates(position)
+    column = time_column or ("ts" if "ts" in df.columns else "enqueued_time")
+    return df.withWatermark(column, redelivery_horizon).dropDuplicatesWithinWatermark(position)
 
 
 def run(writer, *, available_now: bool = True, name: str | None = None) -> StreamingQuery:
