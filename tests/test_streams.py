@@ -66,6 +66,7 @@ CASES = {
                                          changes.account_balances_additive),
     "stream_payments_by_lastname": (stateful.stream_payments_by_lastname, payments.payments_by_lastname),
     "stream_child_stats_in_window": (stateful.stream_child_stats_in_window, events.child_stats_all_parents),
+    "stream_adjusted_parent_times": (stateful.stream_adjusted_parent_times, events.adjusted_parent_times),
     "stream_parents_with_children": (
         stateful.stream_parents_with_children,
         lambda s, b: events.parents_with_children_within_of(events._parents(s, b), events._children(s, b),
@@ -137,3 +138,30 @@ def test_bounded_deduplication_with_a_horizon(spark, split_base, tmp_path):
     got = spark.read.parquet(out)
     source = spark.read.parquet(f"{split_base}/payments.parquet")
     assert got.count() == source.select("partition_id", "log_offset").distinct().count()
+
+
+def test_envelopes_round_trip_to_messages(spark, data_root):
+    from tidemark.sources.envelopes import envelopes_to_messages, keyed_records
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/messages.parquet")
+    envelopes = messages.select(F_col("message_key").alias("key"), F_col("body").alias("value"), "topic",
+                                F_col("partition_id").alias("partition"), F_col("log_offset").alias("offset"),
+                                F_col("enqueued_time").alias("timestamp"))
+    back = envelopes_to_messages(envelopes).select(*messages.columns)
+    assert not compare(spark_rows(back), spark_rows(messages))
+    keyed = keyed_records(messages, F_col("message_key"), F_col("body"), topic="demo")
+    assert keyed.columns == ["key", "value", "topic"]
+
+
+def test_archive_by_hour_keeps_every_record(spark, split_base, tmp_path):
+    got = streams.metadata_archive(spark, split_base, files_per_trigger=2, work=str(tmp_path / "w"), by_hour=True)
+    flat = streams.metadata_archive(spark, split_base, work=str(tmp_path / "f"))
+    assert not compare(spark_rows(got), spark_rows(flat))
+    import os
+    assert any(d.startswith("year=") for d in os.listdir(tmp_path / "w" / "out"))
+
+
+def F_col(name):
+    from pyspark.sql import functions as F
+
+    return F.col(name)

@@ -83,6 +83,7 @@ JOBS = {
     "stream_payments_by_lastname": (stateful.stream_payments_by_lastname, None),
     "stream_child_stats_in_window": (stateful.stream_child_stats_in_window, None),
     "stream_parents_with_children": (stateful.stream_parents_with_children, None),
+    "stream_adjusted_parent_times": (stateful.stream_adjusted_parent_times, None),
     "payment_correction_deltas": (history.payment_correction_deltas, "correction-deltas"),
     "account_activity_sessions": (history.account_activity_sessions, "account-sessions"),
     "account_balance_history": (history.account_balance_history, "balance-history"),

@@ -71,13 +71,25 @@ def metadata_stream(messages: DataFrame) -> DataFrame:
     return metadata_records(distinct_stream(messages, "messages"))
 
 
-def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
-    """Archive each demo event's transport metadata as one JSON line, exactly once."""
+def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
+                     by_hour: bool = False) -> DataFrame:
+    """Archive each demo event's transport metadata as one JSON line, exactly once.
+
+    With ``by_hour`` the lines go to ``year=/month=/day=/hour=`` folders of
+    the enqueue time (UTC); by default they go to one folder.
+    """
     w = _work(spark, "metadata-archive", work)
-    append_files(metadata_stream(_source(spark, base_dir, "messages", files_per_trigger)),
-                 f"{w}/out", f"{w}/checkpoint", fmt="json", options=JSON_LINES)
+    records = metadata_stream(_source(spark, base_dir, "messages", files_per_trigger))
+    parts = []
+    if by_hour:
+        t = F.col("myEHPropertiesRecord.enqueued_time")
+        stamp = F.date_format(F.convert_timezone(None, F.lit("UTC"), t.cast("timestamp_ntz")), "yyyy-MM-dd-HH")
+        parts = ["year", "month", "day", "hour"]
+        for i, name in enumerate(parts):
+            records = records.withColumn(name, F.split(stamp, "-")[i])
+    append_files(records, f"{w}/out", f"{w}/checkpoint", fmt="json", options=JSON_LINES, partition_by=parts)
     schema = f"myEHPropertiesRecord {METADATA_TYPE}"
-    return spark.read.schema(schema).options(**JSON_LINES).json(f"{w}/out")
+    return spark.read.schema(schema).options(**JSON_LINES).json(f"{w}/out").select("myEHPropertiesRecord")
 
 
 def ingest_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:

@@ -90,6 +90,62 @@ def stream_card_type_counts_per_minute(spark: SparkSession, base_dir: str, *, fi
                           ["cardType", "window_start", "window_end", "count"])
 
 
+_ADJUST_OUT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("partition_id", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()), T.StructField("date", T.TimestampType()),
+    T.StructField("enqueued_time", T.TimestampType()), T.StructField("adjusted_time", T.TimestampType()),
+])
+_ADJUST_STATE = T.StructType([T.StructField("high_us", T.LongType()), T.StructField("last_offset", T.LongType())])
+
+
+def _adjust(late_us: int, disorder_us: int):
+    def step(key, batches, state):
+        high, last = (state.get if state.exists else (None, None))
+        frames = list(batches)
+        rows = pd.concat(frames, ignore_index=True).drop_duplicates("log_offset").sort_values("log_offset")
+        if last is not None:
+            rows = rows[rows["log_offset"] > last]
+        if rows.empty:
+            return
+        arrival = rows["a_us"].astype("int64")
+        event = rows["e_us"].fillna(rows["a_us"]).astype("int64")
+        t1 = pd.concat([event, arrival - late_us], axis=1).max(axis=1)
+        running = t1.cummax()
+        if high is not None:
+            running = running.clip(lower=high)
+        adjusted = pd.concat([t1, running - disorder_us], axis=1).max(axis=1)
+        state.update((int(running.iloc[-1]), int(rows["log_offset"].iloc[-1])))
+        yield pd.DataFrame({
+            "id": rows["id"].values, "partition_id": rows["partition_id"].values,
+            "log_offset": rows["log_offset"].values,
+            "date": pd.to_datetime(rows["e_us"], unit="us").values,
+            "enqueued_time": pd.to_datetime(arrival, unit="us").values,
+            "adjusted_time": pd.to_datetime(adjusted, unit="us").values,
+        })
+    return step
+
+
+def adjusted_times_stream(parents: DataFrame, late="5 seconds", disorder="0 seconds") -> DataFrame:
+    """Late-tolerant processing times of arriving parents, per log partition in offset order.
+
+    State per partition: the running maximum of the tolerated time and the
+    highest offset seen (copies at or below it are skipped).
+    """
+    staged = parents.select("id", "partition_id", "log_offset", F.unix_micros("date").alias("e_us"),
+                            F.unix_micros("enqueued_time").alias("a_us"))
+    return staged.groupBy("partition_id").applyInPandasWithState(
+        _adjust(micros(late), micros(disorder)), _ADJUST_OUT, _ADJUST_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_adjusted_parent_times(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
+                                 work=None) -> DataFrame:
+    """Adjusted parent times computed as the parent log arrives; no message is dropped."""
+    w = _work(spark, "adjusted-parent-times", work)
+    append_files(adjusted_times_stream(_source(spark, base_dir, "parents", files_per_trigger)),
+                 f"{w}/out", f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/out").select(*[f.name for f in _ADJUST_OUT.fields])
+
+
 # ---------------------------------------------------------------- current balances
 
 _ACCT_FIELDS = ("surname", "lastname", "street", "city", "deleted")
