@@ -3,7 +3,7 @@
 import pytest
 
 import replay
-from tidemark.oracle import compare, spark_rows
+from sqlcheck import compare, spark_rows
 from tidemark.plans import changes
 
 

@@ -150,7 +150,7 @@ def test_avro_round_trip_is_exact(spark, data_root, tmp_path):
     back = codecs.avro_payment_round_trip(spark, base, out_dir=str(tmp_path / "avro"))
     source = spark.read.schema(schemas.PAYMENTS).parquet(f"{base}/payments.parquet") \
         .dropDuplicates(["partition_id", "log_offset"]).select(*codecs.PAYMENT_ROW)
-    from tidemark.oracle import compare, spark_rows
+    from sqlcheck import compare, spark_rows
 
     assert back.schema == source.schema
     assert not compare(spark_rows(back), spark_rows(source), rel=0.0)

@@ -3,17 +3,21 @@ no row-at-a-time Python."""
 
 import pytest
 
-from tidemark.plans import changes, events, payments
+from tidemark.plans import events, payments
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [payments.account_balances, payments.payments_by_lastname, payments.large_payments,
-        payments.card_type_counts_per_minute, payments.city_totals, events.parents_with_children,
-        events.child_stats_in_window, events.event_rate_histogram, events.child_count_mismatch,
-        changes.account_payment_changes, changes.account_total_history]
+def _batch_jobs():
+    from tidemark.cli import JOBS as REGISTRY
+
+    return [job for job, _ in REGISTRY.values() if job.__module__.startswith("tidemark.plans")
+            and job.__name__ not in ("avro_payment_round_trip",)]
+
+
+JOBS = _batch_jobs()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

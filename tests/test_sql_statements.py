@@ -3,7 +3,7 @@
 
 import pytest
 
-from tidemark.oracle import compare, duckdb_rows, spark_rows
+from sqlcheck import compare, duckdb_rows, spark_rows
 from tidemark.plans import codecs, codecs_sql, events, events_sql, history, history_sql, payments, payments_sql
 from tidemark.streaming import jobs as streams
 
@@ -70,7 +70,7 @@ def _job(name):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, dataset, name):
+def test_job_matches_its_sql_statement(spark, data_root, dataset, name):
     base = f"{data_root}/{dataset}"
     job, sql = _job(name)
     problems = compare(spark_rows(job(spark, base)), duckdb_rows(sql, base, TABLES))

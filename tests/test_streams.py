@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tidemark.oracle import compare, spark_rows
+from sqlcheck import compare, spark_rows
 from tidemark.plans import changes, codecs, events, payments
 from tidemark.streaming import jobs as streams
 from tidemark.streaming import stateful

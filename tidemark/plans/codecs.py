@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.keys import key_partition
 from tidemark.functions.numeric import above
-from tidemark.functions.time import utc_date
 from tidemark.session import fresh_dir
-from tidemark.sources.logs import distinct_messages, log_path, read_log
-from tidemark.sources.messages import STATUS_OK, body_text, decode_records, json_object
+from tidemark.sources.logs import distinct_messages, read_log
+from tidemark.sources.messages import body_text, decode_records, json_object
 
 DECODED_COLUMNS = ["topic", "partition_id", "log_offset", "enqueued_time", "status", "id", "count", "date",
                    "content", "parent_id", "index", "value"]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message-level jobs, over the stored
+"""DuckDB SQL statements of the message-level jobs, over the stored
 logs registered as views under their table names."""
 
 from tidemark.plans.payments_sql import _PAYMENT_MESSAGES

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import latest_time, local_text, micros, shift, time_bin
+from tidemark.functions.time import latest_time, local_text, micros, time_bin
 from tidemark.operators.joins import left_join_all, time_bucket_join
 from tidemark.operators.late import adjust_times
 from tidemark.sources.logs import read_log

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the parent/child event jobs, over the
+"""DuckDB SQL statements of the parent/child event jobs, over the
 stored logs registered as views under their table names.  ``now`` is the
 latest enqueue time of the logs a job reads, as in the jobs' defaults.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs, over the stored logs
+"""DuckDB SQL statements of the history jobs, over the stored logs
 registered as views under their table names."""
 
 from tidemark.plans.events_sql import _MESSAGES

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import above, ceil_whole, exact_sum, exact_value, is_number, round_cents
-from tidemark.functions.time import micros, window_end, window_start
+from tidemark.functions.time import micros, window_start
 from tidemark.operators.changelog import latest_by_key
 from tidemark.operators.joins import join_foreign_key
 from tidemark.operators.late import flag_late

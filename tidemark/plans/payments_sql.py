@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payment jobs, over the stored logs
+"""DuckDB SQL statements of the payment jobs, over the stored logs
 registered as views under their table names.  Tests compare each job with
 its statement here; the SQL spells the rule out row by row, the jobs compute
 it at scale.

@@ -20,9 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.functions.numeric import is_number
 from tidemark.functions.time import micros
 from tidemark.plans.changes import account_balances_additive_of
-from tidemark.plans.payments import BALANCE_COLUMNS, JOINED_COLUMNS, payments_by_lastname_of
+from tidemark.plans.payments import BALANCE_COLUMNS, JOINED_COLUMNS
 from tidemark.streaming.jobs import _source, _work
-from tidemark.streaming.runner import append_files, distinct_stream, latest_per_key, log_source, run, update_batches
+from tidemark.streaming.runner import append_files, latest_per_key, run, update_batches
 
 MINUTE_US = 60_000_000
 
@@ -423,7 +423,7 @@ def stream_parents_with_children(spark: SparkSession, base_dir: str, *, files_pe
     joined = p.join(c, cond, "leftOuter").select(*PARENT_COLUMNS, *CHILD_COLUMNS)
     append_files(joined, f"{w}/out", f"{w}/checkpoint")
     emitted = spark.read.parquet(f"{w}/out")
-    from tidemark.sources.logs import log_path, read_log
+    from tidemark.sources.logs import read_log
 
     parents = read_log(spark, base_dir, "parents")
     waiting = parents.join(emitted.select(F.col("partition_id").alias("_p"), F.col("log_offset").alias("_o")).distinct(),
