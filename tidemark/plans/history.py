@@ -14,7 +14,7 @@ from tidemark.functions.time import bin_index, micros
 from tidemark.operators.scan import prefix_scan
 from tidemark.sources.logs import distinct_messages, read_log
 
-OFFSET_BLOCK = 1 << 14
+OFFSET_BLOCK = 1 << 16
 
 
 def payment_correction_deltas_of(payment_log: DataFrame) -> DataFrame:

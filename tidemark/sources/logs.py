@@ -39,10 +39,3 @@ def distinct_messages(df: DataFrame, table: str) -> DataFrame:
         raise ValueError(f"position columns {missing} are needed to tell messages apart")
     return df.distinct()
 
-
-def stream_log(spark: SparkSession, path: str, table: str, *, files_per_trigger: int | None = None) -> DataFrame:
-    """Open a folder (or file pattern) of log files as a stream with the log's schema."""
-    reader = spark.readStream.schema(schemas.LOGS[table])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)

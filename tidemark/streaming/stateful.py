@@ -253,7 +253,7 @@ def stream_account_balances(spark: SparkSession, base_dir: str, *, files_per_tri
 
 # ---------------------------------------------------------------- replayed joins
 
-def _stored_logs_job(spark, base_dir, name, files_per_trigger, work, compute, result_columns, keys):
+def _stored_logs_job(spark, base_dir, name, files_per_trigger, work, compute, result_columns):
     """Store each micro-batch of both logs, then recompute the result from everything stored.
 
     Used where the rule replays both logs in merged time order, which a
@@ -291,7 +291,7 @@ def stream_account_balances_additive(spark: SparkSession, base_dir: str, *, file
                                      work=None) -> DataFrame:
     """The live balance job that adds every joined emission, never subtracting."""
     return _stored_logs_job(spark, base_dir, "sum-transactions-per-account-additive", files_per_trigger, work,
-                            account_balances_additive_of, BALANCE_COLUMNS, ["accountId"])
+                            account_balances_additive_of, BALANCE_COLUMNS)
 
 
 def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
