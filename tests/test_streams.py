@@ -165,3 +165,21 @@ def F_col(name):
     from pyspark.sql import functions as F
 
     return F.col(name)
+
+
+def test_tap_reports_metrics_per_micro_batch(spark, split_base, tmp_path):
+    from tidemark.plans.codecs import tap
+    from tidemark.streaming.runner import append_files, log_source
+
+    stream = log_source(spark, f"{split_base}/payments.parquet", "payments", files_per_trigger=1)
+    observed, _ = tap(stream, name="payment_metrics")
+    query = append_files(observed, str(tmp_path / "out"), str(tmp_path / "ck"))
+    metrics = [p["observedMetrics"]["payment_metrics"] for p in query.recentProgress
+               if p.get("observedMetrics", {}).get("payment_metrics")]
+    assert len(metrics) == PIECES
+    raw = spark.read.parquet(f"{split_base}/payments.parquet")
+    assert sum(m["rows"] for m in metrics) == raw.count()
+    from pyspark.sql import functions as F
+
+    large = raw.where(~F.col("deleted") & (F.col("amount") > 500) & ~F.isnan("amount")).count()
+    assert sum(m["large_payments"] for m in metrics) == large
