@@ -57,6 +57,8 @@ CASES = {
     "payment_correction_deltas": (history.payment_correction_deltas, history_sql.PAYMENT_CORRECTION_DELTAS_SQL),
     "account_activity_sessions": (history.account_activity_sessions, history_sql.ACCOUNT_ACTIVITY_SESSIONS_SQL),
     "parent_completion_latency": (history.parent_completion_latency, history_sql.PARENT_COMPLETION_LATENCY_SQL),
+    "account_balance_history": (history.account_balance_history, history_sql.ACCOUNT_BALANCE_HISTORY_SQL),
+    "account_balances_additive": (None, history_sql.ACCOUNT_BALANCES_ADDITIVE_SQL),
 }
 
 

@@ -34,3 +34,52 @@ j AS (SELECT p.id, p.partition_id, p.log_offset, p.count, p.enqueued_time, count
 SELECT id, partition_id, log_offset, count, enqueued_time, completed_at,
        (epoch_us(completed_at) - epoch_us(enqueued_time)) / 1e6 AS latency_seconds
 FROM j WHERE d = count"""
+
+# Both logs in merged order (time, account log first, partition, offset), ranked.
+_MERGED = f"""{_PAYMENT_MESSAGES},
+a AS (SELECT * FROM account_log QUALIFY row_number() OVER (PARTITION BY partition_id, log_offset) = 1),
+m AS (SELECT 'P' AS kind, id, accountId, amount, deleted, NULL AS surname, NULL AS lastname, NULL AS street,
+             NULL AS city, ts, 1 AS side, partition_id, log_offset FROM p
+      UNION ALL
+      SELECT 'A', NULL, accountId, NULL, deleted, surname, lastname, street, city, ts, 0, partition_id, log_offset
+      FROM a),
+o AS (SELECT *, row_number() OVER (ORDER BY ts, side, partition_id, log_offset) AS o FROM m),
+pv AS (SELECT *, lead(o) OVER (PARTITION BY id ORDER BY o) AS o_end,
+              lag(accountId) OVER (PARTITION BY id ORDER BY o) AS prev_acc,
+              lag(deleted) OVER (PARTITION BY id ORDER BY o) AS prev_deleted,
+              lag(amount) OVER (PARTITION BY id ORDER BY o) AS prev_amount
+       FROM o WHERE kind = 'P'),
+av AS (SELECT *, lead(o) OVER (PARTITION BY accountId ORDER BY o) AS o_end FROM o WHERE kind = 'A')"""
+
+ACCOUNT_BALANCES_ADDITIVE_SQL = f"""WITH {_MERGED},
+by_payment AS (
+  SELECT pv.accountId, pv.o, pv.amount, av.surname, av.lastname, av.street, av.city
+  FROM pv JOIN av ON av.accountId = pv.accountId AND av.o < pv.o AND (av.o_end IS NULL OR av.o_end > pv.o)
+  WHERE NOT pv.deleted AND NOT av.deleted),
+by_account AS (
+  SELECT av.accountId, av.o, pv.amount, av.surname, av.lastname, av.street, av.city
+  FROM av JOIN pv ON pv.accountId = av.accountId AND pv.o < av.o AND (pv.o_end IS NULL OR pv.o_end > av.o)
+  WHERE NOT av.deleted AND NOT pv.deleted),
+e AS (SELECT * FROM by_payment UNION ALL SELECT * FROM by_account)
+SELECT accountId, arg_max_null(surname, o) AS surname, arg_max_null(lastname, o) AS lastname,
+       arg_max_null(street, o) AS street,
+       arg_max_null(city, o) AS city,
+       coalesce(CAST(sum(CASE WHEN amount IS NOT NULL AND NOT isnan(amount)
+                              THEN CAST(amount AS DECIMAL(38,10)) END) AS DOUBLE), 0.0) AS balance
+FROM e GROUP BY accountId"""
+
+ACCOUNT_BALANCE_HISTORY_SQL = f"""WITH {_MERGED},
+d AS (SELECT accountId, o, ts, partition_id, log_offset,
+             CASE WHEN amount IS NOT NULL AND NOT isnan(amount) THEN CAST(amount AS DECIMAL(38,10)) ELSE 0 END AS delta,
+             1 AS n, 1 AS step
+      FROM pv WHERE NOT deleted AND accountId IS NOT NULL
+      UNION ALL
+      SELECT prev_acc, o, ts, partition_id, log_offset,
+             -(CASE WHEN prev_amount IS NOT NULL AND NOT isnan(prev_amount)
+                    THEN CAST(prev_amount AS DECIMAL(38,10)) ELSE 0 END), -1, 0
+      FROM pv WHERE prev_acc IS NOT NULL AND NOT prev_deleted),
+r AS (SELECT *, sum(delta) OVER w AS s, sum(n) OVER w AS live FROM d
+      WINDOW w AS (PARTITION BY accountId ORDER BY o, step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT accountId, ts, partition_id AS trigger_partition, log_offset AS trigger_offset,
+       CAST(arg_max(s, step) AS DOUBLE) AS balance, CAST(arg_max(live, step) AS BIGINT) AS live_payments
+FROM r GROUP BY accountId, o, ts, partition_id, log_offset"""
