@@ -59,6 +59,7 @@ CASES = {
     "parent_completion_latency": (history.parent_completion_latency, history_sql.PARENT_COMPLETION_LATENCY_SQL),
     "account_balance_history": (history.account_balance_history, history_sql.ACCOUNT_BALANCE_HISTORY_SQL),
     "account_balances_additive": (None, history_sql.ACCOUNT_BALANCES_ADDITIVE_SQL),
+    "account_payment_changes": (None, history_sql.ACCOUNT_PAYMENT_CHANGES_SQL),
 }
 
 

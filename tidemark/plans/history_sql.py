@@ -83,3 +83,44 @@ r AS (SELECT *, sum(delta) OVER w AS s, sum(n) OVER w AS live FROM d
 SELECT accountId, ts, partition_id AS trigger_partition, log_offset AS trigger_offset,
        CAST(arg_max(s, step) AS DOUBLE) AS balance, CAST(arg_max(live, step) AS BIGINT) AS live_payments
 FROM r GROUP BY accountId, o, ts, partition_id, log_offset"""
+
+ACCOUNT_PAYMENT_CHANGES_SQL = f"""WITH {_MERGED},
+av2 AS (SELECT *, lag(deleted) OVER (PARTITION BY accountId ORDER BY o) AS prev_a_deleted FROM av),
+pvx AS (SELECT pv.*, lag(cardNumber) OVER (PARTITION BY pv.id ORDER BY pv.o) AS prev_cn,
+               lag(cardType) OVER (PARTITION BY pv.id ORDER BY pv.o) AS prev_ct
+        FROM (SELECT pv.*, p.cardNumber, p.cardType FROM pv
+              JOIN p ON p.partition_id = pv.partition_id AND p.log_offset = pv.log_offset) pv),
+newp AS (SELECT x.*, a.surname AS n_sur, a.lastname AS n_last, a.street AS n_street, a.city AS n_city,
+                (a.o IS NOT NULL AND NOT a.deleted AND NOT x.deleted) AS has_new
+         FROM pvx x LEFT JOIN av a ON a.accountId = x.accountId AND a.o < x.o AND (a.o_end IS NULL OR a.o_end > x.o)),
+both_ AS (SELECT n.*, b.surname AS o_sur, b.lastname AS o_last, b.street AS o_street, b.city AS o_city,
+                 (n.prev_acc IS NOT NULL AND NOT n.prev_deleted AND b.o IS NOT NULL AND NOT b.deleted) AS has_old
+          FROM newp n LEFT JOIN av b ON b.accountId = n.prev_acc AND b.o < n.o AND (b.o_end IS NULL OR b.o_end > n.o)),
+pay_rows AS (
+  SELECT 'payments' AS trigger_topic, partition_id AS trigger_partition, log_offset AS trigger_offset,
+         id AS transactionId, accountId, n_sur AS surname, n_last AS lastname, n_street AS street, n_city AS city,
+         cardNumber, cardType, amount, false AS deleted
+  FROM both_
+  WHERE has_new AND (NOT coalesce(has_old, false)
+        OR accountId IS DISTINCT FROM prev_acc OR n_sur IS DISTINCT FROM o_sur OR n_last IS DISTINCT FROM o_last
+        OR n_street IS DISTINCT FROM o_street OR n_city IS DISTINCT FROM o_city
+        OR cardNumber IS DISTINCT FROM prev_cn OR cardType IS DISTINCT FROM prev_ct
+        OR NOT (amount IS NOT DISTINCT FROM prev_amount OR (isnan(amount) AND isnan(prev_amount))))
+  UNION ALL
+  SELECT 'payments', partition_id, log_offset, id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true
+  FROM both_ WHERE NOT coalesce(has_new, false) AND coalesce(has_old, false)),
+acct_rows AS (
+  SELECT 'account_log' AS trigger_topic, a.partition_id AS trigger_partition, a.log_offset AS trigger_offset,
+         v.id AS transactionId,
+         CASE WHEN a.deleted THEN NULL ELSE a.accountId END AS accountId,
+         CASE WHEN a.deleted THEN NULL ELSE a.surname END AS surname,
+         CASE WHEN a.deleted THEN NULL ELSE a.lastname END AS lastname,
+         CASE WHEN a.deleted THEN NULL ELSE a.street END AS street,
+         CASE WHEN a.deleted THEN NULL ELSE a.city END AS city,
+         CASE WHEN a.deleted THEN NULL ELSE v.cardNumber END AS cardNumber,
+         CASE WHEN a.deleted THEN NULL ELSE v.cardType END AS cardType,
+         CASE WHEN a.deleted THEN NULL ELSE v.amount END AS amount,
+         a.deleted
+  FROM av2 a JOIN pvx v ON v.accountId = a.accountId AND v.o < a.o AND (v.o_end IS NULL OR v.o_end > a.o)
+  WHERE NOT v.deleted AND (NOT a.deleted OR a.prev_a_deleted = false))
+SELECT * FROM pay_rows UNION ALL SELECT * FROM acct_rows"""
