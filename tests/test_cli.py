@@ -1,6 +1,5 @@
 """The command line lists the jobs and writes a job's result to its named output."""
 
-
 from tidemark.cli import JOBS, main
 
 

@@ -60,6 +60,7 @@ CASES = {
     "account_balance_history": (history.account_balance_history, history_sql.ACCOUNT_BALANCE_HISTORY_SQL),
     "account_balances_additive": (None, history_sql.ACCOUNT_BALANCES_ADDITIVE_SQL),
     "account_payment_changes": (None, history_sql.ACCOUNT_PAYMENT_CHANGES_SQL),
+    "late_arrivals": (history.late_arrivals, history_sql.LATE_ARRIVALS_SQL),
 }
 
 

@@ -88,6 +88,7 @@ JOBS = {
     "account_activity_sessions": (history.account_activity_sessions, "account-sessions"),
     "account_balance_history": (history.account_balance_history, "balance-history"),
     "parent_completion_latency": (history.parent_completion_latency, "parent-completion"),
+    "late_arrivals": (history.late_arrivals, "late-arrivals"),
 }
 
 # Outputs of the routing job, one per route.

@@ -113,6 +113,42 @@ def parent_completion_latency_of(parents: DataFrame, children: DataFrame) -> Dat
                        latency.alias("latency_seconds"))
 
 
+# Message time column of each time-stamped log.
+LOG_TIMES = {"payments": "ts", "account_log": "ts", "parents": "enqueued_time", "children": "enqueued_time"}
+
+
+def late_arrivals_of(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per log table and partition: messages, how many are late, and the largest lateness.
+
+    A message is late when its time is earlier than that of some message
+    before it in its partition (offset order); its lateness is the
+    difference to the greatest earlier time.  Copies count once.
+    """
+    from tidemark.operators.late import with_high_time
+
+    parts = []
+    for table, df in logs.items():
+        time_col = LOG_TIMES[table]
+        rows = distinct_messages(df.select(time_col, "partition_id", "log_offset"), table)
+        marked = with_high_time(rows, ts=time_col)
+        lateness = (F.unix_micros("high_ts") - F.unix_micros(time_col)) / F.lit(1e6)
+        late = F.col("high_ts").isNotNull() & (F.col(time_col) < F.col("high_ts"))
+        parts.append(marked.groupBy("partition_id").agg(
+            F.count(F.lit(1)).alias("messages"), F.count(F.when(late, F.lit(1))).alias("late_messages"),
+            F.max(F.when(late, lateness)).alias("max_lateness_seconds"))
+            .select(F.lit(table).alias("source"), "partition_id", "messages", "late_messages",
+                    "max_lateness_seconds"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late messages per log table and partition, with the largest lateness in seconds."""
+    return late_arrivals_of({t: read_log(spark, base_dir, t, distinct=False) for t in LOG_TIMES})
+
+
 def payment_correction_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each correction of a payment changed: amount difference and account move."""
     return payment_correction_deltas_of(read_log(spark, base_dir, "payments", distinct=False))

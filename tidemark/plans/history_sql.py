@@ -124,3 +124,19 @@ acct_rows AS (
   FROM av2 a JOIN pvx v ON v.accountId = a.accountId AND v.o < a.o AND (v.o_end IS NULL OR v.o_end > a.o)
   WHERE NOT v.deleted AND (NOT a.deleted OR a.prev_a_deleted = false))
 SELECT * FROM pay_rows UNION ALL SELECT * FROM acct_rows"""
+
+
+def _late(table: str, time_col: str) -> str:
+    return f"""SELECT '{table}' AS source, partition_id, count(*) AS messages,
+       count(*) FILTER (WHERE t < high) AS late_messages,
+       max(CASE WHEN t < high THEN (epoch_us(high) - epoch_us(t)) / 1e6 END) AS max_lateness_seconds
+FROM (SELECT partition_id, {time_col} AS t,
+             max({time_col}) OVER (PARTITION BY partition_id ORDER BY log_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY partition_id, log_offset) = 1))
+GROUP BY partition_id"""
+
+
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    _late(t, c) for t, c in (("payments", "ts"), ("account_log", "ts"), ("parents", "enqueued_time"),
+                             ("children", "enqueued_time")))
