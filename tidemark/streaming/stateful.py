@@ -1,8 +1,11 @@
 """Stateful streaming jobs: per-partition late rules, changing joins, time joins.
 
-State stays bounded where the rule allows it: the late-drop rule keeps two
-numbers per log partition, and current balances keep one message per payment
-id plus one running sum per account.
+State stays bounded where the rule allows it.  The late-drop rule and the
+adjusted times keep two numbers per log partition (Python runs once per log
+partition and micro-batch).  Current balances keep the current message per
+payment id and one running sum per account, as stored snapshots that each
+micro-batch folds forward with joins and aggregates.  The time joins let
+Spark evict join state by watermark.
 """
 
 from __future__ import annotations
