@@ -183,3 +183,20 @@ def test_tap_reports_metrics_per_micro_batch(spark, split_base, tmp_path):
 
     large = raw.where(~F.col("deleted") & (F.col("amount") > 500) & ~F.isnan("amount")).count()
     assert sum(m["large_payments"] for m in metrics) == large
+
+
+@pytest.mark.parametrize("name", ["stream_account_balances", "upsert_payment_table", "stream_payments_by_lastname"])
+def test_replayed_micro_batch_changes_nothing(spark, split_base, tmp_path, name):
+    """Forget the commit of the last micro-batch, so the restarted stream runs it again."""
+    stream_job, batch_job = CASES[name]
+    work = str(tmp_path / "w")
+    stream_job(spark, split_base, files_per_trigger=1, work=work)
+    commits = tmp_path / "w" / "checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    checksum = commits / f".{last}.crc"
+    if checksum.exists():
+        checksum.unlink()
+    got = spark_rows(stream_job(spark, split_base, files_per_trigger=1, work=work))
+    problems = compare(got, spark_rows(batch_job(spark, split_base)))
+    assert not problems, "\n".join(problems)

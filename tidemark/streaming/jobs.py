@@ -179,12 +179,15 @@ def stream_event_rate_histogram(spark: SparkSession, base_dir: str, *, files_per
 
 # ---------------------------------------------------------------- tables kept up to date
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot numbers ``v=N`` below ``table`` whose write completed (``_SUCCESS`` present).
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's file system API (any shared store Spark can use)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    Listed through Hadoop's file system API, so any shared store Spark can
-    write to works, not only a local disk.
-    """
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Snapshot numbers ``v=N`` below ``table`` whose write completed (``_SUCCESS`` present)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -198,26 +201,61 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(versions)
 
 
-def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str, batch_id: int) -> None:
-    """Merge one batch of log messages into a stored latest-value table.
+# Hash buckets of a stored keyed table: a micro-batch rewrites only the buckets its keys fall in.
+TABLE_BUCKETS = 64
+
+
+def bucket_of(column, buckets: int = TABLE_BUCKETS):
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(df: DataFrame, key: str, buckets: int = TABLE_BUCKETS) -> list[int]:
+    """The distinct buckets of a batch's keys (at most ``buckets`` numbers reach the driver)."""
+    return sorted(r[0] for r in df.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame | None:
+    """The stored rows of the given buckets, or None before the first write."""
+    if not buckets or not path_exists(spark, table):
+        return None
+    return spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+
+
+def replace_buckets(df: DataFrame, table: str) -> None:
+    """Write ``df`` (with a ``bucket`` column) over exactly the buckets it holds.
+
+    The rows are first cut loose from their lineage (they are usually
+    computed from the same table), then written with dynamic partition
+    overwrite, which leaves all other buckets as they are.
+    """
+    from tidemark.session import cut_lineage
+
+    staged = cut_lineage(df)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+
+
+def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str,
+                     buckets: int = TABLE_BUCKETS) -> None:
+    """Merge one batch of log messages into a stored latest-value table, in place.
 
-    The table is kept as snapshots ``v=N``; batch ``N`` reads the newest
-    committed snapshot before it, keeps per key the row with the greatest log
-    position (tombstones included, so an older message can never revive a
-    deleted key) and writes snapshot ``N``.  Replaying batch ``N`` rewrites the
-    same snapshot from the same inputs, so it changes nothing.
+    Only the hash buckets of the batch's keys are read and rewritten: per key
+    the row with the greatest log position wins, tombstones included (so an
+    older message can never revive a deleted key).  The merge is idempotent,
+    so a batch replayed after a failure, even one applied in part, leaves the
+    same table.
     """
-    done = [v for v in committed_versions(spark, table) if v < batch_id]
-    previous = spark.read.parquet(f"{table}/v={done[-1]}") if done else None
-    rows = batch.select(*(previous.columns if previous is not None else batch.columns))
-    merged = rows if previous is None else previous.unionByName(rows)
-    latest_by_key(merged, key, keep_deleted=True).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    touched = touched_buckets(batch, key, buckets)
+    if not touched:
+        return
+    rows = batch.withColumn("bucket", bucket_of(F.col(key), buckets))
+    stored = read_buckets(spark, table, touched)
+    merged = rows if stored is None else stored.unionByName(rows.select(*stored.columns))
+    replace_buckets(latest_by_key(merged, key, keep_deleted=True), table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed snapshot of a stored table, tombstones removed."""
-    latest = committed_versions(spark, table)[-1]
-    return spark.read.parquet(f"{table}/v={latest}").where(~F.col("deleted"))
+    """The stored latest-value table, tombstones removed."""
+    return spark.read.parquet(table).where(~F.col("deleted")).drop("bucket")
 
 
 def _upsert(spark, base_dir, log, key, columns, name, files_per_trigger, work):
@@ -225,7 +263,7 @@ def _upsert(spark, base_dir, log, key, columns, name, files_per_trigger, work):
     stream = _source(spark, base_dir, log, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, f"{w}/table", batch, key, batch_id)
+        merge_into_table(batch.sparkSession, f"{w}/table", batch, key)
 
     run(stream.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(merge))
     return read_table(spark, f"{w}/table").select(*columns)

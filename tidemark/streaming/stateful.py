@@ -220,11 +220,12 @@ def stream_account_balances(spark: SparkSession, base_dir: str, *, files_per_tri
     and aggregates: its payments are compared with the stored current payment
     per id, giving signed per-account deltas (a correction, move or delete
     retracts the old amount); deltas and account messages are added to the
-    stored per-account sums.  Stores are snapshots written under the batch id,
-    so a replayed batch rewrites the same snapshots and changes nothing.
+    stored per-account sums.  Both stores are hash-bucketed tables of which a
+    batch rewrites only the buckets its keys touch, so its cost follows the
+    batch, not the tables.  A replayed batch changes nothing.
     """
     from tidemark.operators.changelog import latest_by_key
-    from tidemark.streaming.jobs import committed_versions
+    from tidemark.streaming.jobs import bucket_of, merge_into_table, read_buckets, replace_buckets, touched_buckets
 
     w = _work(spark, "sum-transactions-per-account", work)
     payments = _source(spark, base_dir, "payments", files_per_trigger).withColumn("_log", F.lit("payments"))
@@ -238,17 +239,29 @@ def stream_account_balances(spark: SparkSession, base_dir: str, *, files_per_tri
         rows = batch.persist()
         pay = latest_by_key(rows.where(F.col("_log") == "payments").select(*pay_cols), "id", keep_deleted=True)
         acc = rows.where(F.col("_log") == "account_log").select(*acc_cols).distinct()
-        stored_pay = _snapshot(session, f"{w}/payments", batch_id)
-        stored_bal = _snapshot(session, f"{w}/balances", batch_id)
-        deltas = payment_deltas(pay, stored_pay)
-        fold_balances(stored_bal, deltas, acc).write.mode("overwrite").parquet(f"{w}/balances/v={batch_id}")
-        merged = pay if stored_pay is None else stored_pay.unionByName(pay)
-        latest_by_key(merged, "id", keep_deleted=True).write.mode("overwrite").parquet(f"{w}/payments/v={batch_id}")
+        stored_pay = read_buckets(session, f"{w}/payments", touched_buckets(pay, "id"))
+        deltas = payment_deltas(pay, None if stored_pay is None else stored_pay.drop("bucket")).persist()
+        # Balances first, each rewritten bucket marked with this batch: a replay
+        # skips buckets it already folded, and recomputes the same deltas
+        # because the payment store is only merged afterwards.
+        wanted = touched_buckets(deltas.select("accountId").unionByName(acc.select("accountId")), "accountId")
+        stored_bal = read_buckets(session, f"{w}/balances", wanted)
+        done = set() if stored_bal is None else {
+            r[0] for r in stored_bal.where(F.col("applied") == batch_id).select("bucket").distinct().collect()}
+        pending = [b for b in wanted if b not in done]
+        if pending:
+            def keep(df):
+                return df.where(bucket_of(F.col("accountId")).isin(pending))
+            old = None if stored_bal is None else stored_bal.where(F.col("bucket").isin(pending))
+            folded = fold_balances(old, keep(deltas), keep(acc))
+            replace_buckets(folded.withColumn("bucket", bucket_of(F.col("accountId")))
+                                  .withColumn("applied", F.lit(batch_id)), f"{w}/balances")
+        merge_into_table(session, f"{w}/payments", pay, "id")
+        deltas.unpersist()
         rows.unpersist()
 
     run(both.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(step))
-    latest = committed_versions(spark, f"{w}/balances")[-1]
-    current = spark.read.parquet(f"{w}/balances/v={latest}")
+    current = spark.read.parquet(f"{w}/balances")
     present = current.where(F.col("acct").isNotNull() & ~F.col("acct.deleted") & (F.col("live") > 0))
     return present.select("accountId", *[F.col("acct")[c].alias(c) for c in ("surname", "lastname", "street", "city")],
                           F.col("balance").cast("double").alias("balance")).select(*BALANCE_COLUMNS)
@@ -302,7 +315,8 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     """Current payments of accounts named ``name``, maintained as either log changes.
 
     Each micro-batch merges its messages into the stored current payment and
-    account tables (snapshots per batch), joins them into the new result and
+    account tables (rewriting only the hash buckets it touches), joins them
+    into the new result (a snapshot per batch) and
     writes, as the batch's changes, the joined rows that are new or changed
     (``deleted`` false) and the transaction ids that left the result
     (``deleted`` true).  The cost per batch follows the current tables, not
@@ -310,7 +324,7 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     """
     from tidemark.operators.changelog import latest_by_key
     from tidemark.plans.payments import joined_payments
-    from tidemark.streaming.jobs import committed_versions
+    from tidemark.streaming.jobs import committed_versions, merge_into_table, read_table
 
     w = _work(spark, "filtered-join", work)
     payments = _source(spark, base_dir, "payments", files_per_trigger).withColumn("_log", F.lit("payments"))
@@ -320,10 +334,8 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     acc_cols = ["accountId", "surname", "lastname", "street", "city", "deleted", "partition_id", "log_offset"]
 
     def merge(session, folder, batch_rows, key, batch_id):
-        stored = _snapshot(session, folder, batch_id)
-        rows = batch_rows if stored is None else stored.unionByName(batch_rows)
-        latest_by_key(rows, key, keep_deleted=True).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
-        return session.read.parquet(f"{folder}/v={batch_id}").where(~F.col("deleted"))
+        merge_into_table(session, folder, latest_by_key(batch_rows, key, keep_deleted=True), key)
+        return read_table(session, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
