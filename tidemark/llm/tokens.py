@@ -12,7 +12,9 @@ import re
 from array import array
 from functools import lru_cache
 
-_SPACE = "\t-\r \x85\xa0  -     　"
+# The characters with the Unicode property White_Space.
+_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                           0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _RUN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _KEPT_RUNS, _KEPT_LENGTH = 800_000, 64
 # How byte-level BPE files of this kind cut a text before merging.
