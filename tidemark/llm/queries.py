@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tidemark.llm.training_order import write_training_order
 from tidemark.session import fresh_dir
 
@@ -37,3 +38,24 @@ def ordered_training_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = F.concat(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), F.lit(b"\xff"))
     return write_training_order(read_table(spark, base_dir, "documents").select(ids.alias("ids")),
                                 fresh_dir(spark, "training-order"), key="epoch-0", width=1, pad=b"\xff")
+
+
+def in_fold(doc_id: str, fold: int = 2, folds: int = 4):
+    """Whether a document is held out of training: by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model learned from the labels outside the held-out fold."""
+    labels = labels.filter(~in_fold("doc_id")).filter("toxic is not null")
+    prior = labels.agg(F.avg("toxic")).first()[0]
+    return train_toxicity(documents.filter(~in_fold("doc_id")), labels.filter("toxic = 1"), prior or 0.05)
+
+
+def scored_documents(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The toxicity of every document, held-out ones included."""
+    documents = read_table(spark, base_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, base_dir, "labels"))
+    return score_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", in_fold("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
