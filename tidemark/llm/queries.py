@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tidemark.llm.training_order import write_training_order
@@ -59,3 +60,9 @@ def scored_documents(spark: SparkSession, base_dir: str, threshold: float = 0.3)
     return score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", in_fold("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector id, among all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
