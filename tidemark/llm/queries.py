@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
@@ -66,3 +67,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector id, among all others."""
     vectors = read_table(spark, base_dir, "embeddings")
     return nearest_neighbours(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    return extract_main_text(read_table(spark, base_dir, "pages"))
