@@ -11,6 +11,8 @@ from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.secret_findings import labelled_findings
+from tidemark.llm.secrets import SecretForest, dictionary, find_secrets, train_forest
 from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tidemark.llm.training_order import write_training_order
 from tidemark.session import fresh_dir
@@ -72,3 +74,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every stored page."""
     return extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def secret_forest(spark: SparkSession) -> SecretForest:
+    """A forest trained on findings generated by rule."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    return train_forest(labelled_findings(spark, sorted(dictionary(path)[0])), path)
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the documents hold secrets."""
+    return find_secrets(read_table(spark, base_dir, "documents"), secret_forest(spark), path="source")
