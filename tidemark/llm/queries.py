@@ -13,6 +13,7 @@ from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secret_findings import labelled_findings
 from tidemark.llm.secrets import SecretForest, dictionary, find_secrets, train_forest
+from tidemark.llm.sentence_pieces import encode_documents
 from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tidemark.llm.training_order import write_training_order
 from tidemark.session import fresh_dir
@@ -85,3 +86,8 @@ def secret_forest(spark: SparkSession) -> SecretForest:
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the documents hold secrets."""
     return find_secrets(read_table(spark, base_dir, "documents"), secret_forest(spark), path="source")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as ids of a SentencePiece model, decoded again as a check."""
+    return encode_documents(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
