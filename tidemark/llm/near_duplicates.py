@@ -54,14 +54,14 @@ def minima_of(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (rows.iloc[at : at + 1000] for rows in batches for at in range(0, len(rows), 1000)):
             sets = [shingle_set(text, size) for text in batch["text"]]
             minima = np.array([minima_of(s) for s in sets], np.uint32).reshape(len(sets), BANDS, ROWS)
             bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), 1))
             for row in range(ROWS):
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, :, row])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                "doc_id": batch["doc_id"].array, "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                 "minima": [m.astype(np.uint8).tobytes() for m in minima],
                 "bands": list(bands.view(np.int64)),
@@ -127,8 +127,8 @@ def _confirmed(texts: DataFrame, places: DataFrame, size: int, percent: int) ->
                 if xxhash.xxh3_128_digest(blob) == digest:  # an id may name several texts
                     out += [(int(mixed(np.array([p["pair_group"]], np.int64).view(np.uint64))[0] % np.uint64(tasks)),
                              p["pair_group"], p["part"], p["seeks"], blob) for p in own]
-            for at in range(0, len(out), 2000):
-                yield pd.DataFrame(out[at : at + 2000], columns=["task", "pair_group", "part", "seeks", "shingles"])
+            for at in range(0, len(out), 1000):
+                yield pd.DataFrame(out[at : at + 1000], columns=["task", "pair_group", "part", "seeks", "shingles"])
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["pair_group", "part", "seeks"], kind="stable")
