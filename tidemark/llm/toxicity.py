@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W_]+")
 _BEGINNINGS = range(3, 7)
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 250_000
 
 
 def distinct_words(text: str | None) -> set[str]:
