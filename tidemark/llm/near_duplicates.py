@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mixed, shingle_set
 from tidemark.session import cut_lineage
@@ -54,14 +55,14 @@ def minima_of(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (rows.iloc[at : at + 1000] for rows in batches for at in range(0, len(rows), 1000)):
+        for batch in batches:
             sets = [shingle_set(text, size) for text in batch["text"]]
             minima = np.array([minima_of(s) for s in sets], np.uint32).reshape(len(sets), BANDS, ROWS)
             bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), 1))
             for row in range(ROWS):
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, :, row])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].array, "n_shingles": [len(s) for s in sets],
+                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                 "minima": [m.astype(np.uint8).tobytes() for m in minima],
                 "bands": list(bands.view(np.int64)),
@@ -205,7 +206,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     repeat an id share the fate of that id and text. An empty table gives an
     empty result.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = in_small_batches(documents.select(F.col("doc_id").cast("long"), "text"))
     sketches = cut_lineage(documents.mapInPandas(_sketches(size), _SKETCH))
     reps = cut_lineage(sketches.filter("n_shingles > 0 and doc_id is not null")
                        .groupBy("digest", "n_shingles", "minima", "bands").agg(F.min("doc_id").alias("doc_id")))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
 from tidemark.llm.tokens import encoder
 from tidemark.session import cut_lineage
 
@@ -50,7 +51,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, _PIECE)
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInPandas(run, _PIECE)
 
 
 def best_fit(sizes: np.ndarray, capacities: np.ndarray, weights: np.ndarray, rule: str = "norm") -> np.ndarray:

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
+
 # Long runs of letters, digits and the signs of encodings, with a digit among them.
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 _NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|api_?key|credential)\w*[ \t]*[=:][ \t]*[\"']?([^\s\"']{8,})", re.IGNORECASE)
@@ -160,7 +162,7 @@ def find_secrets(documents: DataFrame, forest: SecretForest, path: str | None =
                     for start, end, score in forest.find(text, own) if score >= least]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "score"]).astype({"doc_id": "Int64"})
 
-    return documents.select(F.col("doc_id").cast("long"), "text", _path(documents, path)).mapInPandas(
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text", _path(documents, path))).mapInPandas(
         run, "doc_id long, start long, length long, score double")
 
 
@@ -177,4 +179,4 @@ def redact_secrets(documents: DataFrame, forest: SecretForest, path: str | None
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return documents.withColumn("text", clean("text", _path(documents, path)))
+    return in_small_batches(documents).withColumn("text", clean("text", _path(documents, path)))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
+
 MARK = chr(0x2581)
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN, _CONTROL, _OWN, _BYTE = 2, 3, 4, 6     # kinds of pieces besides normal ones
@@ -173,5 +175,5 @@ def encode_documents(documents: DataFrame, model_path: str, batch: int = 256) ->
                     "n_tokens": [len(ids) // 4 for ids, _ in encoded], "agrees": [agrees for _, agrees in encoded],
                     "restored": [own.decode(ids) == text for (ids, _), text in zip(encoded, texts)]})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInPandas(
         run, "doc_id long, ids array<int>, n_tokens long, agrees boolean, restored boolean")

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
+
 _WORD = re.compile(r"[^\W_]+")
 _BEGINNINGS = range(3, 7)
 _KEPT_WORDS = 250_000
@@ -96,7 +98,7 @@ def train_toxicity(documents: DataFrame, toxic_ids: DataFrame, prior: float, mos
                 .withColumn("toxic", F.lit(kind)))
 
     ids = drawn(toxic_ids, most_toxic, 1).union(drawn(documents, most_unlabelled, 0))   # bounded, hence broadcast
-    sample = (documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    sample = (in_small_batches(documents).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
               .dropDuplicates(["toxic", "text"]).select("toxic", "text"))
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,4 +149,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             margin = np.array([sum(map(weight.__getitem__, distinct_words(text))) for text in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(margin + model.constant, -500, 500))))
 
-    return documents.withColumn("toxicity", score("text"))
+    return in_small_batches(documents).withColumn("toxicity", score("text"))
