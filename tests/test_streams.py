@@ -11,7 +11,7 @@ import pytest
 from sqlcheck import compare, spark_rows
 from tidemark.plans import changes, codecs, events, payments
 from tidemark.streaming import jobs as streams
-from tidemark.streaming import stateful
+from tidemark.streaming import event_joins, stateful
 
 TIME = {"payments": "ts", "account_log": "ts", "parents": "enqueued_time", "children": "enqueued_time",
         "messages": "enqueued_time"}
@@ -65,10 +65,10 @@ CASES = {
     "stream_account_balances_additive": (stateful.stream_account_balances_additive,
                                          changes.account_balances_additive),
     "stream_payments_by_lastname": (stateful.stream_payments_by_lastname, payments.payments_by_lastname),
-    "stream_child_stats_in_window": (stateful.stream_child_stats_in_window, events.child_stats_all_parents),
+    "stream_child_stats_in_window": (event_joins.stream_child_stats_in_window, events.child_stats_all_parents),
     "stream_adjusted_parent_times": (stateful.stream_adjusted_parent_times, events.adjusted_parent_times),
     "stream_parents_with_children": (
-        stateful.stream_parents_with_children,
+        event_joins.stream_parents_with_children,
         lambda s, b: events.parents_with_children_within_of(events._parents(s, b), events._children(s, b),
                                                             "1 minute")),
 }

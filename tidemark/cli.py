@@ -12,11 +12,13 @@ and are restartable: run the same command again to resume.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tidemark.plans import changes, codecs, events, history, payments
+from tidemark.session import shared_root
 from tidemark.streaming import jobs as streams
-from tidemark.streaming import stateful
+from tidemark.streaming import event_joins, stateful
 
 # Job name -> (function of (spark, logs folder), name of the output it feeds).
 JOBS = {
@@ -81,8 +83,8 @@ JOBS = {
     "stream_account_balances": (stateful.stream_account_balances, None),
     "stream_account_balances_additive": (stateful.stream_account_balances_additive, None),
     "stream_payments_by_lastname": (stateful.stream_payments_by_lastname, None),
-    "stream_child_stats_in_window": (stateful.stream_child_stats_in_window, None),
-    "stream_parents_with_children": (stateful.stream_parents_with_children, None),
+    "stream_child_stats_in_window": (event_joins.stream_child_stats_in_window, None),
+    "stream_parents_with_children": (event_joins.stream_parents_with_children, None),
     "stream_adjusted_parent_times": (stateful.stream_adjusted_parent_times, None),
     "payment_correction_deltas": (history.payment_correction_deltas, "correction-deltas"),
     "account_activity_sessions": (history.account_activity_sessions, "account-sessions"),
@@ -96,11 +98,15 @@ ROUTE_OUTPUTS = {"debit": "debit-transactions", "credit": "credit-transactions",
                  "undefined": "undefined-transactions"}
 
 
-def run_job(spark, name: str, logs: str, out: str | None) -> None:
+def run_job(spark, name: str, logs: str, out: str | None, work: str | None = None) -> None:
+    """Run one job; a stream keeps its progress in ``work`` and resumes from there."""
     from pyspark.sql import functions as F
 
     job, output = JOBS[name]
-    result = job(spark, logs)
+    if "work" in inspect.signature(job).parameters:
+        result = job(spark, logs, work=work or f"{shared_root(spark)}/tidemark/jobs/{name}")
+    else:
+        result = job(spark, logs)
     if out is None:
         result.show(20, truncate=False)
         return
@@ -119,6 +125,8 @@ def main(argv=None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--logs", required=True, help="folder holding payments, account_log, parents, children, messages")
     run.add_argument("--out", help="folder for the job's output; printed when omitted")
+    run.add_argument("--work", help="folder for a stream's progress and state, by default one per job "
+                                    "below spark.checkpoint.dir; the same folder resumes the stream")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, (job, output) in sorted(JOBS.items()):
@@ -128,7 +136,7 @@ def main(argv=None) -> int:
     from tidemark.session import build_session
 
     spark = build_session()
-    run_job(spark, args.job, args.logs, args.out)
+    run_job(spark, args.job, args.logs, args.out, args.work)
     return 0
 
 

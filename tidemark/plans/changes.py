@@ -23,7 +23,7 @@ pairs all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import exact_value
@@ -37,7 +37,8 @@ from tidemark.sources.logs import distinct_messages, read_log
 PAYMENT_TOPIC = "payments"
 ACCOUNT_TOPIC = "account_log"
 ACCOUNT_SIDE, PAYMENT_SIDE = 0, 1
-CHUNK = "1 second"
+# Span of time whose messages of one account are scanned in one task; card types are few and need shorter ones.
+CHUNK, CARD_TYPE_CHUNK = "1 hour", "1 second"
 
 CHANGE_COLUMNS = ["trigger_topic", "trigger_partition", "trigger_offset", "transactionId", *ACCOUNT_COLUMNS,
                   "cardNumber", "cardType", "amount", "deleted"]
@@ -54,15 +55,15 @@ def _order(side: int, kind: int = 0):
 ORDER = ["o_ts", "o_side", "o_part", "o_off", "o_kind"]
 
 
-def _payment_versions(payments: DataFrame, chunk) -> DataFrame:
+def _payment_versions(payments: DataFrame) -> DataFrame:
     """Each payment message with the previous message of the same id in merged order."""
     p = payments.select(*PAYMENT_COLUMNS_IN, *_order(PAYMENT_SIDE))
-    p = p.withColumn("_chunk", bin_index(F.col("o_ts"), chunk))
     prev = F.struct(F.col("accountId").alias("accountId"), F.col("deleted").alias("deleted"),
                     F.col("cardNumber").alias("cardNumber"), F.col("cardType").alias("cardType"),
                     F.col("amount").alias("amount"), F.col("partition_id").alias("partition_id"),
                     F.col("log_offset").alias("log_offset"))
-    return prefix_scan(p, ["id"], ORDER, "_chunk", {"prev": ("last", prev)}, inclusive=False).drop("_chunk")
+    # A payment id has a few messages only, so its window is small.
+    return p.withColumn("prev", F.lag(prev).over(Window.partitionBy("id").orderBy(*ORDER)))
 
 
 PAYMENT_COLUMNS_IN = ["id", "accountId", "cardNumber", "cardType", "amount", "deleted", "partition_id", "log_offset"]
@@ -71,7 +72,7 @@ PAYMENT_COLUMNS_IN = ["id", "accountId", "cardNumber", "cardType", "amount", "de
 def _account_stream(payments: DataFrame, accounts: DataFrame, chunk) -> DataFrame:
     """The per-account ordered stream of account messages and payment version starts and ends,
     with running account state, account-message rank and live payment sum and count."""
-    versions = _payment_versions(payments, chunk)
+    versions = _payment_versions(payments)
     acct_struct = F.struct(*[F.col(c).alias(c) for c in _ACCOUNT_VALUES], F.col("deleted").alias("deleted"))
     a_rows = accounts.select(
         "accountId", *_order(ACCOUNT_SIDE), F.lit("A").alias("kind"),
@@ -222,7 +223,7 @@ def account_total_history_of(payment_log: DataFrame, chunk=CHUNK) -> DataFrame:
     return scanned.select("accountId", "partition_id", "log_offset", "ts", F.col("total").cast("double").alias("total"))
 
 
-def card_type_count_history_of(payment_log: DataFrame, chunk=CHUNK) -> DataFrame:
+def card_type_count_history_of(payment_log: DataFrame, chunk=CARD_TYPE_CHUNK) -> DataFrame:
     """Running count per card type after each counted payment message, in time order."""
     counted = distinct_messages(payment_log.where(~F.col("deleted") & F.col("cardType").isNotNull()), "payments")
     counted = counted.withColumn("_chunk", bin_index(F.col("ts"), chunk))

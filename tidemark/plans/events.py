@@ -56,6 +56,8 @@ def time_bucket_pairs_of(parents: DataFrame, children: DataFrame, now=None, look
         F.col("partition_id").alias("p_partition"), F.col("log_offset").alias("p_offset"))
     c = children.select("parent_id", "value", F.col("enqueued_time").alias("RelatedTimestamp"),
                         F.col("partition_id").alias("c_partition"), F.col("log_offset").alias("c_offset"))
+    if now is not None:     # a match is at most one bucket earlier than its parent
+        c = _after(c, "RelatedTimestamp", now, (micros(lookback) + micros(bucket or window)) / 1e6)
     pairs = time_bucket_join(p, c, parent_key="id", child_key="parent_id", parent_ts="Timestamp",
                              child_ts="RelatedTimestamp", window=window, bucket=bucket, exact=exact)
     return pairs.select(*PAIR_COLUMNS)

@@ -6,7 +6,7 @@ and long-lived ids never sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import exact_value
@@ -14,9 +14,6 @@ from tidemark.functions.time import bin_index, micros
 from tidemark.operators.scan import prefix_scan
 from tidemark.sources.logs import distinct_messages, read_log
 
-OFFSET_BLOCK = 1 << 16
-
-
 def payment_correction_deltas_of(payment_log: DataFrame) -> DataFrame:
     """Each payment message that follows an earlier message of the same id, with what changed.
 
@@ -26,11 +23,9 @@ def payment_correction_deltas_of(payment_log: DataFrame) -> DataFrame:
     """
     rows = distinct_messages(payment_log.select("id", "accountId", "amount", "deleted", "partition_id",
                                                 "log_offset"), "payments")
-    rows = rows.withColumn("_chunk", F.floor(F.col("log_offset") / F.lit(OFFSET_BLOCK)).cast("long"))
     prev = F.struct(F.col("accountId").alias("accountId"), F.col("amount").alias("amount"),
                     F.col("deleted").alias("deleted"))
-    scanned = prefix_scan(rows, ["id"], ["log_offset", "partition_id"], "_chunk",
-                          {"_prev": ("last", prev)}, inclusive=False)
+    scanned = rows.withColumn("_prev", F.lag(prev).over(Window.partitionBy("id").orderBy("log_offset", "partition_id")))
     change = (exact_value(F.col("amount")) - exact_value(F.col("_prev.amount"))).cast("double")
     return (scanned.where(F.col("_prev").isNotNull())
                    .select("id", "partition_id", "log_offset",

@@ -29,6 +29,8 @@ TOPIC_RECORDS = {"demo": (PARENT_RECORD, "id"), "demo-related": (CHILD_RECORD, "
 # ISO-8601 date-time with an offset; the fraction may have any number of digits.
 ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:[.,](\d+))?(Z|[+-]\d{2}:?\d{2})$"
 
+END_OF_TEXT = "end of text"
+
 STATUS_OK, STATUS_INCOMPLETE, STATUS_CORRUPT = "ok", "incomplete", "corrupt"
 
 
@@ -42,10 +44,12 @@ def body_text(body: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON object, else null."""
-    trimmed = F.trim(text)
-    v = F.try_parse_json(text)
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<")) & F.endswith(trimmed, F.lit("}"))
-    return F.when(is_object, v)
+    # The parser stops after the first value, so the text is read as the first item of an array
+    # whose second item is a marker: anything else in the text breaks or shifts that array.
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
+    first = F.try_variant_get(items, "$[0]", "variant")
+    is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT<"))
+    return F.when(is_object & (F.try_variant_get(items, "$[1]", "string") == END_OF_TEXT), first)
 
 
 def parse_instant(text: Column) -> Column:

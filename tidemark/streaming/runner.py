@@ -99,18 +99,3 @@ def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str], columns:
     rows = spark.read.parquet(out)
     latest = latest_by_key(rows, list(keys), order=("batch_id",), deleted=None)
     return latest.select(*columns)
-
-
-def read_appended(spark: SparkSession, out: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(out)
-
-
-def empty_like(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"{k} {v}" for k, v in columns.items()))
-
-
-def ensure_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -4,8 +4,7 @@ State stays bounded where the rule allows it.  The late-drop rule and the
 adjusted times keep two numbers per log partition (Python runs once per log
 partition and micro-batch).  Current balances keep the current message per
 payment id and one running sum per account, as stored snapshots that each
-micro-batch folds forward with joins and aggregates.  The time joins let
-Spark evict join state by watermark.
+micro-batch folds forward with joins and aggregates.
 """
 
 from __future__ import annotations
@@ -31,8 +30,7 @@ MINUTE_US = 60_000_000
 
 _LATE_OUT = T.StructType([
     T.StructField("cardType", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+    T.StructField("start_us", T.LongType()),
 ])
 _LATE_STATE = T.StructType([T.StructField("high_us", T.LongType()), T.StructField("last_offset", T.LongType())])
 
@@ -61,8 +59,7 @@ def _no_grace_windows(size_us: int):
         state.update((new_high, int(rows["log_offset"].max())))
         out = pd.DataFrame({
             "cardType": rows["cardType"][keep].values,
-            "window_start": pd.to_datetime(start[keep].values, unit="us"),
-            "window_end": pd.to_datetime(end[keep].values, unit="us"),
+            "start_us": start[keep].values,
         })
         yield out
     return step
@@ -78,8 +75,11 @@ def counted_windows_stream(payments: DataFrame, size="1 minute") -> DataFrame:
     size_us = micros(size)
     staged = payments.select("partition_id", "log_offset", "cardType", "deleted",
                              F.unix_micros("ts").alias("ts_us"))
-    return staged.groupBy("partition_id").applyInPandasWithState(
+    kept = staged.groupBy("partition_id").applyInPandasWithState(
         _no_grace_windows(size_us), _LATE_OUT, _LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    # Times leave Python as microseconds, which no session time zone can shift.
+    return kept.select("cardType", F.timestamp_micros("start_us").alias("window_start"),
+                       F.timestamp_micros(F.col("start_us") + size_us).alias("window_end"))
 
 
 def stream_card_type_counts_per_minute(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
@@ -95,8 +95,8 @@ def stream_card_type_counts_per_minute(spark: SparkSession, base_dir: str, *, fi
 
 _ADJUST_OUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("partition_id", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()), T.StructField("date", T.TimestampType()),
-    T.StructField("enqueued_time", T.TimestampType()), T.StructField("adjusted_time", T.TimestampType()),
+    T.StructField("log_offset", T.LongType()), T.StructField("date", T.LongType()),
+    T.StructField("enqueued_time", T.LongType()), T.StructField("adjusted_time", T.LongType()),
 ])
 _ADJUST_STATE = T.StructType([T.StructField("high_us", T.LongType()), T.StructField("last_offset", T.LongType())])
 
@@ -121,9 +121,9 @@ def _adjust(late_us: int, disorder_us: int):
         yield pd.DataFrame({
             "id": rows["id"].values, "partition_id": rows["partition_id"].values,
             "log_offset": rows["log_offset"].values,
-            "date": pd.to_datetime(rows["e_us"], unit="us").values,
-            "enqueued_time": pd.to_datetime(arrival, unit="us").values,
-            "adjusted_time": pd.to_datetime(adjusted, unit="us").values,
+            "date": rows["e_us"].astype("Int64").array,
+            "enqueued_time": arrival.values,
+            "adjusted_time": adjusted.values,
         })
     return step
 
@@ -136,8 +136,9 @@ def adjusted_times_stream(parents: DataFrame, late="5 seconds", disorder="0 seco
     """
     staged = parents.select("id", "partition_id", "log_offset", F.unix_micros("date").alias("e_us"),
                             F.unix_micros("enqueued_time").alias("a_us"))
-    return staged.groupBy("partition_id").applyInPandasWithState(
+    adjusted = staged.groupBy("partition_id").applyInPandasWithState(
         _adjust(micros(late), micros(disorder)), _ADJUST_OUT, _ADJUST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return adjusted.withColumns({name: F.timestamp_micros(name) for name in ("date", "enqueued_time", "adjusted_time")})
 
 
 def stream_adjusted_parent_times(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
@@ -324,7 +325,7 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     """
     from tidemark.operators.changelog import latest_by_key
     from tidemark.plans.payments import joined_payments
-    from tidemark.streaming.jobs import committed_versions, merge_into_table, read_table
+    from tidemark.streaming.jobs import committed_versions, merge_into_table, path_exists, read_table
 
     w = _work(spark, "filtered-join", work)
     payments = _source(spark, base_dir, "payments", files_per_trigger).withColumn("_log", F.lit("payments"))
@@ -335,7 +336,8 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
 
     def merge(session, folder, batch_rows, key, batch_id):
         merge_into_table(session, folder, latest_by_key(batch_rows, key, keep_deleted=True), key)
-        return read_table(session, folder)
+        # Before the first message of a log its table does not exist and counts as empty.
+        return read_table(session, folder) if path_exists(session, folder) else batch_rows.limit(0)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -370,84 +372,6 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     return spark.read.parquet(f"{w}/result/v={latest}").select(*JOINED_COLUMNS)
 
 
-# ---------------------------------------------------------------- time joins of two streams
-
-def _watermarked(df: DataFrame, lateness: str) -> DataFrame:
-    return df.withWatermark("enqueued_time", lateness).dropDuplicatesWithinWatermark(["partition_id", "log_offset"])
-
-
-def child_pairs_stream(parents: DataFrame, children: DataFrame, window="2 seconds", lateness="10 minutes") -> DataFrame:
-    """Bucketed time-join pairs of two streams, with the time bound that lets state expire.
-
-    ``0 <= bin(child) - bin(parent) <= window`` implies
-    ``parent - bucket < child < parent + window + bucket``; that range on the
-    watermarked times tells Spark when a stored row can match no more.
-    """
-    w = micros(window)
-    b = w // 2
-    p = _watermarked(parents, lateness).select(
-        F.col("id"), F.col("enqueued_time").alias("p_time"),
-        (F.unix_micros("enqueued_time") - F.pmod(F.unix_micros("enqueued_time"), F.lit(b))).alias("p_bin"))
-    c = _watermarked(children, lateness).select(
-        "parent_id", "value", F.col("enqueued_time").alias("c_time"),
-        (F.unix_micros("enqueued_time") - F.pmod(F.unix_micros("enqueued_time"), F.lit(b))).alias("c_bin"))
-    cond = ((F.col("id") == F.col("parent_id"))
-            & (F.col("c_bin") - F.col("p_bin") >= 0) & (F.col("c_bin") - F.col("p_bin") <= F.lit(w))
-            & (F.col("c_time") >= F.col("p_time") - F.expr(f"INTERVAL {b} MICROSECONDS"))
-            & (F.col("c_time") <= F.col("p_time") + F.expr(f"INTERVAL {w + b} MICROSECONDS")))
-    return p.join(c, cond, "inner").select("id", "value", F.col("c_time").alias("RelatedTimestamp"))
-
-
-def stream_child_stats_in_window(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
-                                 lateness="10 minutes") -> DataFrame:
-    """Per-parent child statistics of the bucketed time join of the two event streams."""
-    w = _work(spark, "child-stats", work)
-    pairs = child_pairs_stream(_source(spark, base_dir, "parents", files_per_trigger),
-                               _source(spark, base_dir, "children", files_per_trigger), lateness=lateness)
-    append_files(pairs, f"{w}/pairs", f"{w}/checkpoint-pairs")
-    staged = spark.readStream.schema("id string, value int, RelatedTimestamp timestamp").parquet(f"{w}/pairs")
-    stats = (staged.groupBy("id").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("Count"),
-                                      F.min("RelatedTimestamp").alias("FirstEvent"),
-                                      F.max("RelatedTimestamp").alias("LastEvent")))
-    update_batches(stats, f"{w}/out", f"{w}/checkpoint")
-    latest = latest_per_key(spark, f"{w}/out", ["id"], ["id", "_sum", "Count", "FirstEvent", "LastEvent"])
-    return latest.select("id", (F.col("_sum") / F.col("Count")).cast("double").alias("Average"),
-                         "Count", "FirstEvent", "LastEvent")
-
-
-def stream_parents_with_children(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
-                                 max_lag="1 minute", lateness="10 minutes") -> DataFrame:
-    """Left join of the parent stream to the child stream within ``max_lag``.
-
-    Unmatched parents are emitted once the watermark passes their time plus
-    ``max_lag``.  At the end of the input, parents still waiting are emitted
-    unmatched, since no further child can arrive.
-    """
-    from tidemark.plans.events import CHILD_COLUMNS, PARENT_COLUMNS
-
-    w = _work(spark, "parents-with-children", work)
-    lag = micros(max_lag)
-    p = _watermarked(_source(spark, base_dir, "parents", files_per_trigger), lateness)
-    c = _watermarked(_source(spark, base_dir, "children", files_per_trigger), lateness).select(
-        "parent_id", "index", "value", F.col("enqueued_time").alias("enqueued_time1"),
-        F.col("partition_id").alias("partition_id1"), F.col("log_offset").alias("log_offset1"))
-    bound = F.expr(f"INTERVAL {lag} MICROSECONDS")
-    cond = ((F.col("id") == F.col("parent_id"))
-            & (F.col("enqueued_time1") >= F.col("enqueued_time") - bound)
-            & (F.col("enqueued_time1") <= F.col("enqueued_time") + bound))
-    joined = p.join(c, cond, "leftOuter").select(*PARENT_COLUMNS, *CHILD_COLUMNS)
-    append_files(joined, f"{w}/out", f"{w}/checkpoint")
-    emitted = spark.read.parquet(f"{w}/out")
-    from tidemark.sources.logs import read_log
-
-    parents = read_log(spark, base_dir, "parents")
-    waiting = parents.join(emitted.select(F.col("partition_id").alias("_p"), F.col("log_offset").alias("_o")).distinct(),
-                           (F.col("partition_id") == F.col("_p")) & (F.col("log_offset") == F.col("_o")), "left_anti")
-    for name, dtype in (("parent_id", "string"), ("index", "int"), ("value", "int"), ("enqueued_time1", "timestamp"),
-                        ("partition_id1", "int"), ("log_offset1", "bigint")):
-        waiting = waiting.withColumn(name, F.lit(None).cast(dtype))
-    return emitted.select(*PARENT_COLUMNS, *CHILD_COLUMNS).unionByName(waiting.select(*PARENT_COLUMNS, *CHILD_COLUMNS))
-
 # Ship this module's task functions by value, so executors need not have the
 # package installed to run them.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
