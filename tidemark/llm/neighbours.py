@@ -102,7 +102,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
 
     def placed(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).cast("long"))
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
 
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found = search_block(np.stack(asked["vector"]), asked["vec_id"].to_numpy(), np.stack(stored["vector"]),
