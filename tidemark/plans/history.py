@@ -14,6 +14,7 @@ from tidemark.functions.time import bin_index, micros
 from tidemark.operators.scan import prefix_scan
 from tidemark.sources.logs import distinct_messages, read_log
 
+
 def payment_correction_deltas_of(payment_log: DataFrame) -> DataFrame:
     """Each payment message that follows an earlier message of the same id, with what changed.
 
