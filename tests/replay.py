@@ -12,12 +12,6 @@ from collections import defaultdict
 ACCOUNT_VALUES = ("surname", "lastname", "street", "city")
 
 
-def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
-        return True
-    return a == b
-
-
 def _distinct(rows):
     seen, out = set(), []
     for r in rows:
@@ -38,7 +32,7 @@ def merged(payments, accounts):
 def replay(payments, accounts):
     """Yield (kind, message, changes, emissions) per message.
 
-    changes follow the compare rule; emissions are what an additive sum adds.
+    changes are the emitted and removed pairs; emissions are what an additive sum adds.
     """
     acct, pay = {}, {}
     live = defaultdict(set)
@@ -63,10 +57,7 @@ def replay(payments, accounts):
             pid = m["id"]
             trig = ("payments", m["partition_id"], m["log_offset"])
             old = pay.get(pid)
-            old_pair = None
-            if old is not None and old["accountId"] in acct:
-                oa = old["accountId"]
-                old_pair = (pid, oa, *[acct[oa][c] for c in ACCOUNT_VALUES], old["cardNumber"], old["cardType"], old["amount"])
+            had_pair = old is not None and old["accountId"] in acct
             if old is not None:
                 live[old["accountId"]].discard(pid)
                 del pay[pid]
@@ -79,9 +70,9 @@ def replay(payments, accounts):
                     a = m["accountId"]
                     new_pair = (pid, a, *[acct[a][c] for c in ACCOUNT_VALUES], m["cardNumber"], m["cardType"], m["amount"])
                     emissions.append((a, m["amount"], dict(acct[a])))
-            if new_pair is not None and (old_pair is None or not all(_same(x, y) for x, y in zip(new_pair, old_pair))):
+            if new_pair is not None:
                 changes.append(trig + new_pair + (False,))
-            elif new_pair is None and old_pair is not None:
+            elif had_pair:
                 changes.append(trig + (pid, None, None, None, None, None, None, None, None, True))
     return changes, emissions
 
@@ -129,3 +120,28 @@ def balance_history(payments, accounts):
         for a in dict.fromkeys(touched):
             rows.append((a, m["ts"], m["partition_id"], m["log_offset"], float(total[a]), count[a]))
     return rows
+
+
+def current_balance_history(payments, accounts):
+    """Per message and account it concerns, the balance of the account's current payments after it."""
+    from decimal import Decimal
+
+    def place(m):
+        return m["log_offset"], m["partition_id"]
+
+    pay, acct, rows = {}, {}, []
+    for kind, m in merged(payments, accounts):
+        concerned, table, key = {m["accountId"]}, acct, m["accountId"]
+        if kind == "P":
+            table, key = pay, m["id"]
+            if key in pay and not pay[key]["deleted"]:
+                concerned.add(pay[key]["accountId"])
+        if key not in table or place(m) > place(table[key]):
+            table[key] = m
+        for a in concerned - {None}:
+            amounts = [Decimal(repr(p["amount"])) for p in pay.values()
+                       if p["accountId"] == a and not p["deleted"] and p["amount"] is not None and not math.isnan(p["amount"])]
+            known = a in acct and not acct[a]["deleted"]
+            rows.append((a, "account_log" if kind == "A" else "payments", m["partition_id"], m["log_offset"], m["ts"],
+                         float(sum(amounts)) if known and amounts else None))
+    return rows

@@ -28,3 +28,14 @@ def test_balance_history_matches_replay(spark, data_root, dataset):
     acc = [r.asDict() for r in spark.read.parquet(f"{base}/account_log.parquet").collect()]
     got = spark_rows(history.account_balance_history(spark, base))
     assert not compare(got, (got[0], replay.balance_history(pay, acc)))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_history_of_current_balances_matches_replay(spark, data_root, dataset):
+    from tidemark.plans import history
+
+    base = f"{data_root}/{dataset}"
+    pay = [r.asDict() for r in spark.read.parquet(f"{base}/payments.parquet").collect()]
+    acc = [r.asDict() for r in spark.read.parquet(f"{base}/account_log.parquet").collect()]
+    got = spark_rows(history.account_balance_history_current(spark, base))
+    assert not compare(got, (got[0], replay.current_balance_history(pay, acc)))

@@ -60,6 +60,11 @@ CASES = {
     "account_balance_history": (history.account_balance_history, history_sql.ACCOUNT_BALANCE_HISTORY_SQL),
     "account_balances_additive": (None, history_sql.ACCOUNT_BALANCES_ADDITIVE_SQL),
     "account_payment_changes": (None, history_sql.ACCOUNT_PAYMENT_CHANGES_SQL),
+    "account_history": (history.account_history, history_sql.ACCOUNT_HISTORY_SQL),
+    "payments_with_account_at_time": (history.payments_with_account_at_time,
+                                      history_sql.PAYMENTS_WITH_ACCOUNT_AT_TIME_SQL),
+    "daily_account_ledger": (history.daily_account_ledger, history_sql.DAILY_ACCOUNT_LEDGER_SQL),
+    "accounts_linked_by_card": (history.accounts_linked_by_card, history_sql.ACCOUNTS_LINKED_BY_CARD_SQL),
     "late_arrivals": (history.late_arrivals, history_sql.LATE_ARRIVALS_SQL),
 }
 

@@ -5,8 +5,8 @@ account log before the payment log, then partition and offset.  Replaying
 that sequence, the latest account per account id and the latest payment per
 payment id form two tables whose join changes whenever either side changes:
 
-* a payment message replaces its payment's pair (new, changed, or gone when
-  the payment is deleted or moves to a missing account);
+* a payment message emits its payment's pair, even an unchanged one, or removes
+  it when the payment is deleted or moves to a missing account;
 * an account message re-emits every pair of its live payments, or removes
   them all when it deletes the account.
 
@@ -147,34 +147,18 @@ def account_payment_changes_of(payment_log: DataFrame, account_log: DataFrame, c
     # checkpoint folder instead of recomputing its scans per branch.
     s = cut_lineage(_account_stream(payments, accounts, chunk))
 
-    # Payment-triggered: the new pair (P+ with its account) against the old one (P- with its account).
-    new = s.where(F.col("kind") == "P+").select(
-        F.col("t_part"), F.col("t_off"), F.col("id").alias("n_id"), F.col("accountId").alias("n_acc"),
-        F.col("cur_acct").alias("n_acct"), F.col("cardNumber").alias("n_cn"), F.col("cardType").alias("n_ct"),
-        F.col("amount").alias("n_am"))
-    old = s.where(F.col("kind") == "P-").select(
-        F.col("t_part").alias("o_t_part"), F.col("t_off").alias("o_t_off"), F.col("id").alias("o_id"),
-        F.col("accountId").alias("o_acc"), F.col("cur_acct").alias("o_acct"), F.col("cardNumber").alias("o_cn"),
-        F.col("cardType").alias("o_ct"), F.col("amount").alias("o_am"))
-    both = new.join(old, (F.col("t_part") == F.col("o_t_part")) & (F.col("t_off") == F.col("o_t_off")), "full_outer")
-    has_new = F.col("n_acc").isNotNull() & _present(F.col("n_acct"))
-    has_old = F.col("o_acc").isNotNull() & _present(F.col("o_acct"))
-    same = (F.col("n_acc").eqNullSafe(F.col("o_acc"))
-            & F.col("n_acct.surname").eqNullSafe(F.col("o_acct.surname"))
-            & F.col("n_acct.lastname").eqNullSafe(F.col("o_acct.lastname"))
-            & F.col("n_acct.street").eqNullSafe(F.col("o_acct.street"))
-            & F.col("n_acct.city").eqNullSafe(F.col("o_acct.city"))
-            & F.col("n_cn").eqNullSafe(F.col("o_cn")) & F.col("n_ct").eqNullSafe(F.col("o_ct"))
-            & F.col("n_am").eqNullSafe(F.col("o_am")))
-    upserts = both.where(has_new & (~has_old | ~same)).select(
+    # Payment-triggered: every payment whose account is present gives its pair, changed or not.
+    new = s.where((F.col("kind") == "P+") & _present(F.col("cur_acct")))
+    upserts = new.select(
         F.lit(PAYMENT_TOPIC).alias("trigger_topic"), F.col("t_part").alias("trigger_partition"),
-        F.col("t_off").alias("trigger_offset"), F.col("n_id").alias("transactionId"),
-        F.col("n_acc").alias("accountId"), *[F.col("n_acct")[c].alias(c) for c in _ACCOUNT_VALUES],
-        F.col("n_cn").alias("cardNumber"), F.col("n_ct").alias("cardType"), F.col("n_am").alias("amount"),
+        F.col("t_off").alias("trigger_offset"), F.col("id").alias("transactionId"), "accountId",
+        *[F.col("cur_acct")[c].alias(c) for c in _ACCOUNT_VALUES], "cardNumber", "cardType", "amount",
         F.lit(False).alias("deleted"))
-    removals = both.where(~has_new & has_old).select(
-        F.lit(PAYMENT_TOPIC).alias("trigger_topic"), F.col("o_t_part").alias("trigger_partition"),
-        F.col("o_t_off").alias("trigger_offset"), F.col("o_id").alias("transactionId"),
+    # A former pair that the message did not replace is gone.
+    ended = s.where((F.col("kind") == "P-") & _present(F.col("cur_acct")))
+    removals = ended.join(new.select("t_part", "t_off"), ["t_part", "t_off"], "left_anti").select(
+        F.lit(PAYMENT_TOPIC).alias("trigger_topic"), F.col("t_part").alias("trigger_partition"),
+        F.col("t_off").alias("trigger_offset"), F.col("id").alias("transactionId"),
         *[F.lit(None).cast("string").alias(c) for c in ACCOUNT_COLUMNS],
         F.lit(None).cast("long").alias("cardNumber"), F.lit(None).cast("string").alias("cardType"),
         F.lit(None).cast("double").alias("amount"), F.lit(True).alias("deleted"))

@@ -101,11 +101,7 @@ pay_rows AS (
          id AS transactionId, accountId, n_sur AS surname, n_last AS lastname, n_street AS street, n_city AS city,
          cardNumber, cardType, amount, false AS deleted
   FROM both_
-  WHERE has_new AND (NOT coalesce(has_old, false)
-        OR accountId IS DISTINCT FROM prev_acc OR n_sur IS DISTINCT FROM o_sur OR n_last IS DISTINCT FROM o_last
-        OR n_street IS DISTINCT FROM o_street OR n_city IS DISTINCT FROM o_city
-        OR cardNumber IS DISTINCT FROM prev_cn OR cardType IS DISTINCT FROM prev_ct
-        OR NOT (amount IS NOT DISTINCT FROM prev_amount OR (isnan(amount) AND isnan(prev_amount))))
+  WHERE has_new
   UNION ALL
   SELECT 'payments', partition_id, log_offset, id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true
   FROM both_ WHERE NOT coalesce(has_new, false) AND coalesce(has_old, false)),
@@ -140,3 +136,49 @@ GROUP BY partition_id"""
 LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
     _late(t, c) for t, c in (("payments", "ts"), ("account_log", "ts"), ("parents", "enqueued_time"),
                              ("children", "enqueued_time")))
+
+PAYMENTS_WITH_ACCOUNT_AT_TIME_SQL = f"""WITH {_PAYMENT_MESSAGES},
+a AS (SELECT accountId AS acc, deleted AS gone, surname, lastname, street, city, ts AS since, log_offset AS o,
+             partition_id AS n FROM account_log),
+j AS (SELECT * FROM p LEFT JOIN a ON acc = accountId AND since <= ts WHERE NOT deleted
+      QUALIFY row_number() OVER (PARTITION BY partition_id, log_offset ORDER BY since DESC NULLS LAST, o DESC, n DESC) = 1)
+SELECT id, accountId, cardNumber, cardType, amount, ts, partition_id, log_offset, coalesce(NOT gone, false) AS known,
+       CASE WHEN NOT gone THEN surname END AS surname, CASE WHEN NOT gone THEN lastname END AS lastname,
+       CASE WHEN NOT gone THEN street END AS street, CASE WHEN NOT gone THEN city END AS city
+FROM j"""
+
+ACCOUNT_HISTORY_SQL = """WITH
+m AS (SELECT accountId, ts, NOT deleted AS here, CASE WHEN NOT deleted THEN surname END AS surname,
+             CASE WHEN NOT deleted THEN lastname END AS lastname, CASE WHEN NOT deleted THEN street END AS street,
+             CASE WHEN NOT deleted THEN city END AS city
+      FROM account_log
+      QUALIFY row_number() OVER (PARTITION BY accountId, ts ORDER BY log_offset DESC, partition_id DESC) = 1),
+s AS (SELECT *, row(here, surname, lastname, street, city) AS state FROM m),
+c AS (SELECT * FROM s WINDOW w AS (PARTITION BY accountId ORDER BY ts)
+      QUALIFY lag(ts) OVER w IS NULL OR CAST(state AS VARCHAR) <> CAST(lag(state) OVER w AS VARCHAR)),
+e AS (SELECT *, lead(ts) OVER (PARTITION BY accountId ORDER BY ts) AS valid_to FROM c)
+SELECT accountId, surname, lastname, street, city, ts AS valid_from, valid_to FROM e WHERE here"""
+
+DAILY_ACCOUNT_LEDGER_SQL = f"""WITH {_PAYMENT_MESSAGES},
+v AS (SELECT id, accountId, CAST(ts AS DATE) AS day, row_number() OVER w AS n, lead(CAST(ts AS DATE)) OVER w AS next_day,
+             CASE WHEN NOT deleted AND NOT isnan(amount) THEN CAST(amount AS DECIMAL(38,10)) END AS amount
+      FROM p WINDOW w AS (PARTITION BY id ORDER BY log_offset, partition_id)),
+b AS (SELECT accountId, day, CASE WHEN n = 1 THEN amount ELSE 0 END AS fresh, CASE WHEN n > 1 THEN amount ELSE 0 END AS fix
+      FROM v WHERE accountId IS NOT NULL AND amount IS NOT NULL
+      UNION ALL
+      SELECT accountId, next_day, 0, -amount FROM v
+      WHERE accountId IS NOT NULL AND amount IS NOT NULL AND next_day IS NOT NULL),
+d AS (SELECT accountId, day, sum(fresh) AS fresh, sum(fix) AS fix FROM b GROUP BY ALL),
+r AS (SELECT *, sum(fresh + fix) OVER (PARTITION BY accountId ORDER BY day) AS closing FROM d)
+SELECT accountId, day, CAST(closing - fresh - fix AS DOUBLE) AS opening, CAST(fresh AS DOUBLE) AS new_payments,
+       CAST(fix AS DOUBLE) AS corrections, CAST(closing AS DOUBLE) AS closing
+FROM r"""
+
+ACCOUNTS_LINKED_BY_CARD_SQL = """WITH RECURSIVE
+e AS (SELECT DISTINCT accountId AS a, cardNumber AS card FROM payments
+      WHERE NOT deleted AND accountId IS NOT NULL AND cardNumber IS NOT NULL),
+link AS (SELECT DISTINCT x.a, y.a AS b FROM e x JOIN e y USING (card)),
+reach AS (SELECT a, b FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON link.a = reach.b),
+g AS (SELECT a, min(b) AS group_id, count(*) AS accounts FROM reach GROUP BY a HAVING count(*) > 1),
+k AS (SELECT group_id, count(DISTINCT card) AS cards FROM g JOIN e USING (a) GROUP BY group_id)
+SELECT a AS accountId, group_id, accounts, cards FROM g JOIN k USING (group_id)"""
