@@ -49,6 +49,7 @@ def split_base(data_root, tmp_path_factory):
 
 CASES = {
     "stream_large_payments": (streams.stream_large_payments, payments.large_payments),
+    "stream_rounded_payments": (streams.stream_rounded_payments, payments.rounded_payments),
     "ingest_payments": (streams.ingest_payments,
                         lambda s, b: codecs.valid_payments_of(codecs.read_log(s, b, "payments", distinct=False))),
     "stream_routed_payments": (streams.stream_routed_payments, payments.routed_payments),

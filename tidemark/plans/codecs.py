@@ -14,7 +14,7 @@ from tidemark.functions.keys import key_partition
 from tidemark.functions.numeric import above
 from tidemark.session import fresh_dir
 from tidemark.sources.logs import distinct_messages, read_log
-from tidemark.sources.messages import body_text, decode_records, json_object
+from tidemark.sources.messages import STATUS_OK, body_text, decode_records, json_object
 
 DECODED_COLUMNS = ["topic", "partition_id", "log_offset", "enqueued_time", "status", "id", "count", "date",
                    "content", "parent_id", "index", "value"]
@@ -45,6 +45,9 @@ PAYMENT_AVRO_SCHEMA = json.dumps({
 })
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Where messages go that cannot be used.
+QUARANTINE = "quarantine"
+
 # Valid payment amounts, inclusive.
 AMOUNT_RANGE = (0.0, 1001.0)
 
@@ -56,13 +59,42 @@ def decode_demo_messages_of(messages: DataFrame) -> DataFrame:
     return decode_records(distinct_messages(messages, "messages")).select(*DECODED_COLUMNS)
 
 
-def metadata_records(messages: DataFrame) -> DataFrame:
-    """Transport metadata of each demo-topic message whose body is one JSON object."""
+def sorted_messages(messages: DataFrame) -> DataFrame:
+    """Decoded messages with their ``outcome``: parents, children, or quarantine, which keeps the raw body."""
+    decoded = decode_records(messages)
+    outcome = (F.when(F.col("status") != STATUS_OK, QUARANTINE).when(F.col("topic") == "demo", "parents").otherwise("children"))
+    return decoded.select(*DECODED_COLUMNS, F.when(F.col("status") != STATUS_OK, F.col("body")).alias("body"),
+                          outcome.alias("outcome"))
+
+
+def write_sorted_messages(messages: DataFrame, folder: str) -> DataFrame:
+    """Decode each message once into ``outcome=`` folders below ``folder``, a new one, and return them all."""
+    rows = sorted_messages(distinct_messages(messages, "messages"))
+    rows.write.partitionBy("outcome").parquet(folder)
+    return messages.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def event_feed_report_of(decoded: DataFrame) -> DataFrame:
+    """Per accepted parent message, its announced count and the number, mean value and times of its children.
+
+    Children are folded per parent id before the join, so a runaway sender is one row there.
+    """
+    children = decoded.where("outcome = 'children'").groupBy(F.col("parent_id").alias("id")).agg(
+        F.count("*").alias("received"), F.avg("value").alias("average"),
+        F.min("enqueued_time").alias("first_child"), F.max("enqueued_time").alias("last_child"))
+    parents = decoded.where("outcome = 'parents'").select("partition_id", "log_offset", "id", F.col("count").alias("announced"))
+    return parents.join(children, "id", "left").select(
+        "partition_id", "log_offset", "id", "announced", F.coalesce("received", F.lit(0)).alias("received"),
+        "average", "first_child", "last_child")
+
+
+def metadata_records(messages: DataFrame, *keep: str) -> DataFrame:
+    """Transport metadata of each demo-topic message whose body is one JSON object, after the columns to ``keep``."""
     demo = messages.where((F.col("topic") == F.lit("demo")) & json_object(body_text(F.col("body"))).isNotNull())
     record = F.struct(F.col("topic").alias("topic"), F.col("partition_id").alias("partition"),
                       F.col("log_offset").alias("offset"), F.col("message_key").cast("string").alias("key"),
                       F.col("enqueued_time").alias("enqueued_time"))
-    return demo.select(record.alias("myEHPropertiesRecord"))
+    return demo.select(*keep, record.alias("myEHPropertiesRecord"))
 
 
 def publish_payment_messages_of(payment_log: DataFrame, partitions: int = 2) -> DataFrame:
@@ -169,9 +201,20 @@ def encode_parent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode_parent_messages_of(read_log(spark, base_dir, "parents", distinct=False))
 
 
-def tap_payment_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The payment log unchanged, with row and large-payment counts observed on the way."""
-    observed, _ = tap(read_log(spark, base_dir, "payments", distinct=False))
+def event_feed_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw event messages to a report per parent event, with accepted and rejected messages stored apart."""
+    return event_feed_report_of(write_sorted_messages(read_log(spark, base_dir, "messages", distinct=False),
+                                                      out_dir or fresh_dir(spark, "event-feed")))
+
+
+def tap_payment_metrics(spark: SparkSession, base_dir: str, report=None) -> DataFrame:
+    """The payment log unchanged, with row and large-payment counts observed on the way.
+
+    ``report`` receives the ``Observation`` that holds them once the rows have been read.
+    """
+    observed, metrics = tap(read_log(spark, base_dir, "payments", distinct=False))
+    if report:
+        report(metrics)
     return observed
 
 

@@ -1,9 +1,8 @@
 """Streaming jobs over the payment, account, event and message logs.
 
-Each job has a streaming transformation (stream in, stream out) and a runner
-taking ``(spark, base_dir)`` that streams the stored logs below ``base_dir``
-through it into a fresh folder under the shared checkpoint folder, processing
-everything available, and returns the resulting table.  Runners accept
+Each job takes ``(spark, base_dir)``, streams the stored logs below
+``base_dir`` into a fresh folder under the shared checkpoint folder, processing
+everything available, and returns the resulting table.  Jobs accept
 ``files_per_trigger`` (micro-batch size) and ``work`` (output folder); the
 result does not depend on how the input is cut into micro-batches.
 """
@@ -13,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import above, exact_value, is_number
+from tidemark import schemas
+from tidemark.functions.numeric import above, ceil_whole, exact_value, is_number
 from tidemark.functions.time import time_bin, utc_date
 from tidemark.operators.changelog import latest_by_key
-from tidemark.plans.codecs import DECODED_COLUMNS, METADATA_TYPE, metadata_records, payment_problems
+from tidemark.plans.codecs import DECODED_COLUMNS, METADATA_TYPE, QUARANTINE, metadata_records, payment_problems, sorted_messages
 from tidemark.plans.events import CHILD_TYPE, PARENT_TYPE
 from tidemark.plans.payments import PAYMENT_COLUMNS, live, route_of
 from tidemark.session import fresh_dir
 from tidemark.sources.logs import log_path
-from tidemark.sources.messages import STATUS_OK, decode_records
-from tidemark.streaming.runner import append_files, distinct_stream, latest_per_key, log_source, run, update_batches
+from tidemark.streaming.deliveries import store_once, stored_stream
+from tidemark.streaming.runner import append_files, latest_per_key, log_source, run, update_batches
+
+VALID = "valid"
 
 
 # JSON lines: UTF-8, times as ISO-8601 instants with microseconds, nulls kept.
@@ -38,38 +40,33 @@ def _source(spark, base_dir, table, files_per_trigger):
     return log_source(spark, log_path(base_dir, table), table, files_per_trigger=files_per_trigger)
 
 
-# ---------------------------------------------------------------- stateless appends
-
-def large_payments_stream(payments: DataFrame, limit: float = 500.0) -> DataFrame:
-    return distinct_stream(live(payments).where(above(F.col("amount"), limit)), "payments").select(*PAYMENT_COLUMNS)
-
+# ---------------------------------------------------------------- appends
 
 def stream_large_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
                           limit: float = 500.0) -> DataFrame:
     """Forward payments above ``limit`` to the filtered-transactions folder, exactly once."""
     w = _work(spark, "filtered-transactions", work)
-    append_files(large_payments_stream(_source(spark, base_dir, "payments", files_per_trigger), limit),
-                 f"{w}/out", f"{w}/checkpoint")
+    large = live(_source(spark, base_dir, "payments", files_per_trigger)).where(above(F.col("amount"), limit))
+    store_once(large.select(*PAYMENT_COLUMNS), "payments", w)
     return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS)
 
 
-def routed_payments_stream(payments: DataFrame) -> DataFrame:
-    routed = distinct_stream(live(payments), "payments").withColumn("route", route_of(F.col("cardType")))
-    return routed.select(*PAYMENT_COLUMNS, "route")
+def stream_rounded_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
+    """Forward payments with amounts rounded up to the rounded-transactions folder, exactly once."""
+    w = _work(spark, "rounded-transactions", work)
+    rounded = live(_source(spark, base_dir, "payments", files_per_trigger)).withColumn("amount", ceil_whole(F.col("amount")))
+    store_once(rounded.select(*PAYMENT_COLUMNS), "payments", w)
+    return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS)
 
 
 def stream_routed_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """Route payments to debit, credit and undefined folders (one ``route=`` folder each)."""
     w = _work(spark, "routed-transactions", work)
-    append_files(routed_payments_stream(_source(spark, base_dir, "payments", files_per_trigger)),
-                 f"{w}/out", f"{w}/checkpoint", partition_by=["route"])
+    routed = live(_source(spark, base_dir, "payments", files_per_trigger)).withColumn("route", route_of(F.col("cardType")))
+    store_once(routed.select(*PAYMENT_COLUMNS, "route"), "payments", w, partition_by=["route"])
     return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS, "route")
 
 
-def metadata_stream(messages: DataFrame) -> DataFrame:
-    return metadata_records(distinct_stream(messages, "messages"))
-
-
 def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
                      by_hour: bool = False) -> DataFrame:
     """Archive each demo event's transport metadata as one JSON line, exactly once.
@@ -78,7 +75,10 @@ def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=No
     the enqueue time (UTC); by default they go to one folder.
     """
     w = _work(spark, "metadata-archive", work)
-    records = metadata_stream(_source(spark, base_dir, "messages", files_per_trigger))
+    events = _source(spark, base_dir, "messages", files_per_trigger)
+    position = list(schemas.POSITION["messages"])
+    store_once(metadata_records(events, *position), "messages", f"{w}/records")
+    records = stored_stream(spark, f"{w}/records").select("myEHPropertiesRecord")
     parts = []
     if by_hour:
         t = F.col("myEHPropertiesRecord.enqueued_time")
@@ -94,16 +94,13 @@ def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=No
 def ingest_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """Validate payment messages: valid ones to a table partitioned by UTC date, the rest to a quarantine.
 
-    Two exactly-once file sinks share the checked stream; each keeps its own
-    checkpoint, so a restart resumes both without loss or double writes.
+    Both lie below one output folder, as ``outcome=valid`` and ``outcome=quarantine``.
     """
     w = _work(spark, "ingest-payments", work)
-    checked = payment_problems(distinct_stream(_source(spark, base_dir, "payments", files_per_trigger), "payments"))
-    valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn("date", utc_date(F.col("ts")))
-    rejected = checked.where(F.col("reason").isNotNull())
-    append_files(valid, f"{w}/valid", f"{w}/checkpoint-valid", partition_by=["date"])
-    append_files(rejected, f"{w}/quarantine", f"{w}/checkpoint-quarantine")
-    return spark.read.parquet(f"{w}/valid").select(
+    checked = payment_problems(_source(spark, base_dir, "payments", files_per_trigger)).withColumns({
+        "outcome": F.when(F.col("reason").isNull(), VALID).otherwise(QUARANTINE), "date": utc_date(F.col("ts"))})
+    store_once(checked, "payments", w, partition_by=["outcome", "date"])
+    return spark.read.parquet(f"{w}/out").where(F.col("outcome") == VALID).select(
         "id", "accountId", "cardNumber", "cardType", "amount", "ts", "partition_id", "log_offset", "deleted")
 
 
@@ -111,70 +108,49 @@ def stream_decode_demo_messages(spark: SparkSession, base_dir: str, *, files_per
                                 work=None) -> DataFrame:
     """Decode arriving messages: ok parents and children to their tables, bad ones to a quarantine."""
     w = _work(spark, "decode-demo-messages", work)
-    decoded = decode_records(distinct_stream(_source(spark, base_dir, "messages", files_per_trigger), "messages"))
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        ok = rows.where(F.col("status") == STATUS_OK)
-        ok.where(F.col("topic") == "demo").select(*DECODED_COLUMNS).write.mode("overwrite") \
-            .parquet(f"{w}/parents/batch_id={batch_id}")
-        ok.where(F.col("topic") == "demo-related").select(*DECODED_COLUMNS).write.mode("overwrite") \
-            .parquet(f"{w}/children/batch_id={batch_id}")
-        rows.where(F.col("status") != STATUS_OK).select(*DECODED_COLUMNS, "body").write.mode("overwrite") \
-            .parquet(f"{w}/quarantine/batch_id={batch_id}")
-        rows.unpersist()
-
-    run(decoded.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(split))
-    parts = [spark.read.parquet(f"{w}/{t}").select(*DECODED_COLUMNS) for t in ("parents", "children", "quarantine")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    store_once(sorted_messages(_source(spark, base_dir, "messages", files_per_trigger)), "messages", w,
+               partition_by=["outcome"])
+    return spark.read.parquet(f"{w}/out").select(*DECODED_COLUMNS)
 
 
 # ---------------------------------------------------------------- running aggregates
 
-def card_type_counts_stream(payments: DataFrame) -> DataFrame:
-    typed = distinct_stream(live(payments).where(F.col("cardType").isNotNull()), "payments")
-    return typed.groupBy("cardType").agg(F.count(F.lit(1)).alias("count"))
-
-
 def stream_card_type_counts(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
-    """Running payment count per card type; each micro-batch emits the changed counts."""
+    """Running payment count per card type; each run emits the changed counts."""
     w = _work(spark, "grouped-transactions", work)
-    update_batches(card_type_counts_stream(_source(spark, base_dir, "payments", files_per_trigger)),
-                   f"{w}/out", f"{w}/checkpoint")
-    return latest_per_key(spark, f"{w}/out", ["cardType"], ["cardType", "count"])
-
-
-def account_totals_stream(payments: DataFrame) -> DataFrame:
-    counted = live(payments).where(F.col("accountId").isNotNull() & is_number(F.col("amount")))
-    return (distinct_stream(counted, "payments").groupBy("accountId")
-            .agg(F.sum(exact_value(F.col("amount"))).alias("total")))
+    typed = live(_source(spark, base_dir, "payments", files_per_trigger)).where(F.col("cardType").isNotNull())
+    store_once(typed.select("cardType", "partition_id", "log_offset"), "payments", w)
+    counts = stored_stream(spark, w).groupBy("cardType").agg(F.count(F.lit(1)).alias("count"))
+    update_batches(counts, f"{w}/counts", f"{w}/checkpoint-counts")
+    return latest_per_key(spark, f"{w}/counts", ["cardType"], ["cardType", "count"])
 
 
 def stream_account_totals(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
-    """Running exact payment total per account; each micro-batch emits the changed totals."""
+    """Running exact payment total per account; each run emits the changed totals."""
     w = _work(spark, "total-of-transactions", work)
-    update_batches(account_totals_stream(_source(spark, base_dir, "payments", files_per_trigger)),
-                   f"{w}/out", f"{w}/checkpoint")
-    latest = latest_per_key(spark, f"{w}/out", ["accountId"], ["accountId", "total"])
+    counted = live(_source(spark, base_dir, "payments", files_per_trigger)).where(
+        F.col("accountId").isNotNull() & is_number(F.col("amount")))
+    store_once(counted.select("accountId", "amount", "partition_id", "log_offset"), "payments", w)
+    totals = stored_stream(spark, w).groupBy("accountId").agg(F.sum(exact_value(F.col("amount"))).alias("total"))
+    update_batches(totals, f"{w}/totals", f"{w}/checkpoint-totals")
+    latest = latest_per_key(spark, f"{w}/totals", ["accountId"], ["accountId", "total"])
     return latest.select("accountId", F.col("total").cast("double").alias("total"))
 
 
-def event_rate_stream(parents: DataFrame, children: DataFrame, bucket="20 seconds") -> DataFrame:
-    p = parents.select(F.lit(PARENT_TYPE).alias("Type"), "enqueued_time", "partition_id", "log_offset")
-    c = children.select(F.lit(CHILD_TYPE).alias("Type"), "enqueued_time", "partition_id", "log_offset")
-    events = p.unionByName(c).dropDuplicates(["Type", "partition_id", "log_offset"])
-    return (events.groupBy("Type", time_bin(F.col("enqueued_time"), bucket).alias("timestamp"))
-                  .agg(F.count(F.lit(1)).alias("EventCount")))
-
-
 def stream_event_rate_histogram(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
                                 work=None) -> DataFrame:
     """Running parent and child event counts per 20 s bucket."""
     w = _work(spark, "event-rate", work)
-    update_batches(event_rate_stream(_source(spark, base_dir, "parents", files_per_trigger),
-                                     _source(spark, base_dir, "children", files_per_trigger)),
-                   f"{w}/out", f"{w}/checkpoint")
-    return latest_per_key(spark, f"{w}/out", ["Type", "timestamp"], ["Type", "timestamp", "EventCount"])
+    stored = []
+    for table, kind in (("parents", PARENT_TYPE), ("children", CHILD_TYPE)):
+        events = _source(spark, base_dir, table, files_per_trigger)
+        store_once(events.select("enqueued_time", "partition_id", "log_offset"), table, f"{w}/{table}")
+        stored.append(stored_stream(spark, f"{w}/{table}").select(F.lit(kind).alias("Type"), "enqueued_time"))
+    counts = (stored[0].unionByName(stored[1])
+              .groupBy("Type", time_bin(F.col("enqueued_time"), "20 seconds").alias("timestamp"))
+              .agg(F.count(F.lit(1)).alias("EventCount")))
+    update_batches(counts, f"{w}/counts", f"{w}/checkpoint")
+    return latest_per_key(spark, f"{w}/counts", ["Type", "timestamp"], ["Type", "timestamp", "EventCount"])
 
 
 # ---------------------------------------------------------------- tables kept up to date

@@ -1,153 +1,57 @@
-"""Stateful streaming jobs: per-partition late rules, changing joins, time joins.
+"""Streams that depend on what came before: late rules per log partition and changing joins.
 
-State stays bounded where the rule allows it.  The late-drop rule and the
-adjusted times keep two numbers per log partition (Python runs once per log
-partition and micro-batch).  Current balances keep the current message per
-payment id and one running sum per account, as stored snapshots that each
-micro-batch folds forward with joins and aggregates.
+The late rules carry one greatest time per log partition from micro-batch to
+micro-batch.  Current balances keep the current message per payment id and one
+running sum per account, as stored tables that each micro-batch folds forward
+with joins and aggregates.
 """
 
 from __future__ import annotations
 
-import sys as _sys
-
-from pyspark import cloudpickle as _cloudpickle
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.numeric import is_number
-from tidemark.functions.time import micros
+from tidemark.operators.late import adjust_times, flag_late, tolerated_time
 from tidemark.plans.changes import account_balances_additive_of
 from tidemark.plans.payments import BALANCE_COLUMNS, JOINED_COLUMNS
+from tidemark.streaming.deliveries import greatest_so_far, store_once, stored_stream
 from tidemark.streaming.jobs import _source, _work
-from tidemark.streaming.runner import append_files, latest_per_key, run, update_batches
-
-MINUTE_US = 60_000_000
-
-_LATE_OUT = T.StructType([
-    T.StructField("cardType", T.StringType()),
-    T.StructField("start_us", T.LongType()),
-])
-_LATE_STATE = T.StructType([T.StructField("high_us", T.LongType()), T.StructField("last_offset", T.LongType())])
-
-
-def _no_grace_windows(size_us: int):
-    def step(key, batches, state):
-        high, last = (state.get if state.exists else (None, None))
-        frames = [b[["cardType", "deleted", "ts_us", "log_offset"]] for b in batches]
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if rows.empty:
-            return
-        rows = rows.drop_duplicates("log_offset").sort_values("log_offset")
-        if last is not None:
-            rows = rows[rows["log_offset"] > last]
-        if rows.empty:
-            return
-        ts = rows["ts_us"].astype("int64")
-        before = ts.cummax().shift(1)
-        if high is not None:
-            before = before.fillna(high).clip(lower=high)
-        start = ts - ts % size_us
-        end = start + size_us
-        late = before.notna() & (end <= before)
-        keep = (~late) & (~rows["deleted"].astype(bool)) & rows["cardType"].notna()
-        new_high = int(ts.max()) if high is None else max(int(high), int(ts.max()))
-        state.update((new_high, int(rows["log_offset"].max())))
-        out = pd.DataFrame({
-            "cardType": rows["cardType"][keep].values,
-            "start_us": start[keep].values,
-        })
-        yield out
-    return step
-
-
-def counted_windows_stream(payments: DataFrame, size="1 minute") -> DataFrame:
-    """Per log partition in offset order, drop copies and late messages; yield kept window rows.
-
-    State per partition: the highest message time and offset seen.  Copies of
-    a message carry an offset at or below that offset and are skipped, which
-    relies on each partition arriving in log order.
-    """
-    size_us = micros(size)
-    staged = payments.select("partition_id", "log_offset", "cardType", "deleted",
-                             F.unix_micros("ts").alias("ts_us"))
-    kept = staged.groupBy("partition_id").applyInPandasWithState(
-        _no_grace_windows(size_us), _LATE_OUT, _LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    # Times leave Python as microseconds, which no session time zone can shift.
-    return kept.select("cardType", F.timestamp_micros("start_us").alias("window_start"),
-                       F.timestamp_micros(F.col("start_us") + size_us).alias("window_end"))
+from tidemark.streaming.runner import latest_per_key, run, update_batches
 
 
 def stream_card_type_counts_per_minute(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
                                        work=None, size="1 minute") -> DataFrame:
     """Per-minute card type counts with the no-grace late rule of each log partition."""
     w = _work(spark, "transactions-last-minute", work)
-    kept = counted_windows_stream(_source(spark, base_dir, "payments", files_per_trigger), size)
-    counts = kept.groupBy("cardType", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
-    update_batches(counts, f"{w}/out", f"{w}/checkpoint")
-    return latest_per_key(spark, f"{w}/out", ["cardType", "window_start"],
-                          ["cardType", "window_start", "window_end", "count"])
 
+    def mark(new: DataFrame, batch_id: int) -> DataFrame:
+        return flag_late(new, size, before=greatest_so_far(new, f"{w}/times", batch_id, ["partition_id"], "ts"))
 
-_ADJUST_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("partition_id", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()), T.StructField("date", T.LongType()),
-    T.StructField("enqueued_time", T.LongType()), T.StructField("adjusted_time", T.LongType()),
-])
-_ADJUST_STATE = T.StructType([T.StructField("high_us", T.LongType()), T.StructField("last_offset", T.LongType())])
-
-
-def _adjust(late_us: int, disorder_us: int):
-    def step(key, batches, state):
-        high, last = (state.get if state.exists else (None, None))
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True).drop_duplicates("log_offset").sort_values("log_offset")
-        if last is not None:
-            rows = rows[rows["log_offset"] > last]
-        if rows.empty:
-            return
-        arrival = rows["a_us"].astype("int64")
-        event = rows["e_us"].fillna(rows["a_us"]).astype("int64")
-        t1 = pd.concat([event, arrival - late_us], axis=1).max(axis=1)
-        running = t1.cummax()
-        if high is not None:
-            running = running.clip(lower=high)
-        adjusted = pd.concat([t1, running - disorder_us], axis=1).max(axis=1)
-        state.update((int(running.iloc[-1]), int(rows["log_offset"].iloc[-1])))
-        yield pd.DataFrame({
-            "id": rows["id"].values, "partition_id": rows["partition_id"].values,
-            "log_offset": rows["log_offset"].values,
-            "date": rows["e_us"].astype("Int64").array,
-            "enqueued_time": arrival.values,
-            "adjusted_time": adjusted.values,
-        })
-    return step
-
-
-def adjusted_times_stream(parents: DataFrame, late="5 seconds", disorder="0 seconds") -> DataFrame:
-    """Late-tolerant processing times of arriving parents, per log partition in offset order.
-
-    State per partition: the running maximum of the tolerated time and the
-    highest offset seen (copies at or below it are skipped).
-    """
-    staged = parents.select("id", "partition_id", "log_offset", F.unix_micros("date").alias("e_us"),
-                            F.unix_micros("enqueued_time").alias("a_us"))
-    adjusted = staged.groupBy("partition_id").applyInPandasWithState(
-        _adjust(micros(late), micros(disorder)), _ADJUST_OUT, _ADJUST_STATE, "append", GroupStateTimeout.NoTimeout)
-    return adjusted.withColumns({name: F.timestamp_micros(name) for name in ("date", "enqueued_time", "adjusted_time")})
+    payments = _source(spark, base_dir, "payments", files_per_trigger)
+    store_once(payments.select("cardType", "deleted", "ts", "partition_id", "log_offset"), "payments", w,
+               change=mark, in_order=True)
+    counted = stored_stream(spark, w).where("NOT late AND NOT deleted AND cardType IS NOT NULL")
+    counts = counted.groupBy("cardType", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    update_batches(counts, f"{w}/counts", f"{w}/checkpoint-counts")
+    return latest_per_key(spark, f"{w}/counts", ["cardType", "window_start"],
+                          ["cardType", "window_start", "window_end", "count"])
 
 
 def stream_adjusted_parent_times(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
                                  work=None) -> DataFrame:
     """Adjusted parent times computed as the parent log arrives; no message is dropped."""
     w = _work(spark, "adjusted-parent-times", work)
-    append_files(adjusted_times_stream(_source(spark, base_dir, "parents", files_per_trigger)),
-                 f"{w}/out", f"{w}/checkpoint")
-    return spark.read.parquet(f"{w}/out").select(*[f.name for f in _ADJUST_OUT.fields])
+    columns = ["id", "partition_id", "log_offset", "date", "enqueued_time"]
+
+    def adjust(new: DataFrame, batch_id: int) -> DataFrame:
+        times = new.select("partition_id", tolerated_time("date", "enqueued_time").alias("time"))
+        before = greatest_so_far(times, f"{w}/times", batch_id, ["partition_id"], "time")
+        return adjust_times(new, event_time="date", arrival_time="enqueued_time", before=before)
+
+    store_once(_source(spark, base_dir, "parents", files_per_trigger).select(*columns), "parents", w,
+               change=adjust, in_order=True)
+    return spark.read.parquet(f"{w}/out").select(*columns, "adjusted_time")
 
 
 # ---------------------------------------------------------------- current balances
@@ -370,8 +274,3 @@ def stream_payments_by_lastname(spark: SparkSession, base_dir: str, *, files_per
     run(both.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(step))
     latest = committed_versions(spark, f"{w}/result")[-1]
     return spark.read.parquet(f"{w}/result/v={latest}").select(*JOINED_COLUMNS)
-
-
-# Ship this module's task functions by value, so executors need not have the
-# package installed to run them.
-_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
