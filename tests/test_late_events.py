@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.sources.messages import body_text, json_object
-from tidemark.streaming import event_joins, stateful
+from tidemark.streaming import event_joins, jobs, stateful
 
 NOON = dt.datetime(2025, 6, 3, 12, tzinfo=dt.timezone.utc)
 
@@ -61,3 +61,18 @@ def test_only_one_json_object_counts(spark):
     rows = spark.createDataFrame([(t, t.encode()) for t in texts], "t string, body binary")
     got = rows.select("t", json_object(body_text(F.col("body"))).isNotNull().alias("ok")).collect()
     assert {r["t"]: r["ok"] for r in got} == texts
+
+
+def _payment(offset, **values):
+    return {"id": f"p{offset}", "accountId": "1", "cardNumber": 1, "cardType": "Debit", "amount": 600.0, "deleted": False,
+            "ts": NOON + dt.timedelta(minutes=offset), "partition_id": 0, "log_offset": offset, **values}
+
+
+def test_a_copy_days_later_and_a_stray_message(spark, tmp_path):
+    """Appends take a message that arrives out of order; rules that need the order refuse it."""
+    base = str(tmp_path / "logs")
+    _write(spark, base, "payments", [[_payment(0), _payment(2)], [_payment(5000)], [_payment(0), _payment(1)]])
+    kept = jobs.stream_large_payments(spark, base, files_per_trigger=1, work=str(tmp_path / "w1"))
+    assert sorted(r["log_offset"] for r in kept.collect()) == [0, 1, 2, 5000]
+    with pytest.raises(Exception, match="after a later one"):
+        stateful.stream_card_type_counts_per_minute(spark, base, files_per_trigger=1, work=str(tmp_path / "w2"))

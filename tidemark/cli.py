@@ -4,7 +4,10 @@
     python -m tidemark run account_balances --logs /data/logs --out /data/out
 
 Batch jobs write their result as Parquet to ``<out>/<output name>`` (the
-name of the output log the job feeds, such as ``sum-transactions-per-account``).
+name of the output log the job feeds, such as ``sum-transactions-per-account``),
+which must not exist yet, as nothing is ever overwritten. Jobs that feed a
+message log append to it. For a stream, ``--out`` receives a copy of its
+present result in a new folder per run.
 Stream jobs keep their checkpoints and outputs below ``spark.checkpoint.dir``
 and are restartable: run the same command again to resume.
 """
@@ -12,11 +15,13 @@ and are restartable: run the same command again to resume.
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import sys
 
 from tidemark.plans import changes, codecs, events, history, payments
 from tidemark.session import shared_root
+from tidemark.sources.logs import read_log
 from tidemark.streaming import jobs as streams
 from tidemark.streaming import event_joins, stateful
 
@@ -32,7 +37,7 @@ JOBS = {
     "city_totals": (payments.city_totals, "city-totals"),
     "large_payments": (payments.large_payments, "filtered-transactions"),
     "rounded_payments": (payments.rounded_payments, "rounded-transactions"),
-    "routed_payments": (payments.routed_payments, None),
+    "routed_payments": (payments.routed_payments, "routed-transactions"),
     "card_type_counts": (payments.card_type_counts, "grouped-transactions"),
     "account_totals": (payments.account_totals, "total-of-transactions"),
     "routed_account_totals": (payments.routed_account_totals, "routed-totals"),
@@ -74,6 +79,7 @@ JOBS = {
     "upsert_payment_table": (streams.upsert_payment_table, None),
     "upsert_account_table": (streams.upsert_account_table, None),
     "stream_large_payments": (streams.stream_large_payments, None),
+    "stream_rounded_payments": (streams.stream_rounded_payments, None),
     "stream_routed_payments": (streams.stream_routed_payments, None),
     "stream_card_type_counts": (streams.stream_card_type_counts, None),
     "stream_account_totals": (streams.stream_account_totals, None),
@@ -91,30 +97,43 @@ JOBS = {
     "account_balance_history": (history.account_balance_history, "balance-history"),
     "parent_completion_latency": (history.parent_completion_latency, "parent-completion"),
     "late_arrivals": (history.late_arrivals, "late-arrivals"),
+    "account_history": (history.account_history, "account-history"),
+    "payments_with_account_at_time": (history.payments_with_account_at_time, "transactions-with-account-at-time"),
+    "account_balance_history_current": (history.account_balance_history_current, "current-balance-history"),
+    "daily_account_ledger": (history.daily_account_ledger, "daily-ledger"),
+    "accounts_linked_by_card": (history.accounts_linked_by_card, "linked-accounts"),
+    "event_feed_report": (codecs.event_feed_report, "event-feed-report"),
 }
 
-# Outputs of the routing job, one per route.
-ROUTE_OUTPUTS = {"debit": "debit-transactions", "credit": "credit-transactions",
-                 "undefined": "undefined-transactions"}
+# Jobs that add messages to an output log.
+APPENDING = ("large_payments", "rounded_payments", "publish_payment_messages")
 
 
 def run_job(spark, name: str, logs: str, out: str | None, work: str | None = None) -> None:
     """Run one job; a stream keeps its progress in ``work`` and resumes from there."""
-    from pyspark.sql import functions as F
-
     job, output = JOBS[name]
+    target = f"{out}/{output or name}"
+    observed = []
     if "work" in inspect.signature(job).parameters:
         result = job(spark, logs, work=work or f"{shared_root(spark)}/tidemark/jobs/{name}")
+        target += f"/{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}"
+    elif name == "decode_demo_messages" and out:
+        # One pass stores parents, children and, with the raw body, the quarantine.
+        codecs.write_sorted_messages(read_log(spark, logs, "messages", distinct=False), target)
+        return
+    elif name == "tap_payment_metrics":
+        result = job(spark, logs, report=observed.append)
     else:
         result = job(spark, logs)
     if out is None:
         result.show(20, truncate=False)
         return
+    writer = result.write.mode("append" if name in APPENDING else "errorifexists")
     if name == "routed_payments":
-        for route, folder in ROUTE_OUTPUTS.items():
-            result.where(F.col("route") == route).drop("route").write.mode("overwrite").parquet(f"{out}/{folder}")
-        return
-    result.write.mode("overwrite").parquet(f"{out}/{output or name}")
+        writer = writer.partitionBy("route")
+    writer.parquet(target)
+    for metrics in observed:
+        print(metrics.get)
 
 
 def main(argv=None) -> int:
