@@ -3,6 +3,7 @@
 All texts, chats and secrets here are made up for the tests.
 """
 
+import glob
 import os
 import random
 import zlib
@@ -21,6 +22,7 @@ from tidemark.llm.tokens import encoder
 from tidemark.llm.tool_calls import link_tool_calls
 from tidemark.llm.toxicity import fit_non_negative, score_toxicity, train_toxicity
 from tidemark.llm.training_order import permuted, write_training_order
+from tidemark.session import shared_root
 
 DOCS = "doc_id long, text string, component string"
 BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -147,6 +149,31 @@ def test_training_order_round_trip(spark, tmp_path):
     assert permuted(permuted(np.arange(1001), 1001, "k"), 1001, "k", back=True).tolist() == list(range(1001))
 
 
+def test_stored_documents_are_ordered_as_token_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    from tidemark.llm.queries import ordered_training_ids
+
+    library = Tokenizer.from_file(BPE)
+    library.encode_special_tokens = True
+    rows = [(i, text, "x") for i, text in enumerate([*ODD_TEXTS, *(text for _, text, _ in _sample_documents())])]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(glob.glob(f"{shared_root(spark)}/tidemark/training-order/*"))
+    got = ordered_training_ids(spark, str(tmp_path)).collect()
+    (out,) = set(glob.glob(f"{shared_root(spark)}/tidemark/training-order/*")) - before
+    stream = []
+    for row in sorted(got, key=lambda r: r.sequence):
+        ids = np.fromfile(f"{out}/shards/shard-{row.shard:08d}.bin", "<u2", 2048, offset=row.position)
+        assert zlib.crc32(ids.tobytes()) == row.ids_crc32
+        stream += ids.tolist()
+    end = library.token_to_id("<|endoftext|>")
+    texts = [[]]
+    for number in stream:
+        texts[-1].append(number) if number != end else texts.append([])
+    expected = [library.encode(text or "", add_special_tokens=False).ids for _, text, _ in rows]
+    assert sorted(filter(None, texts)) == sorted(filter(None, expected))
+
+
 def test_fingerprints_follow_edits(spark):
     text = " ".join(f"word{i * 7 % 101}" for i in range(300))
     rows = [(text, text), (text, text[:-400] + " new" * 100), (text, " ".join(reversed(text.split()))), ("", None), ("a a a a", "a a a a")]

@@ -14,8 +14,9 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.secret_findings import labelled_findings
 from tidemark.llm.secrets import SecretForest, dictionary, find_secrets, train_forest
 from tidemark.llm.sentence_pieces import encode_documents
+from tidemark.llm.tokens import end_and_width
 from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from tidemark.llm.training_order import write_training_order
+from tidemark.llm.training_order import token_ids, write_training_order
 from tidemark.session import fresh_dir
 
 
@@ -38,11 +39,13 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
-def ordered_training_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as byte ids (255 ends a text), written as shards in a keyed random order."""
-    ids = F.concat(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), F.lit(b"\xff"))
-    return write_training_order(read_table(spark, base_dir, "documents").select(ids.alias("ids")),
-                                fresh_dir(spark, "training-order"), key="epoch-0", width=1, pad=b"\xff")
+def ordered_training_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token ids, each ended by the end-of-text id, written as shards in a keyed random order."""
+    path, out = tokenizer_file("byte_bpe_50k.json"), fresh_dir(spark, "training-order")
+    end, width = end_and_width(path)
+    token_ids(read_table(spark, base_dir, "documents"), path, end, width).write.parquet(f"{out}/ids")
+    return write_training_order(spark.read.parquet(f"{out}/ids"), f"{out}/shards", key="epoch-0", width=width,
+                                pad=end.to_bytes(width, "little"))
 
 
 def in_fold(doc_id: str, fold: int = 2, folds: int = 4):

@@ -57,6 +57,16 @@ def _plain_encoder(path: str):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def end_and_width(path: str) -> tuple[int, int]:
+    """The id that ends a text (``<|endoftext|>``, or the first free id) and the bytes that hold any id: 2 or 4."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
+    largest = max([*spec["model"]["vocab"].values(), *special.values()])
+    end = special.get("<|endoftext|>", largest + 1)
+    return end, 2 if max(largest, end) < 2**16 else 4
+
+
 class RunEncoder(dict):
     """Encodes texts; special tokens written in a text are ordinary text."""
 

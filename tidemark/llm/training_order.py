@@ -19,7 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import in_small_batches
 from tidemark.llm.shingles import mixed
+from tidemark.llm.tokens import encoder
 from tidemark.session import cut_lineage
 
 _ROUNDS = 6
@@ -58,6 +60,23 @@ def permuted(numbers, total: int, key: str, back: bool = False) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, width: int = 2) -> DataFrame:
+    """The ids of each whole ``text`` and then ``end_id``, as a column ``ids`` of ``width`` bytes an id.
+
+    A null text counts as empty. Store the result before it is put in order,
+    so that texts are encoded once.
+    """
+    end = int(end_id).to_bytes(width, "little")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = encoder(tokenizer_path)
+        for batch in batches:
+            yield pd.DataFrame({"ids": [np.frombuffer(own.encode(text), "<u4").astype(f"<u{width}").tobytes() + end
+                                        for text in batch["text"]]})
+
+    return in_small_batches(documents.select("text")).mapInPandas(run, "ids binary")
+
+
 def write_training_order(tokens: DataFrame, out_dir: str, key: str, width: int = 2, stride: int = 2048,
                          per_shard: int = 4096, pad: bytes | None = None) -> DataFrame:
     """Write all ids of ``tokens`` below ``out_dir`` and return where each sequence went.
