@@ -119,6 +119,22 @@ def test_main_text_of_pages(spark):
     assert (got[20].text, got[21].text, len(got)) == ("", "", 10)
 
 
+def _main_texts(spark, sources: list[str]) -> list[str]:
+    rows = [(i, f"http://c.example/{i}", source) for i, source in enumerate(sources)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in sorted(extract_main_text(table).collect(), key=lambda r: r.page_id)]
+
+
+STORIES = ["Rain fell on the hills all night", "A baker opened her shop at dawn", "Two ships met in the narrow strait",
+           "The old bridge was closed to carts", "Nobody had seen the comet before"]
+
+
+def test_the_template_comes_from_all_pages_of_a_host(spark):
+    page = "<body><div><p>{} {}</p></div><h6>All rights reserved</h6>"
+    stories = [(STORIES[i % 5], i) for i in range(201)]
+    assert _main_texts(spark, [page.format(*story) for story in stories]) == [f"{story} {i}" for story, i in stories]
+
+
 def test_sentence_pieces_agree_and_restore(spark):
     rows = [(i, text, "x") for i, text in enumerate(ODD_TEXTS) if text is None or chr(0x2581) not in text]
     got = encode_documents(spark.createDataFrame(rows, DOCS), PIECES).collect()

@@ -2,26 +2,32 @@
 
 The tags of each page, told apart by their place in the page, are counted.
 Tags with equal counts on all pages of a host (equal occurrence vectors) form
-one equivalence class. Classes found on most pages, whose members keep their
-order, nest into the template. Text between template tags fills slots, and a
-slot is kept or dropped as a whole: by what its tags say it is, else by
-whether it changes from page to page and is more than links.
+one equivalence class. Tags found on most pages, whose class keeps its order,
+nest into the template. Text between template tags fills slots. A slot that
+says the same on different pages is the template's own text and is dropped, one
+that changes is kept unless it is links or its tags and names speak against it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
+import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_PAGES, CHUNK_CHARS = 200, 8_000_000    # pages of one host compared with each other
-ALIKE_PAGES = 3                              # equal text on so many pages and no other text: the template's
+from tidemark.llm.batches import in_small_batches
+from tidemark.session import fresh_dir
+
+ALIKE_PAGES = 3             # equal text on so many different pages and no other text: the template's
+_KEPT_PARTS = 100_000       # partial counts a task holds before it hands them on
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.DOTALL)
@@ -46,10 +52,12 @@ _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponso
     newsletter subscribe subscription share sharing social related recommended comment comments commentlist respond
     disqus replies footer masthead pagination pager widget widgets login search skip""".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
+# Elements whose names are anchors or looks of the text itself.
+_UNNAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6 p".split())
 
 
-def _part(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A tag's label in a path, whether it starts an article, and whether it leads out of one."""
+def _part(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """A tag's label in a path, whether it starts an article, leads out of one, and is named like a part outside."""
     names, role, hidden = [], "", False
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
@@ -60,10 +68,10 @@ def _part(tag: str, attributes: str) -> tuple[str, bool, bool]:
         else:
             names.append(value)
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-    outside = hidden or tag in _OUTSIDE_TAGS or role in _OUTSIDE_ROLES or (
-        tag not in ("html", "body", "article", "main") and not words.isdisjoint(_OUTSIDE_NAMES))
+    outside = hidden or tag in _OUTSIDE_TAGS or role in _OUTSIDE_ROLES
+    named = tag not in _UNNAMED and not words.isdisjoint(_OUTSIDE_NAMES)
     label = tag + "".join(f".{re.sub(r'[0-9]+', '0', name)}" for name in sorted(names))
-    return label, tag in _ARTICLE_TAGS or role in ("main", "article"), outside
+    return label, tag in _ARTICLE_TAGS or role in ("main", "article"), outside, named
 
 
 @dataclass
@@ -75,10 +83,11 @@ class Page:
     blocks: list[tuple[str, str, int]] = field(default_factory=list)     # path, text, characters in links
     article: set[str] = field(default_factory=set)                       # paths inside an article
     outside: set[str] = field(default_factory=set)                       # paths of other page parts
+    named: set[str] = field(default_factory=set)                         # paths named like other page parts
 
 
 def parse(source: str | None) -> Page:
-    page, stack, texts = Page(), [("", "", False, False)], []
+    page, stack, texts = Page(), [("", "", False, False, False)], []
     at, links, in_link = 0, 0, False
     source = source or ""
 
@@ -120,11 +129,13 @@ def parse(source: str | None) -> Page:
                 continue
             while stack[-1][0] in _CLOSED_BY and tag in _CLOSED_BY[stack[-1][0]]:
                 stack.pop()
-            label, article, outside = _part(tag, attributes)
-            _, above, in_article, is_outside = stack[-1]
+            label, article, outside, named = _part(tag, attributes)
+            _, above, in_article, is_outside, is_named = stack[-1]
             path = f"{above}/{label}"
             # The header of a page is no part of its article, that of an article is.
-            outside = is_outside or outside or (tag == "header" and not in_article)
+            outside = is_outside or outside or named or (tag == "header" and not in_article)
+            # Names around an article say nothing about it.
+            named = named or (is_named and not (article and not in_article))
             in_article = in_article or article
             page.tags[path] += 1
             page.order.setdefault(path, len(page.order))
@@ -132,93 +143,175 @@ def parse(source: str | None) -> Page:
                 page.article.add(path)
             if outside:
                 page.outside.add(path)
+            if named:
+                page.named.add(path)
             if tag not in _VOID:
-                stack.append((tag, path, in_article, outside))
+                stack.append((tag, path, in_article, outside, named))
     if at < len(source) and not source.startswith("<", at):
         add(source[at:])
     end_block()
     return page
 
 
-def template_of(pages: list[Page]) -> set[str]:
-    """The paths of template tags: classes of equal occurrence vectors on most pages, in constant order."""
-    vectors = defaultdict(list)
-    for path in set().union(*(page.tags for page in pages)):
-        vectors[tuple(page.tags[path] for page in pages)].append(path)
-    template = set()
-    for vector, paths in vectors.items():
-        on = [page for page, count in zip(pages, vector) if count]
-        if 2 * len(on) > len(pages):
-            paths.sort(key=on[0].order.__getitem__)
-            places = [[page.order[path] for path in paths] for page in on]
-            template.update(path for i, path in enumerate(paths)
-                            if all(max(own[:i], default=-1) < own[i] for own in places))
-    # Nested: a template tag stands inside template tags only.
-    return {path for path in template
-            if all(path[:at] in template for at in range(1, len(path)) if path[at] == "/")}
-
-
-def extract(pages: list[Page]) -> Iterable[str]:
-    """The main text of each page, its blocks joined by an empty line."""
-    template = template_of(pages)
-
-    def slot(path: str) -> str:
-        while path and path not in template:
-            path = path.rpartition("/")[0]
-        return path
-
-    has_article = [any(path in page.article and path not in page.outside for path, *_ in page.blocks) for page in pages]
-    constant = set()
-    if not all(has_article):        # slots that say the same everywhere or are mostly links are no articles
-        said, length, linked = defaultdict(Counter), Counter(), Counter()
-        for page in pages:
-            texts = defaultdict(list)
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def slot_of(path: str, template) -> str:
+    """The innermost template tag around a path; the page itself is the empty path."""
+    while path and path not in template:
+        path = path.rpartition("/")[0]
+    return path
+
+
+def _nested(paths: set[str]) -> set[str]:
+    """Without tags that stand inside a tag which is not among them."""
+    return {path for path in paths if all(path[:at] in paths for at in range(1, len(path)) if path[at] == "/")}
+
+
+@lru_cache(maxsize=256)
+def _classes(tags: str | None) -> dict[str, tuple]:
+    """The equivalence class of each tag that most pages of a host have."""
+    found = {tag["path"]: (tag["n"], tag["vector"]) for tag in json.loads(tags or "[]")}
+    return {path: found[path] for path in _nested(set(found))}
+
+
+@dataclass
+class Slot:
+    fixed: bool = True          # one text on several different pages
+    repeated: bool = True       # one text on several pages, which may be copies
+    chars: int = 0
+    links: int = 0
+
+    @property
+    def linked(self) -> bool:
+        return 2 * self.links > self.chars
+
+
+@lru_cache(maxsize=256)
+def _template(slots: str | None) -> dict[str, Slot]:
+    """The slots of a host. Those of tags that change their order belong to the slot around them."""
+    found = {slot["slot"]: slot for slot in json.loads(slots or "[]")}
+    template = _nested({path for path, slot in found.items() if not slot["moved"]} | {""})
+    merged = defaultdict(Slot)
+    for path, own in found.items():
+        if own["pages"]:
+            slot = merged[slot_of(path, template)]
+            slot.fixed &= own["same"] and own["contents"] >= ALIKE_PAGES
+            slot.repeated &= own["same"] and own["pages"] >= ALIKE_PAGES
+            slot.chars += own["chars"]
+            slot.links += own["links"]
+    return {path: merged.get(path, Slot(False, False)) for path in template}
+
+
+def count_tags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per host and tag: the pages that have it and a checksum of its occurrence vector."""
+    parts = defaultdict(lambda: [0, 0])
+
+    def done() -> pd.DataFrame:
+        out = pd.DataFrame([(*key, n, vector % 2**62) for key, (n, vector) in parts.items()],
+                           columns=["host", "path", "n", "vector"])
+        parts.clear()
+        return out
+
+    for batch in batches:
+        for host, source in zip(batch["host"], batch["html"]):
+            page, own = parse(source), _hash(source or "")
+            for path, count in [("", 1), *page.tags.items()]:
+                part = parts[host, path]
+                part[0] += 1
+                part[1] += count * own
+            if len(parts) >= _KEPT_PARTS:
+                yield done()
+    yield done()
+
+
+def describe_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per host and slot: what it says on the pages and where its tag stands in its class."""
+    parts = {}
+    names = ["host", "slot", "pages", "low", "high", "contents", "chars", "links", "first", "last"]
+
+    def done() -> pd.DataFrame:
+        out = pd.DataFrame([(*key, *part[:3], sorted(part[3]), *part[4:]) for key, part in parts.items()], columns=names)
+        parts.clear()
+        return out.astype({"low": "Int64", "high": "Int64"})
+
+    for batch in batches:
+        for host, source, tags in zip(batch["host"], batch["html"], batch["tags"]):
+            page, classes = parse(source), _classes(tags)
+            content, texts, ranks, said = _hash(source or ""), defaultdict(list), {}, Counter()
+            for path in page.order:
+                if path in classes:
+                    ranks[path] = said[classes[path]]
+                    said[classes[path]] += 1
             for path, text, links in page.blocks:
-                texts[slot(path)].append(text)
-                length[slot(path)] += len(text)
-                linked[slot(path)] += links
-            for place, own in texts.items():
-                said[place][tuple(own)] += 1
-        constant = {place for place, own in said.items()
-                    if len(own) == 1 and sum(own.values()) >= ALIKE_PAGES or 2 * linked[place] > length[place]}
-        if len(constant) == len(said):      # whole pages repeat: then nothing tells the template from the text
-            constant = {place for place in said if 2 * linked[place] > length[place]}
-    for page, article in zip(pages, has_article):
-        kept = [text for path, text, _ in page.blocks if path not in page.outside
-                and (path in page.article if article else slot(path) not in constant)]
-        yield "\n\n".join(kept)
+                texts[slot_of(path, classes)].append((text, links))
+            for slot in ranks.keys() | texts.keys():
+                part = parts.setdefault((host, slot), [0, None, None, set(), 0, 0, ranks.get(slot, 0), ranks.get(slot, 0)])
+                part[6], part[7] = min(part[6], ranks.get(slot, 0)), max(part[7], ranks.get(slot, 0))
+                if slot in texts:
+                    text = _hash("\n".join(text for text, _ in texts[slot]))
+                    part[0] += 1
+                    part[1] = text if part[1] is None else min(part[1], text)
+                    part[2] = text if part[2] is None else max(part[2], text)
+                    if len(part[3]) < ALIKE_PAGES:
+                        part[3].add(content)
+                    part[4] += sum(len(text) for text, _ in texts[slot])
+                    part[5] += sum(links for _, links in texts[slot])
+            if len(parts) >= _KEPT_PARTS:
+                yield done()
+    yield done()
+
+
+def main_text(page: Page, template: dict[str, Slot]) -> str:
+    """The text of the slots that are the page's own, blocks joined by an empty line."""
+    has_article = any(path in page.article and path not in page.outside for path, *_ in page.blocks)
+
+    def kept(path: str) -> bool:
+        slot = template[slot_of(path, template)]
+        if path in page.outside:
+            return False
+        return path in page.article if has_article else not (slot.fixed or slot.linked)
+
+    return "\n\n".join(text for path, text, _ in page.blocks if kept(path))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the columns ``text`` and ``n_chars`` (code points) to ``page_id`` and ``url``.
 
-    Reads ``html`` whole; a null or empty page has an empty text. Pages are
-    sorted by host and compared in chunks of neighbours, so a large host is
-    spread over many tasks. Pages without a usable address share a host.
-    Repeated rows stay; an empty table gives an empty result.
+    Reads ``html`` whole; a null or empty page has an empty text. The template
+    of a host comes from all its pages, counted in parts by every task, so the
+    result does not depend on partitions. It is stored in the shared folder and
+    joined to the pages. Pages without a usable address share a host. Repeated
+    rows stay; an empty table gives an empty result.
     """
+    spark, out = pages.sparkSession, fresh_dir(pages.sparkSession, "page-templates")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
+    pages = in_small_batches(pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, parsed, chars, current = [], [], 0, None
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
 
-        def done() -> pd.DataFrame:
-            texts = list(extract(parsed))
-            out = pd.DataFrame(rows, columns=["page_id", "url"])
-            return out.assign(text=texts, n_chars=[len(text) for text in texts]).astype({"page_id": "Int64"})
+    counts = stored(pages.select("host", "html").mapInPandas(count_tags, "host string, path string, n long, vector long")
+                    .groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector")), "counts")
+    most = counts.join(counts.filter("path = ''").select("host", F.col("n").alias("total")), "host").filter("2 * n > total")
+    tags = stored(most.groupBy("host").agg(F.to_json(F.collect_list(F.struct(
+        "path", "n", F.col("vector").cast("string").alias("vector")))).alias("tags")), "tags")
 
+    described = pages.select("host", "html").join(tags, "host", "left").mapInPandas(
+        describe_slots, "host string, slot string, pages long, low long, high long, contents array<long>, chars long, links long, first int, last int")
+    slots = described.groupBy("host", "slot").agg(
+        F.sum("pages").alias("pages"), F.coalesce(F.min("low") == F.max("high"), F.lit(False)).alias("same"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("contents")))).alias("contents"), F.sum("chars").alias("chars"),
+        F.sum("links").alias("links"), (F.min("first") < F.max("last")).alias("moved"))
+    template = stored(slots.groupBy("host").agg(F.to_json(F.collect_list(F.struct(
+        "slot", "pages", "same", "contents", "chars", "links", "moved"))).alias("slots")), "slots")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for page_id, url, source, own in zip(batch["page_id"], batch["url"], batch["html"], batch["host"]):
-                if rows and (own != current or len(rows) >= CHUNK_PAGES or chars >= CHUNK_CHARS):
-                    yield done()
-                    rows, parsed, chars = [], [], 0
-                current = own
-                rows.append((page_id, url))
-                parsed.append(parse(source))
-                chars += len(source or "")
-        if rows:
-            yield done()
-
-    return (pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-            .repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id")
+            texts = [main_text(parse(source), _template(slots)) for source, slots in zip(batch["html"], batch["slots"])]
+            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(text) for text in texts]).astype({"page_id": "Int64"})
+
+    return (pages.join(template, "host", "left").select("page_id", "url", "html", "slots")
             .mapInPandas(run, "page_id long, url string, text string, n_chars long"))
