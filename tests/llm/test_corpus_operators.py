@@ -129,6 +129,11 @@ STORIES = ["Rain fell on the hills all night", "A baker opened her shop at dawn"
            "The old bridge was closed to carts", "Nobody had seen the comet before"]
 
 
+def test_fixed_text_inside_an_article_is_the_templates(spark):
+    page = "<body><article><p>{}</p><div>Printed on recycled paper</div></article>"
+    assert _main_texts(spark, [page.format(story) for story in STORIES]) == STORIES
+
+
 def test_the_template_comes_from_all_pages_of_a_host(spark):
     page = "<body><div><p>{} {}</p></div><h6>All rights reserved</h6>"
     stories = [(STORIES[i % 5], i) for i in range(201)]

@@ -269,9 +269,11 @@ def main_text(page: Page, template: dict[str, Slot]) -> str:
 
     def kept(path: str) -> bool:
         slot = template[slot_of(path, template)]
-        if path in page.outside:
+        if slot.fixed or path in page.outside:
             return False
-        return path in page.article if has_article else not (slot.fixed or slot.linked)
+        if path in page.article:
+            return not (path in page.named and (slot.linked or slot.repeated))
+        return not slot.linked and not (path in page.named and has_article)
 
     return "\n\n".join(text for path, text, _ in page.blocks if kept(path))
 
