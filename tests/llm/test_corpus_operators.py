@@ -134,6 +134,11 @@ def test_fixed_text_inside_an_article_is_the_templates(spark):
     assert _main_texts(spark, [page.format(story) for story in STORIES]) == STORIES
 
 
+def test_names_do_not_hide_an_article(spark):
+    page = "<div class='layout has-sidebar'><article><h2 id='related-work'>On {0}</h2><section id='search'>{0}</section></article></div>"
+    assert _main_texts(spark, [page.format(story) for story in STORIES]) == [f"On {story}\n\n{story}" for story in STORIES]
+
+
 def test_the_template_comes_from_all_pages_of_a_host(spark):
     page = "<body><div><p>{} {}</p></div><h6>All rights reserved</h6>"
     stories = [(STORIES[i % 5], i) for i in range(201)]
