@@ -139,6 +139,11 @@ def test_names_do_not_hide_an_article(spark):
     assert _main_texts(spark, [page.format(story) for story in STORIES]) == [f"On {story}\n\n{story}" for story in STORIES]
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    page = "<body><div><p>" + " ".join(STORIES) + "</p></div><span></span><div id=day>{} May</div>"
+    assert _main_texts(spark, [page.format(i) for i in range(1, 5)]) == [" ".join(STORIES) + f"\n\n{i} May" for i in range(1, 5)]
+
+
 def test_the_template_comes_from_all_pages_of_a_host(spark):
     page = "<body><div><p>{} {}</p></div><h6>All rights reserved</h6>"
     stories = [(STORIES[i % 5], i) for i in range(201)]

@@ -157,6 +157,18 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def content_key(page: Page) -> int:
+    """Equal for copies of a page that differ in a date or counter: made of the longest blocks, two thirds of the text."""
+    blocks = sorted((text for _, text, links in page.blocks if 2 * links <= len(text)), key=lambda text: (-len(text), text))
+    left, longest = 2 * sum(map(len, blocks)) / 3, []
+    for text in blocks:
+        if left <= 0:
+            break
+        longest.append(text)
+        left -= len(text)
+    return _hash("\n".join(longest))
+
+
 def slot_of(path: str, template) -> str:
     """The innermost template tag around a path; the page itself is the empty path."""
     while path and path not in template:
@@ -239,7 +251,7 @@ def describe_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, source, tags in zip(batch["host"], batch["html"], batch["tags"]):
             page, classes = parse(source), _classes(tags)
-            content, texts, ranks, said = _hash(source or ""), defaultdict(list), {}, Counter()
+            content, texts, ranks, said = content_key(page), defaultdict(list), {}, Counter()
             for path in page.order:
                 if path in classes:
                     ranks[path] = said[classes[path]]
