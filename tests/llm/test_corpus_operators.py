@@ -63,6 +63,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    from corpus_pipeline import drop_near_duplicates
+
+    first, other = (" ".join(f"{word}{i}" for i in range(30)) for word in "ab")
+    rows = [(1, first, "x"), (1, first, "x"), (2, first, "x"), (2, other, "x")]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r.text for r in got) == [first, other]
+
+
 def test_packing_restores_every_document(spark):
     from tokenizers import Tokenizer
 
