@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import tidemark.llm.near_duplicates as near_duplicates_module
 from tidemark.llm.fingerprints import add_fingerprint, likeness
 from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicates
@@ -63,6 +64,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_a_large_family_is_compared_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4)
+    reps = spark.range(2000).selectExpr("id AS doc_id", "CAST(CAST(id AS STRING) AS BINARY) AS digest", "50L AS n_shingles",
+                                        "CAST(REPEAT('a', 120) AS BINARY) AS minima", "ARRAY(7L) AS bands")
+    places = near_duplicates_module._leader_places(reps, 80).filter("not seeks")
+    sizes = [r["count"] for r in places.groupBy("pair_group").count().collect()]
+    assert sum(sizes) == 1999 and max(sizes) <= 20
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     from corpus_pipeline import drop_near_duplicates
 

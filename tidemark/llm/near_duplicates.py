@@ -150,7 +150,9 @@ def _leader_places(reps: DataFrame, percent: int) -> DataFrame:
     """Each member of a band bucket beside the bucket's smallest id, where sizes and minima allow a link."""
     buckets = reps.select("doc_id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    pairs = buckets.join(leaders, "band").filter("doc_id != leader").select("doc_id", "leader").distinct()
+    # The more members a leader's bucket has, the more groups they are spread over, so none grows with the data.
+    pairs = (buckets.join(leaders, "band").filter("doc_id != leader").groupBy("doc_id", "leader")
+             .agg(F.ceil(F.max("n") / BLOCK).alias("groups")))
     mine = reps.select("doc_id", "digest", "n_shingles", "minima")
     theirs = mine.toDF("leader", "leader_digest", "leader_shingles", "leader_minima")
     # Four standard deviations below the wanted similarity, so that chance drops no true pair.
@@ -160,7 +162,7 @@ def _leader_places(reps: DataFrame, percent: int) -> DataFrame:
         .filter(100 * F.least("n_shingles", "leader_shingles") >= percent * F.greatest("n_shingles", "leader_shingles"))
         .filter(_agreement()("minima", "leader_minima") >= least)
         .select("doc_id", "digest", "leader", "leader_digest",
-                F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.lit(64))).alias("pair_group")))
+                F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "groups")).alias("pair_group")))
     return near.select("doc_id", "digest", "pair_group", F.col("doc_id").alias("part"), F.lit(False).alias("seeks")).union(
         near.select("leader", "leader_digest", "pair_group", "leader", F.lit(True)).distinct())
 
