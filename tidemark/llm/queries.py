@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.collocations import collocations
 from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality_rules import quality_verdicts
 from tidemark.llm.secret_findings import labelled_findings
 from tidemark.llm.secrets import SecretForest, dictionary, find_secrets, train_forest
 from tidemark.llm.sentence_pieces import encode_documents
@@ -94,3 +96,13 @@ def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as ids of a SentencePiece model, decoded again as a check."""
     return encode_documents(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that belong together most, per language."""
+    return collocations(read_table(spark, base_dir, "documents"))
+
+
+def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rule statistics of every document and whether it is good enough to keep."""
+    return quality_verdicts(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
