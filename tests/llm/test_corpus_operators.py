@@ -258,6 +258,23 @@ def test_toxicity_learns_from_toxic_and_unlabelled_texts(spark):
     assert weights[0] > 1
 
 
+def test_toxicity_learns_when_every_text_has_a_task_of_its_own(spark):
+    words = "rain fell on hills while ships met in narrow straits".split()
+    rows = [(i, " ".join(words[i % 5 :] + (["vile"] if i % 4 == 0 else [])) + f" n{i}", None) for i in range(60)]
+    documents = spark.createDataFrame(rows, DOCS).repartition(60, "doc_id")
+    model = train_toxicity(documents, documents.filter("doc_id % 8 = 0"), prior=0.25)
+    got = {r.doc_id: r.toxicity for r in score_toxicity(documents, model).collect()}
+    assert min(got[i] for i in range(0, 60, 4)) > max(v for i, v in got.items() if i % 4)
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_common(spark):
+    from tidemark.llm.toxicity import _document_counts
+
+    rows = [(i, "vile rain", None) for i in range(40)] + [(40 + i, f"calm rain {i}", None) for i in range(60)]
+    counts, texts = _document_counts(spark.createDataFrame(rows, DOCS).select("text"), ["vile", "calm", "rain"])
+    assert {k: round(v, 6) for k, v in counts.items()} == {"vile": 1, "calm": 60, "rain": 61} and round(texts, 6) == 61
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates(none).count() == pack_documents(none, BPE).count() == encode_documents(none, PIECES).count() == 0

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import in_small_batches
+from tidemark.session import cut_lineage
 
 _WORD = re.compile(r"[^\W_]+")
 _BEGINNINGS = range(3, 7)
@@ -59,6 +60,20 @@ class _WordWeights(dict):
         return total
 
 
+class _KnownFeatures(dict):
+    """A bounded memo from word to those of its features that are known."""
+
+    def __init__(self, known: frozenset[str]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> list[str]:
+        if len(self) >= _KEPT_WORDS:
+            self.clear()
+        own = self[word] = [feature for feature in features_of(word) if feature in self.known]
+        return own
+
+
 def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400,
                      rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and constant that minimise the non-negative risk with the logistic loss (Adam steps)."""
@@ -82,44 +97,70 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return weights[:-1], float(weights[-1])
 
 
+def _often_copied(texts: DataFrame) -> DataFrame:
+    """``digest`` and number of the texts that over a thousandth of all rows repeat: a thousand at most."""
+    counts = texts.groupBy(F.xxhash64("text").alias("digest")).agg(F.count("*").alias("copies"))
+    return counts.filter(F.col("copies") > max(1, texts.count() // 1000))
+
+
+def _document_counts(texts: DataFrame, features: list[str]) -> tuple[dict[str, float], float]:
+    """In how many texts each feature occurs, and how many texts there are. Copies of a frequent text count as one."""
+    known = frozenset(features)
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = _KnownFeatures(known)
+        found = Counter()
+        for batch in batches:
+            for text, copies in zip(batch["text"], batch["copies"]):
+                share = 1 / copies
+                found[""] += share              # no feature is empty
+                for feature in {f for word in distinct_words(text) for f in own[word]}:
+                    found[feature] += share
+        if found:
+            yield pd.DataFrame({"feature": list(found), "n": list(found.values())})
+
+    rows = texts.join(F.broadcast(_often_copied(texts)), F.xxhash64("text") == F.col("digest"), "left").select(
+        "text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    sums = rows.mapInPandas(counts, "feature string, n double").groupBy("feature").agg(F.sum("n").alias("n"))
+    totals = {row["feature"]: row["n"] for row in sums.collect()}       # one row per known feature
+    return totals, totals.pop("", 0.0)
+
+
 def train_toxicity(documents: DataFrame, toxic_ids: DataFrame, prior: float, most_toxic: int = 3000,
                    most_unlabelled: int = 9000, most_features: int = 1000) -> ToxicityModel:
     """Learn from the texts whose ids are in ``toxic_ids`` and from unlabelled texts.
 
-    ``documents`` (``doc_id``, ``text``) are the texts to learn from. At most
-    ``most_toxic`` toxic and ``most_unlabelled`` unlabelled texts are drawn, by
-    a hash of their ids; equal texts count once. ``prior`` is the expected
+    ``documents`` (``doc_id``, ``text``) are the texts to learn from. How common a
+    feature is among unlabelled texts is counted over all of them. The weights are
+    fitted on at most ``most_toxic`` toxic and ``most_unlabelled`` unlabelled texts,
+    drawn by a hash of their ids; equal texts count once. ``prior`` is the expected
     share of toxic texts. Without toxic texts every score is the prior.
     """
     prior = min(max(prior, 1e-4), 0.5)
+    documents = in_small_batches(documents).select("doc_id", "text")
 
     def drawn(ids: DataFrame, most: int, kind: int) -> DataFrame:
         return (ids.select("doc_id").dropna().orderBy(F.xxhash64("doc_id", F.lit(kind)), "doc_id").limit(most)
                 .withColumn("toxic", F.lit(kind)))
 
     ids = drawn(toxic_ids, most_toxic, 1).union(drawn(documents, most_unlabelled, 0))   # bounded, hence broadcast
-    sample = (in_small_batches(documents).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-              .dropDuplicates(["toxic", "text"]).select("toxic", "text"))
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for toxic, text in zip(batch["toxic"], batch["text"]):
-                seen[toxic].update({f for word in distinct_words(text) for f in features_of(word)})
-            for toxic, found in seen.items():
-                yield pd.DataFrame({"feature": list(found), "toxic": toxic, "n": list(found.values())})
-
+    sample = cut_lineage(documents.join(F.broadcast(ids), "doc_id").dropDuplicates(["toxic", "text"]).select("toxic", "text"))
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
-    in_toxic, in_any = (F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) for kind in (1, 0))
+
+    @F.pandas_udf("array<string>")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted({f for word in distinct_words(text) for f in features_of(word)}))
+
+    in_toxic = {row["feature"]: row["count"] for row in
+                sample.filter("toxic = 1").select(F.explode(features("text")).alias("feature")).groupBy("feature").count()
+                .filter(F.col("count") >= max(3, sizes[1] // 100)).collect()}
+    in_any, texts = _document_counts(documents, list(in_toxic))
     # A feature of toxic texts alone is 1 / prior times as frequent there as in unlabelled ones.
-    telling = (sample.mapInPandas(counts, "feature string, toxic int, n long")
-               .groupBy("feature").agg(in_toxic.alias("toxic"), in_any.alias("other"))
-               .filter((F.col("toxic") >= max(3, sizes[1] // 100))
-                       & (F.col("toxic") / sizes[1] >= 0.4 / prior * F.col("other") / sizes[0]))
-               .orderBy(F.desc("toxic"), "feature").limit(most_features).collect())
-    names = {row["feature"]: i for i, row in enumerate(telling)}
+    telling = [f for f, n in in_toxic.items() if n / sizes[1] >= 0.4 / prior * in_any.get(f, 0.0) / texts]
+    telling = sorted(telling, key=lambda f: (-in_toxic[f], f))[:most_features]
+    names = {feature: i for i, feature in enumerate(telling)}
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
