@@ -129,16 +129,35 @@ def test_lastname_changes_fold_to_the_result(spark, split_base, tmp_path):
     assert changes.where(F.col("deleted")).count() > 0
 
 
-def test_bounded_deduplication_with_a_horizon(spark, split_base, tmp_path):
-    """With copies arriving within the horizon, the watermarked de-duplication is exact too."""
-    from tidemark.streaming.runner import append_files, distinct_stream, log_source
+@pytest.mark.parametrize("name, batch_job", [("stream_card_type_counts", payments.card_type_counts),
+                                             ("stream_account_totals", payments.account_totals)])
+def test_every_micro_batch_emits_the_values_it_changes(spark, split_base, tmp_path, name, batch_job):
+    from pyspark.sql import functions as F
 
-    stream = log_source(spark, f"{split_base}/payments.parquet", "payments", files_per_trigger=1)
-    out = str(tmp_path / "out")
-    append_files(distinct_stream(stream, "payments", redelivery_horizon="1 day"), out, str(tmp_path / "ck"))
-    got = spark.read.parquet(out)
-    source = spark.read.parquet(f"{split_base}/payments.parquet")
-    assert got.count() == source.select("partition_id", "log_offset").distinct().count()
+    CASES[name][0](spark, split_base, files_per_trigger=1, work=str(tmp_path))
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert changes.select("batch_id").distinct().count() == PIECES
+    key = changes.columns[0]
+    last = {r[0]: r[1] for r in changes.groupBy(key).agg(F.max_by("total", "batch_id")).collect()}
+    assert {k: float(v) for k, v in last.items()} == pytest.approx({r[0]: float(r[1]) for r in batch_job(spark, split_base).collect()})
+    repeated = changes.groupBy(key, "batch_id").count().where("count > 1")
+    assert repeated.isEmpty()
+
+
+def test_closed_windows_are_carried_no_further(spark, split_base, tmp_path):
+    stateful.stream_card_type_counts_per_minute(spark, split_base, files_per_trigger=1, work=str(tmp_path))
+    counted, still_open = (spark.read.parquet(f"{tmp_path}/{name}/batch_id={PIECES - 1}").count() for name in ("counts", "open"))
+    assert still_open < counted / 10
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_empty_logs_give_empty_results(spark, tmp_path, name):
+    from tidemark import schemas
+
+    for table, schema in schemas.LOGS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/in/{table}.parquet")
+    got = CASES[name][0](spark, str(tmp_path / "in"), work=str(tmp_path / "w"))
+    assert got.collect() == [] and got.columns
 
 
 def test_envelopes_round_trip_to_messages(spark, data_root):

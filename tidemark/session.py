@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of
 # small join sides, skew-join splitting, partition coalescing) and UTC.
@@ -61,6 +63,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling code made itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` as a table in the shared folder for the length of a ``with`` block, then removed."""
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_folder(spark, path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` to the shared checkpoint folder (reliable checkpoint)."""
     spark = df.sparkSession

@@ -9,11 +9,11 @@ result does not depend on how the input is cut into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.numeric import above, ceil_whole, exact_value, is_number
+from tidemark.functions.numeric import EXACT, above, ceil_whole, exact_value, is_number
 from tidemark.functions.time import time_bin, utc_date
 from tidemark.operators.changelog import latest_by_key
 from tidemark.plans.codecs import DECODED_COLUMNS, METADATA_TYPE, QUARANTINE, metadata_records, payment_problems, sorted_messages
@@ -22,7 +22,8 @@ from tidemark.plans.payments import PAYMENT_COLUMNS, live, route_of
 from tidemark.session import fresh_dir
 from tidemark.sources.logs import log_path
 from tidemark.streaming.deliveries import store_once, stored_stream
-from tidemark.streaming.runner import append_files, latest_per_key, log_source, run, update_batches
+from tidemark.streaming.runner import append_files, log_source, path_exists, read_output, run
+from tidemark.streaming.tables import KeyedTable
 
 VALID = "valid"
 
@@ -47,24 +48,21 @@ def stream_large_payments(spark: SparkSession, base_dir: str, *, files_per_trigg
     """Forward payments above ``limit`` to the filtered-transactions folder, exactly once."""
     w = _work(spark, "filtered-transactions", work)
     large = live(_source(spark, base_dir, "payments", files_per_trigger)).where(above(F.col("amount"), limit))
-    store_once(large.select(*PAYMENT_COLUMNS), "payments", w)
-    return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS)
+    return store_once(large.select(*PAYMENT_COLUMNS), "payments", w)
 
 
 def stream_rounded_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """Forward payments with amounts rounded up to the rounded-transactions folder, exactly once."""
     w = _work(spark, "rounded-transactions", work)
     rounded = live(_source(spark, base_dir, "payments", files_per_trigger)).withColumn("amount", ceil_whole(F.col("amount")))
-    store_once(rounded.select(*PAYMENT_COLUMNS), "payments", w)
-    return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS)
+    return store_once(rounded.select(*PAYMENT_COLUMNS), "payments", w)
 
 
 def stream_routed_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """Route payments to debit, credit and undefined folders (one ``route=`` folder each)."""
     w = _work(spark, "routed-transactions", work)
     routed = live(_source(spark, base_dir, "payments", files_per_trigger)).withColumn("route", route_of(F.col("cardType")))
-    store_once(routed.select(*PAYMENT_COLUMNS, "route"), "payments", w, partition_by=["route"])
-    return spark.read.parquet(f"{w}/out").select(*PAYMENT_COLUMNS, "route")
+    return store_once(routed.select(*PAYMENT_COLUMNS, "route"), "payments", w, partition_by=["route"])
 
 
 def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
@@ -77,8 +75,11 @@ def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=No
     w = _work(spark, "metadata-archive", work)
     events = _source(spark, base_dir, "messages", files_per_trigger)
     position = list(schemas.POSITION["messages"])
-    store_once(metadata_records(events, *position), "messages", f"{w}/records")
-    records = stored_stream(spark, f"{w}/records").select("myEHPropertiesRecord")
+    records = store_once(metadata_records(events, *position), "messages", f"{w}/records")
+    schema = f"myEHPropertiesRecord {METADATA_TYPE}"
+    if not path_exists(spark, f"{w}/records/out"):
+        return spark.createDataFrame([], schema)
+    records = stored_stream(spark, f"{w}/records", records.schema).select("myEHPropertiesRecord")
     parts = []
     if by_hour:
         t = F.col("myEHPropertiesRecord.enqueued_time")
@@ -87,8 +88,7 @@ def metadata_archive(spark: SparkSession, base_dir: str, *, files_per_trigger=No
         for i, name in enumerate(parts):
             records = records.withColumn(name, F.split(stamp, "-")[i])
     append_files(records, f"{w}/out", f"{w}/checkpoint", fmt="json", options=JSON_LINES, partition_by=parts)
-    schema = f"myEHPropertiesRecord {METADATA_TYPE}"
-    return spark.read.schema(schema).options(**JSON_LINES).json(f"{w}/out").select("myEHPropertiesRecord")
+    return read_output(spark, f"{w}/out", schema, "json", JSON_LINES).select("myEHPropertiesRecord")
 
 
 def ingest_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
@@ -99,8 +99,8 @@ def ingest_payments(spark: SparkSession, base_dir: str, *, files_per_trigger=Non
     w = _work(spark, "ingest-payments", work)
     checked = payment_problems(_source(spark, base_dir, "payments", files_per_trigger)).withColumns({
         "outcome": F.when(F.col("reason").isNull(), VALID).otherwise(QUARANTINE), "date": utc_date(F.col("ts"))})
-    store_once(checked, "payments", w, partition_by=["outcome", "date"])
-    return spark.read.parquet(f"{w}/out").where(F.col("outcome") == VALID).select(
+    stored = store_once(checked, "payments", w, partition_by=["outcome", "date"])
+    return stored.where(F.col("outcome") == VALID).select(
         "id", "accountId", "cardNumber", "cardType", "amount", "ts", "partition_id", "log_offset", "deleted")
 
 
@@ -108,149 +108,91 @@ def stream_decode_demo_messages(spark: SparkSession, base_dir: str, *, files_per
                                 work=None) -> DataFrame:
     """Decode arriving messages: ok parents and children to their tables, bad ones to a quarantine."""
     w = _work(spark, "decode-demo-messages", work)
-    store_once(sorted_messages(_source(spark, base_dir, "messages", files_per_trigger)), "messages", w,
-               partition_by=["outcome"])
-    return spark.read.parquet(f"{w}/out").select(*DECODED_COLUMNS)
+    messages = sorted_messages(_source(spark, base_dir, "messages", files_per_trigger))
+    return store_once(messages, "messages", w, partition_by=["outcome"]).select(*DECODED_COLUMNS)
 
 
 # ---------------------------------------------------------------- running aggregates
 
+def running_totals(stream: DataFrame, table: str, work: str, keys: list[str], amount: Column, kind: str) -> DataFrame:
+    """Keep the sum of ``amount`` per ``keys`` over all messages, and return the sums as ``total``.
+
+    Each micro-batch adds its own sums to the stored ones and emits the totals
+    that it changed, below ``work/changes``. ``stream`` has the position columns
+    of its log besides the ``keys`` and what ``amount`` needs.
+    """
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("total").cast(kind).alias("total"))
+
+    fields = [f"`{name}` {stream.schema[name].dataType.simpleString()}" for name in keys]
+    totals = KeyedTable(f"{work}/totals", ", ".join([*fields, f"total {kind}"]), keys, merged)
+
+    def fold(new: DataFrame, batch_id: int) -> None:
+        own = new.groupBy(*keys).agg(F.sum(amount).cast(kind).alias("total")).persist()
+        totals.add(own, batch_id)
+        changed = totals.find(own, batch_id + 1).join(own.select(*keys), keys, "left_semi")
+        changed.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+        own.unpersist()
+
+    store_once(stream, table, work, then=fold)
+    return totals.current(stream.sparkSession)
+
+
 def stream_card_type_counts(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
-    """Running payment count per card type; each run emits the changed counts."""
-    w = _work(spark, "grouped-transactions", work)
+    """Running payment count per card type; each micro-batch emits the counts it changes."""
     typed = live(_source(spark, base_dir, "payments", files_per_trigger)).where(F.col("cardType").isNotNull())
-    store_once(typed.select("cardType", "partition_id", "log_offset"), "payments", w)
-    counts = stored_stream(spark, w).groupBy("cardType").agg(F.count(F.lit(1)).alias("count"))
-    update_batches(counts, f"{w}/counts", f"{w}/checkpoint-counts")
-    return latest_per_key(spark, f"{w}/counts", ["cardType"], ["cardType", "count"])
+    counts = running_totals(typed.select("cardType", "partition_id", "log_offset"), "payments",
+                            _work(spark, "grouped-transactions", work), ["cardType"], F.lit(1), "bigint")
+    return counts.withColumnRenamed("total", "count")
 
 
 def stream_account_totals(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
-    """Running exact payment total per account; each run emits the changed totals."""
-    w = _work(spark, "total-of-transactions", work)
+    """Running exact payment total per account; each micro-batch emits the totals it changes."""
     counted = live(_source(spark, base_dir, "payments", files_per_trigger)).where(
         F.col("accountId").isNotNull() & is_number(F.col("amount")))
-    store_once(counted.select("accountId", "amount", "partition_id", "log_offset"), "payments", w)
-    totals = stored_stream(spark, w).groupBy("accountId").agg(F.sum(exact_value(F.col("amount"))).alias("total"))
-    update_batches(totals, f"{w}/totals", f"{w}/checkpoint-totals")
-    latest = latest_per_key(spark, f"{w}/totals", ["accountId"], ["accountId", "total"])
-    return latest.select("accountId", F.col("total").cast("double").alias("total"))
+    totals = running_totals(counted.select("accountId", "amount", "partition_id", "log_offset"), "payments",
+                            _work(spark, "total-of-transactions", work), ["accountId"], exact_value(F.col("amount")), EXACT)
+    return totals.withColumn("total", F.col("total").cast("double"))
 
 
 def stream_event_rate_histogram(spark: SparkSession, base_dir: str, *, files_per_trigger=None,
                                 work=None) -> DataFrame:
-    """Running parent and child event counts per 20 s bucket."""
+    """Running parent and child event counts per 20 s bucket; each micro-batch emits the counts it changes."""
     w = _work(spark, "event-rate", work)
-    stored = []
-    for table, kind in (("parents", PARENT_TYPE), ("children", CHILD_TYPE)):
-        events = _source(spark, base_dir, table, files_per_trigger)
-        store_once(events.select("enqueued_time", "partition_id", "log_offset"), table, f"{w}/{table}")
-        stored.append(stored_stream(spark, f"{w}/{table}").select(F.lit(kind).alias("Type"), "enqueued_time"))
-    counts = (stored[0].unionByName(stored[1])
-              .groupBy("Type", time_bin(F.col("enqueued_time"), "20 seconds").alias("timestamp"))
-              .agg(F.count(F.lit(1)).alias("EventCount")))
-    update_batches(counts, f"{w}/counts", f"{w}/checkpoint")
-    return latest_per_key(spark, f"{w}/counts", ["Type", "timestamp"], ["Type", "timestamp", "EventCount"])
-
-
-# ---------------------------------------------------------------- tables kept up to date
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API (any shared store Spark can use)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot numbers ``v=N`` below ``table`` whose write completed (``_SUCCESS`` present)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
 
+    def counts(table: str, kind: str) -> DataFrame:
+        events = _source(spark, base_dir, table, files_per_trigger).select(
+            time_bin(F.col("enqueued_time"), "20 seconds").alias("timestamp"), "partition_id", "log_offset")
+        return running_totals(events, table, f"{w}/{table}", ["timestamp"], F.lit(1), "bigint").select(
+            F.lit(kind).alias("Type"), "timestamp", F.col("total").alias("EventCount"))
 
-# Hash buckets of a stored keyed table: a micro-batch rewrites only the buckets its keys fall in.
-TABLE_BUCKETS = 64
+    return counts("parents", PARENT_TYPE).unionByName(counts("children", CHILD_TYPE))
 
 
-def bucket_of(column, buckets: int = TABLE_BUCKETS):
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
-
-
-def touched_buckets(df: DataFrame, key: str, buckets: int = TABLE_BUCKETS) -> list[int]:
-    """The distinct buckets of a batch's keys (at most ``buckets`` numbers reach the driver)."""
-    return sorted(r[0] for r in df.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
-
-
-def read_buckets(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame | None:
-    """The stored rows of the given buckets, or None before the first write."""
-    if not buckets or not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table).where(F.col("bucket").isin(buckets))
-
-
-def replace_buckets(df: DataFrame, table: str) -> None:
-    """Write ``df`` (with a ``bucket`` column) over exactly the buckets it holds.
-
-    The rows are first cut loose from their lineage (they are usually
-    computed from the same table), then written with dynamic partition
-    overwrite, which leaves all other buckets as they are.
-    """
-    from tidemark.session import cut_lineage
-
-    staged = cut_lineage(df)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str,
-                     buckets: int = TABLE_BUCKETS) -> None:
-    """Merge one batch of log messages into a stored latest-value table, in place.
-
-    Only the hash buckets of the batch's keys are read and rewritten: per key
-    the row with the greatest log position wins, tombstones included (so an
-    older message can never revive a deleted key).  The merge is idempotent,
-    so a batch replayed after a failure, even one applied in part, leaves the
-    same table.
-    """
-    touched = touched_buckets(batch, key, buckets)
-    if not touched:
-        return
-    rows = batch.withColumn("bucket", bucket_of(F.col(key), buckets))
-    stored = read_buckets(spark, table, touched)
-    merged = rows if stored is None else stored.unionByName(rows.select(*stored.columns))
-    replace_buckets(latest_by_key(merged, key, keep_deleted=True), table)
-
+# ---------------------------------------------------------------- tables kept up to date
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored latest-value table, tombstones removed."""
-    return spark.read.parquet(table).where(~F.col("deleted")).drop("bucket")
+def latest_rows(folder: str, schema: str, key: str) -> KeyedTable:
+    """A table of the last message per ``key``; deleted ones stay, so that no older message revives them."""
+    return KeyedTable(folder, schema, [key], lambda rows: latest_by_key(rows, key, keep_deleted=True))
 
 
-def _upsert(spark, base_dir, log, key, columns, name, files_per_trigger, work):
+def _upsert(spark, base_dir, log, key, name, files_per_trigger, work):
     w = _work(spark, name, work)
     stream = _source(spark, base_dir, log, files_per_trigger)
+    table = latest_rows(f"{w}/table", stream.schema.toDDL(), key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, f"{w}/table", batch, key)
+        table.add(latest_by_key(batch, key, keep_deleted=True), batch_id)
 
     run(stream.writeStream.option("checkpointLocation", f"{w}/checkpoint").foreachBatch(merge))
-    return read_table(spark, f"{w}/table").select(*columns)
+    return table.current(spark).where(~F.col("deleted")).drop("deleted")
 
 
 def upsert_payment_table(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """A stored payment table kept current by merging the payment log batch by batch."""
-    return _upsert(spark, base_dir, "payments", "id", PAYMENT_COLUMNS, "payment-table", files_per_trigger, work)
+    return _upsert(spark, base_dir, "payments", "id", "payment-table", files_per_trigger, work).select(*PAYMENT_COLUMNS)
 
 
 def upsert_account_table(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
     """A stored account table kept current by merging the account log batch by batch."""
-    columns = ["accountId", "surname", "lastname", "street", "city", "ts", "partition_id", "log_offset"]
-    return _upsert(spark, base_dir, "account_log", "accountId", columns, "account-table", files_per_trigger, work)
+    return _upsert(spark, base_dir, "account_log", "accountId", "account-table", files_per_trigger, work)

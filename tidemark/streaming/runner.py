@@ -2,22 +2,19 @@
 
 Every job keeps progress and state in a checkpoint folder, so a stopped job
 resumes from its last committed micro-batch.  Appends use the file sink
-(exactly once through its commit log).  Updating results use ``foreachBatch``
-writing each micro-batch to its own ``batch_id=N`` folder with overwrite, so
-a batch replayed after a failure replaces its own output and changes nothing;
-the current result is the latest row per key over all batches.
+(exactly once through its commit log).  Other jobs use ``foreachBatch`` and write
+each micro-batch to folders of its own, so one that runs again after a failure
+replaces its own output and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import schemas
-from tidemark.operators.changelog import latest_by_key
 
 
 def log_source(spark: SparkSession, path: str, table: str, *, files_per_trigger: int | None = None) -> DataFrame:
@@ -34,21 +31,17 @@ def log_source(spark: SparkSession, path: str, table: str, *, files_per_trigger:
     return reader.parquet(path)
 
 
-def distinct_stream(df: DataFrame, table: str, *, redelivery_horizon: str | None = None,
-                    time_column: str | None = None) -> DataFrame:
-    """Drop copies of redelivered messages.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whichever store Spark finds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
-    By default the state holds one entry per message position, which is
-    exact whatever the delay of a copy but grows with the log.  When the log
-    guarantees copies arrive within ``redelivery_horizon`` of the original's
-    time, state is kept only that long (``dropDuplicatesWithinWatermark``);
-    messages later than the horizon are then dropped as late.
-    """
-    position = list(schemas.POSITION[table])
-    if redelivery_horizon is None:
-        return df.dropDuplicates(position)
-    column = time_column or ("ts" if "ts" in df.columns else "enqueued_time")
-    return df.withWatermark(column, redelivery_horizon).dropDuplicatesWithinWatermark(position)
+
+def read_output(spark: SparkSession, path: str, schema, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """What a stream has written, with its known schema; no rows as long as nothing has arrived."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**(options or {})).format(fmt).load(path)
 
 
 def run(writer, *, available_now: bool = True, name: str | None = None) -> StreamingQuery:
@@ -76,26 +69,3 @@ def append_files(df: DataFrame, out: str, checkpoint: str, *, fmt: str = "parque
         writer = writer.partitionBy(*partition_by)
     writer = writer.option("path", out)
     return run(writer, available_now=available_now)
-
-
-def batch_writer(out: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function writing batch ``N`` to ``out/batch_id=N``, replacing a replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch, batch_id) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return write
-
-
-def update_batches(df: DataFrame, out: str, checkpoint: str, *, output_mode: str = "update",
-                   available_now: bool = True) -> StreamingQuery:
-    """Write the changed rows of each micro-batch to their own batch folder."""
-    writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-                .foreachBatch(batch_writer(out)))
-    return run(writer, available_now=available_now)
-
-
-def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current result of an update stream: the row of the latest batch per key."""
-    rows = spark.read.parquet(out)
-    latest = latest_by_key(rows, list(keys), order=("batch_id",), deleted=None)
-    return latest.select(*columns)
