@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import in_small_batches
 from tidemark.llm.shingles import mixed
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, stored
 
 LETTERS = "A-Za-zÀ-ÿ"
 _END = "\0"             # follows the last letter of a word
@@ -91,28 +91,29 @@ def near_words(words: DataFrame) -> DataFrame:
     texts = words.select("id", F.lit(0).alias("backwards"), F.concat("word", end).alias("text")).union(
         words.select("id", F.lit(1), F.concat(F.reverse("word"), end)))
     places = words.mapInPandas(_places, "id long, backwards int, at int, node long, letter int, second int, third int")
-    ahead = cut_lineage(places.select("node", "letter", "second").distinct())
-    edges = cut_lineage(_edges(places, texts, ahead))
-
-    # Only edits whose next two letters the trie holds are tried.
-    own = places.filter("letter > 0")
-    replaced = own.join(ahead.withColumnRenamed("letter", "put"), ["node", "second"]).filter("put > 0 AND put < letter")
-    removed = (own.filter("letter != second").select("id", "backwards", "at", "node", F.col("second").alias("letter"), F.col("third").alias("second"))
-               .join(ahead, ["node", "letter", "second"]))
-    edits = replaced.select("id", "backwards", "at", "node", F.col("put").alias("letter"), F.lit(1).alias("kept")).union(
-        removed.select("id", "backwards", "at", "node", "letter", F.lit(0)))
-    states = edits.join(texts, ["id", "backwards"]).select("id", "backwards", "at", "node", "letter", F.expr(
-        "CONCAT(SUBSTRING(text, 1, at), IF(kept = 1, CHR(letter), ''), SUBSTRING(text, at + 2)) AS text"))
-
-    found = None
-    while True:
-        moved = cut_lineage(states.join(edges, ["node", "letter"]).filter("SUBSTRING(text, at + 1, LENGTH(label)) = label")
-                            .selectExpr("id", "backwards", "at + LENGTH(label) AS at", "child AS node", "text"))
-        ended = moved.filter("node IS NULL").select("id", "backwards", "text")
-        found = ended if found is None else found.union(ended)
-        states = moved.filter("node IS NOT NULL").withColumn("letter", F.ascii(F.expr("SUBSTRING(text, at + 1, 1)")))
-        if states.isEmpty():
-            break
+    with stored(places, "word-places") as places:      # read several times
+        ahead = cut_lineage(places.select("node", "letter", "second").distinct())
+        edges = cut_lineage(_edges(places, texts, ahead))
+
+        # Only edits whose next two letters the trie holds are tried.
+        own = places.filter("letter > 0")
+        replaced = own.join(ahead.withColumnRenamed("letter", "put"), ["node", "second"]).filter("put > 0 AND put < letter")
+        removed = (own.filter("letter != second").select("id", "backwards", "at", "node", F.col("second").alias("letter"), F.col("third").alias("second"))
+                   .join(ahead, ["node", "letter", "second"]))
+        edits = replaced.select("id", "backwards", "at", "node", F.col("put").alias("letter"), F.lit(1).alias("kept")).union(
+            removed.select("id", "backwards", "at", "node", "letter", F.lit(0)))
+        states = edits.join(texts, ["id", "backwards"]).select("id", "backwards", "at", "node", "letter", F.expr(
+            "CONCAT(SUBSTRING(text, 1, at), IF(kept = 1, CHR(letter), ''), SUBSTRING(text, at + 2)) AS text"))
+
+        found = None
+        while True:
+            moved = cut_lineage(states.join(edges, ["node", "letter"]).filter("SUBSTRING(text, at + 1, LENGTH(label)) = label")
+                                .selectExpr("id", "backwards", "at + LENGTH(label) AS at", "child AS node", "text"))
+            ended = moved.filter("node IS NULL").select("id", "backwards", "text")
+            found = ended if found is None else found.union(ended)
+            states = moved.filter("node IS NOT NULL").withColumn("letter", F.ascii(F.expr("SUBSTRING(text, at + 1, 1)")))
+            if states.isEmpty():
+                break
     near = F.expr("SUBSTRING(text, 1, LENGTH(text) - 1)")
     pairs = (found.select("id", F.when(F.col("backwards") == 1, F.reverse(near)).otherwise(near).alias("near")).distinct()
              .join(words, "id").select("word", "near"))
