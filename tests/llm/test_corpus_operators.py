@@ -73,6 +73,16 @@ def test_a_large_family_is_compared_in_bounded_groups(spark, monkeypatch):
     assert sum(sizes) == 1999 and max(sizes) <= 20
 
 
+def test_texts_alike_but_not_enough_are_not_grouped(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 50)
+    monkeypatch.setattr(near_duplicates_module, "SENT_BYTES", 10_000)
+    common, draw = " ".join(f"c{i}" for i in range(100)), random.Random(4)
+    rows = [(i, common + " " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(30)), "x") for i in range(400)]
+    rows += [(400, rows[3][1] + " more", "x"), (401, rows[3][1], "x")]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS), size=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i if i < 400 else 3 for i in range(402)}
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     from corpus_pipeline import drop_near_duplicates
 
@@ -158,6 +168,38 @@ def test_names_do_not_hide_an_article(spark):
     assert _main_texts(spark, [page.format(story) for story in STORIES]) == [f"On {story}\n\n{story}" for story in STORIES]
 
 
+def test_comments_adverts_and_sidebars_are_left_out_wherever_they_stand(spark):
+    inside = "<article><p>{0}</p><div class='comments'><p>{0}, says reader {1}</p></div><article class=comment>Reply {1}</article></article>"
+    without = "<body><div class='layout has-sidebar'><div><p>{0}</p></div><div class=sidebar>Offer {1}</div><div class='ad box'>Buy {1}</div></div>"
+    for page in (inside, without):
+        assert _main_texts(spark, [page.format(story, i) for i, story in enumerate(STORIES)]) == STORIES
+
+
+def test_a_heading_that_articles_share_stays(spark):
+    page = "<body><article><h2>Summary</h2><p>{}</p><h2>Printed matter</h2></article>"
+    assert _main_texts(spark, [page.format(story) for story in STORIES]) == [f"Summary\n\n{story}" for story in STORIES]
+
+
+def test_an_element_that_is_not_closed_ends_with_its_parent():
+    from tidemark.llm.html_text import parse
+
+    def texts(source):
+        return [text for _, text, _ in parse(source).blocks]
+
+    assert texts("<div>a <button>Menu</div><p>b <select><option>1</select> c</p>") == ["a", "b c"]
+    assert texts("<p>a</p><svg><g>x</g></svg><div><button>1<button>2</button>b</div>") == ["a", "b"]
+
+
+def test_a_page_cut_off_in_a_tag_is_read_at_once():
+    import time
+
+    from tidemark.llm.html_text import parse
+
+    start = time.monotonic()
+    page = parse("<p>a</p>b <div " + " ".join(f'a{i}="{i} > \'0"' for i in range(1000)))
+    assert [text for _, text, _ in page.blocks] == ["a", "b"] and time.monotonic() - start < 1
+
+
 def test_copies_of_an_article_keep_their_text(spark):
     page = "<body><div><p>" + " ".join(STORIES) + "</p></div><span></span><div id=day>{} May</div>"
     assert _main_texts(spark, [page.format(i) for i in range(1, 5)]) == [" ".join(STORIES) + f"\n\n{i} May" for i in range(1, 5)]

@@ -29,8 +29,9 @@ from tidemark.session import fresh_dir
 ALIKE_PAGES = 3             # equal text on so many different pages and no other text: the template's
 _KEPT_PARTS = 100_000       # partial counts a task holds before it hands them on
 
+# Quotes count after an equals sign alone, and no part can be read in two ways. A tag may be cut off at the page's end.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.DOTALL)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,6 +43,7 @@ _SPACES = frozenset("br td th wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no text of the page.
 _RAW = frozenset("script style title textarea noscript template iframe svg object canvas select button audio video".split())
+_WITHOUT_THEIR_LIKE = frozenset("button select".split())       # a second one inside means that the first was not closed
 _CLOSED_BY = {"p": _BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
 _OUTSIDE_TAGS = frozenset("head nav aside footer form menu dialog".split())
@@ -51,13 +53,27 @@ _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponso
     navbar navigation menu breadcrumb breadcrumbs cookie cookies consent notice notices alert popup modal overlay
     newsletter subscribe subscription share sharing social related recommended comment comments commentlist respond
     disqus replies footer masthead pagination pager widget widgets login search skip""".split())
+# Of these, names that hold wherever they stand, unless they say what the part around them has.
+_NEVER_TEXT = frozenset("""ad ads advert adverts advertisement sponsor sponsored sidebar comment comments commentlist
+    disqus replies respond""".split())
+_HAVING = frozenset("has with no without".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose names are anchors or looks of the text itself.
 _UNNAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6 p".split())
 
 
-def _part(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """A tag's label in a path, whether it starts an article, leads out of one, and is named like a part outside."""
+def _never_text(names: list[str]) -> bool:
+    """Whether a class or id calls its element an advert, a sidebar or comments."""
+    for name in " ".join(names).split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        if words and words[0] not in _HAVING and not _NEVER_TEXT.isdisjoint(words):
+            return True
+    return False
+
+
+def _part(tag: str, attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """A tag's label in a path, whether it starts an article, leads out of one, is named like a part outside, and never holds text."""
     names, role, hidden = [], "", False
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
@@ -71,7 +87,7 @@ def _part(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     outside = hidden or tag in _OUTSIDE_TAGS or role in _OUTSIDE_ROLES
     named = tag not in _UNNAMED and not words.isdisjoint(_OUTSIDE_NAMES)
     label = tag + "".join(f".{re.sub(r'[0-9]+', '0', name)}" for name in sorted(names))
-    return label, tag in _ARTICLE_TAGS or role in ("main", "article"), outside, named
+    return label, tag in _ARTICLE_TAGS or role in ("main", "article"), outside, named, tag not in _UNNAMED - {"article"} and _never_text(names)
 
 
 @dataclass
@@ -84,10 +100,23 @@ class Page:
     article: set[str] = field(default_factory=set)                       # paths inside an article
     outside: set[str] = field(default_factory=set)                       # paths of other page parts
     named: set[str] = field(default_factory=set)                         # paths named like other page parts
+    never: set[str] = field(default_factory=set)                         # paths of adverts, sidebars and comments
+
+
+def _end_of(tag: str, parent: str, source: str, at: int) -> int:
+    """Where an element without text of the page ends. One that is not closed ends with the element around it."""
+    found = re.compile(f"<(/?){re.escape(tag)}(?![a-z0-9])[^>]*>?", re.IGNORECASE).search(source, at)
+    while found and not found[1] and tag not in _WITHOUT_THEIR_LIKE:
+        found = re.compile(f"<(/){re.escape(tag)}(?![a-z0-9])[^>]*>?", re.IGNORECASE).search(source, found.end())
+    if found and found[1]:
+        return found.end()
+    end = found.start() if found else len(source)
+    outer = parent and re.compile(f"</{re.escape(parent)}(?![a-z0-9])", re.IGNORECASE).search(source, at, end)
+    return outer.start() if outer else end
 
 
 def parse(source: str | None) -> Page:
-    page, stack, texts = Page(), [("", "", False, False, False)], []
+    page, stack, texts = Page(), [("", "", False, False, False, False)], []
     at, links, in_link = 0, 0, False
     source = source or ""
 
@@ -114,8 +143,7 @@ def parse(source: str | None) -> Page:
             continue
         if tag in _RAW:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
+                at = _end_of(tag, stack[-1][0], source, at)
         elif tag == "a":
             in_link = not closing
         elif tag in _SPACES:
@@ -129,13 +157,14 @@ def parse(source: str | None) -> Page:
                 continue
             while stack[-1][0] in _CLOSED_BY and tag in _CLOSED_BY[stack[-1][0]]:
                 stack.pop()
-            label, article, outside, named = _part(tag, attributes)
-            _, above, in_article, is_outside, is_named = stack[-1]
+            label, article, outside, named, never = _part(tag, attributes)
+            _, above, in_article, is_outside, is_named, is_never = stack[-1]
             path = f"{above}/{label}"
             # The header of a page is no part of its article, that of an article is.
             outside = is_outside or outside or (tag == "header" and not in_article)
             # Names around an article say nothing about it.
             named = named or (is_named and not (article and not in_article))
+            never = (never and (in_article or not article)) or (is_never and not (article and not in_article))
             in_article = in_article or article
             page.tags[path] += 1
             page.order.setdefault(path, len(page.order))
@@ -145,8 +174,10 @@ def parse(source: str | None) -> Page:
                 page.outside.add(path)
             if named:
                 page.named.add(path)
+            if never:
+                page.never.add(path)
             if tag not in _VOID:
-                stack.append((tag, path, in_article, outside, named))
+                stack.append((tag, path, in_article, outside, named, never))
     if at < len(source) and not source.startswith("<", at):
         add(source[at:])
     end_block()
@@ -276,18 +307,31 @@ def describe_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def main_text(page: Page, template: dict[str, Slot]) -> str:
-    """The text of the slots that are the page's own, blocks joined by an empty line."""
+    """The text of the slots that are the page's own, blocks joined by an empty line.
+
+    A heading that all pages share stays if it heads text that is the page's own.
+    """
     has_article = any(path in page.article and path not in page.outside for path, *_ in page.blocks)
 
     def kept(path: str) -> bool:
         slot = template[slot_of(path, template)]
-        if slot.fixed or path in page.outside:
+        if slot.fixed or path in page.outside or path in page.never:
             return False
         if path in page.article:
             return not (path in page.named and (slot.linked or slot.repeated))
         return not slot.linked and not (path in page.named and has_article)
 
-    return "\n\n".join(text for path, text, _ in page.blocks if kept(path))
+    texts, below = [], ""           # from the last block to the first; the path of the kept block that follows
+    for path, text, links in reversed(page.blocks):
+        above, _, tag = path.rpartition("/")
+        heads = (tag.partition(".")[0] in _HEADINGS and path in page.article and not links and below.startswith(f"{above}/")
+                 and path not in page.outside | page.never)
+        if kept(path) or heads:
+            texts.append(text)
+            below = path
+        elif tag.partition(".")[0] not in _HEADINGS:
+            below = ""
+    return "\n\n".join(reversed(texts))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
