@@ -30,10 +30,13 @@ from tidemark.session import cut_lineage
 
 BANDS, ROWS = 24, 5        # misses a pair of similarity 0.8 once in 13,000
 BLOCK = 1000               # documents of one bucket compared in one task
-GROUP_ROWS = 4000          # rows handed to a task at a time
+TASK_SHINGLES = 1_000_000  # shingles compared in one task, unless one group holds more
+TASK_PLACES = 20_000       # sketches compared in one task, unless one group holds more
+SENT_BYTES = 4_000_000     # shingle sets handed over at a time
 SMALL_IDS = 1_000_000      # ids (8 bytes each) that may be broadcast to thin out the texts
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, minima binary, bands array<long>"
+_PLACE = {"doc_id": "long", "digest": "binary", "n_shingles": "long", "pair_group": "long", "part": "long", "seeks": "boolean"}
 _SET = "task long, pair_group long, part long, seeks boolean, shingles binary"
 
 
@@ -70,6 +73,11 @@ def _sketches(size: int):
     return run
 
 
+def _least_agreement(percent: int) -> float:
+    """Four standard deviations below the wanted similarity, so that chance drops no true pair."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+
+
 def _agreement():
     """The share of equal minima of two sketches, kept as one byte each."""
     @F.pandas_udf("double")
@@ -83,6 +91,7 @@ def _agreement():
 def _links_in(parts: np.ndarray, seeks: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links of the seeking rows to rows of other parts that join parts not yet joined here."""
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = codes.astype(np.int32)
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     root = {int(p): int(p) for p in parts}
@@ -113,23 +122,28 @@ def _confirmed(texts: DataFrame, places: DataFrame, size: int, percent: int) ->
     ``places`` says for each document id in which groups it takes part:
     ``pair_group``, its ``part`` and whether it ``seeks`` partners there.
     """
-    places = cut_lineage(places.groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("pair_group", "part", "seeks")).alias("places"), F.count("*").alias("n")))
-    ids, rows = places.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tasks = max(1, rows // GROUP_ROWS)
+    places = cut_lineage(places.groupBy("doc_id", "digest", "n_shingles").agg(
+        F.collect_list(F.struct("pair_group", "part", "seeks")).alias("places")))
+    ids, shingles = places.agg(F.count("*"), F.coalesce(F.sum(F.size("places") * F.col("n_shingles")), F.lit(0))).first()
+    tasks = max(1, shingles // TASK_SHINGLES)
     if ids <= SMALL_IDS:
         texts = texts.join(F.broadcast(places.select("doc_id")), "doc_id", "left_semi")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, out, held = ["task", "pair_group", "part", "seeks", "shingles"], [], 0
         for batch in batches:
-            out = []
             for text, digest, own in zip(batch["text"], batch["digest"], batch["places"]):
                 blob = shingle_set(text, size).tobytes()
-                if xxhash.xxh3_128_digest(blob) == digest:  # an id may name several texts
-                    out += [(int(mixed(np.array([p["pair_group"]], np.int64).view(np.uint64))[0] % np.uint64(tasks)),
-                             p["pair_group"], p["part"], p["seeks"], blob) for p in own]
-            for at in range(0, len(out), 1000):
-                yield pd.DataFrame(out[at : at + 1000], columns=["task", "pair_group", "part", "seeks", "shingles"])
+                if xxhash.xxh3_128_digest(blob) != digest:  # an id may name several texts
+                    continue
+                for p in own:
+                    task = int(mixed(np.array([p["pair_group"]], np.int64).view(np.uint64))[0] % np.uint64(tasks))
+                    out.append((task, p["pair_group"], p["part"], p["seeks"], blob))
+                    held += len(blob) + 50
+                    if held > SENT_BYTES:
+                        yield pd.DataFrame(out, columns=columns)
+                        out, held = [], 0
+        yield pd.DataFrame(out, columns=columns)
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["pair_group", "part", "seeks"], kind="stable")
@@ -155,21 +169,43 @@ def _leader_places(reps: DataFrame, percent: int) -> DataFrame:
              .agg(F.ceil(F.max("n") / BLOCK).alias("groups")))
     mine = reps.select("doc_id", "digest", "n_shingles", "minima")
     theirs = mine.toDF("leader", "leader_digest", "leader_shingles", "leader_minima")
-    # Four standard deviations below the wanted similarity, so that chance drops no true pair.
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
     near = cut_lineage(
         pairs.join(mine, "doc_id").join(theirs, "leader")
         .filter(100 * F.least("n_shingles", "leader_shingles") >= percent * F.greatest("n_shingles", "leader_shingles"))
-        .filter(_agreement()("minima", "leader_minima") >= least)
-        .select("doc_id", "digest", "leader", "leader_digest",
+        .filter(_agreement()("minima", "leader_minima") >= _least_agreement(percent))
+        .select("doc_id", "digest", "n_shingles", "leader", "leader_digest", "leader_shingles",
                 F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "groups")).alias("pair_group")))
-    return near.select("doc_id", "digest", "pair_group", F.col("doc_id").alias("part"), F.lit(False).alias("seeks")).union(
-        near.select("leader", "leader_digest", "pair_group", "leader", F.lit(True)).distinct())
-
-
-def _open_places(reps: DataFrame, labels: DataFrame) -> DataFrame:
+    return near.select("doc_id", "digest", "n_shingles", "pair_group", F.col("doc_id").alias("part"), F.lit(False).alias("seeks")).union(
+        near.select("leader", "leader_digest", "leader_shingles", "pair_group", "leader", F.lit(True)).distinct())
+
+
+def _with_likely_partner(placed: DataFrame, tasks: int, percent: int) -> DataFrame:
+    """Rows of each group that may link with a row of another part, as far as sizes and minima tell."""
+    least = int(np.ceil(_least_agreement(percent) * BANDS * ROWS))
+
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("pair_group", kind="stable")
+        minima = np.frombuffer(b"".join(rows["minima"]), np.uint8).reshape(len(rows), -1)
+        sizes, parts = rows["n_shingles"].to_numpy(), rows["part"].to_numpy()
+        ends = np.searchsorted(rows["pair_group"], rows["pair_group"], "right")
+        starts = np.searchsorted(rows["pair_group"], rows["pair_group"], "left")
+        kept = np.zeros(len(rows), bool)
+        for x in np.flatnonzero(rows["seeks"].to_numpy(bool)):
+            own = slice(starts[x], ends[x])
+            near = (parts[own] != parts[x]) & (100 * np.minimum(sizes[own], sizes[x]) >= percent * np.maximum(sizes[own], sizes[x]))
+            near = starts[x] + np.flatnonzero(near)
+            near = near[(minima[near] == minima[x]).sum(axis=1) >= least]
+            kept[near] = True
+            kept[x] |= len(near) > 0
+        return rows.loc[kept, [*_PLACE]]
+
+    return (placed.groupBy(F.pmod(F.xxhash64("pair_group"), F.lit(tasks)))
+            .applyInPandas(likely, ", ".join(f"{name} {kind}" for name, kind in _PLACE.items())))
+
+
+def _open_places(reps: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The members of band buckets that still hold several components, in blocks to compare."""
-    members = (reps.select("doc_id", "digest", F.explode("bands").alias("band"))
+    members = (reps.select("doc_id", F.explode("bands").alias("band"))
                .join(labels.toDF("doc_id", "component"), "doc_id", "left")
                .withColumn("part", F.coalesce("component", "doc_id")))
     parts = members.groupBy("band", "part").agg(F.count("*").alias("n"))
@@ -182,17 +218,17 @@ def _open_places(reps: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
             .withColumn("seeking_blocks", F.ceil((F.col("members") - F.col("most")) / BLOCK)))
     placed = members.join(main, "band").select(
-        "doc_id", "digest", "part", "band", "main", "blocks", "seeking_blocks",
+        "doc_id", "part", "band", "main", "blocks", "seeking_blocks",
         F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
         F.pmod(F.xxhash64("doc_id"), "seeking_blocks").alias("seeking_block"))
-    still = placed.select("doc_id", "digest", "part", "band", "block",
+    still = placed.select("doc_id", "part", "band", "block",
                           F.explode(F.sequence(F.lit(0), F.col("seeking_blocks") - 1)).alias("seeking_block"),
                           F.lit(False).alias("seeks"))
     seeking = placed.filter("part != main").select(
-        "doc_id", "digest", "part", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "doc_id", "part", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         "seeking_block", F.lit(True).alias("seeks"))
-    return still.union(seeking).select(
-        "doc_id", "digest", F.xxhash64("band", "block", "seeking_block").alias("pair_group"), "part", "seeks")
+    groups = still.union(seeking).select("doc_id", F.xxhash64("band", "block", "seeking_block").alias("pair_group"), "part", "seeks")
+    return _with_likely_partner(groups.join(reps.drop("bands"), "doc_id"), max(1, reps.count() * BANDS // TASK_PLACES), percent)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -213,7 +249,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     reps = cut_lineage(sketches.filter("n_shingles > 0 and doc_id is not null")
                        .groupBy("digest", "n_shingles", "minima", "bands").agg(F.min("doc_id").alias("doc_id")))
     first = connected_components(_confirmed(documents, _leader_places(reps, percent), size, percent))
-    second = connected_components(_confirmed(documents, _open_places(reps, first), size, percent))
+    second = connected_components(_confirmed(documents, _open_places(reps, first, percent), size, percent))
     grouped = (reps.select("doc_id", "digest")
                .join(first.toDF("doc_id", "first"), "doc_id", "left")
                .withColumn("first", F.coalesce("first", "doc_id"))

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_KEPT = 250_000
+_WORDS_KEPT = 100_000
 
 
 class _WordCodes(dict):

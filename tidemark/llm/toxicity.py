@@ -24,7 +24,7 @@ from tidemark.session import cut_lineage
 
 _WORD = re.compile(r"[^\W_]+")
 _BEGINNINGS = range(3, 7)
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 100_000
 
 
 def distinct_words(text: str | None) -> set[str]:
