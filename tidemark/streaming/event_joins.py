@@ -19,7 +19,7 @@ from tidemark import schemas
 from tidemark.functions.time import bin_index, micros
 from tidemark.plans.events import CHILD_COLUMNS, PARENT_COLUMNS, child_stats, time_bucket_pairs_of
 from tidemark.streaming.jobs import _source, _work
-from tidemark.streaming.runner import run
+from tidemark.streaming.runner import read_output, run
 
 HOUR_US = 3_600_000_000
 
@@ -30,7 +30,7 @@ def _hour(us: Column) -> Column:
 
 def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     places = [T.StructField("batch_id", T.LongType()), T.StructField("hour", T.LongType())]
-    return spark.read.schema(T.StructType([*schemas.LOGS[table].fields, *places])).parquet(folder)
+    return read_output(spark, folder, T.StructType([*schemas.LOGS[table].fields, *places]))
 
 
 def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
@@ -65,7 +65,8 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
 
     both = parents.unionByName(children, allowMissingColumns=True)
     run(both.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(step))
-    return (spark.read.parquet(f"{work}/pairs").drop("batch_id").distinct(),
+    found = pair(*(spark.createDataFrame([], schemas.LOGS[table]) for table in ("parents", "children"))).schema
+    return (read_output(spark, f"{work}/pairs", found).distinct(),
             _stored(spark, f"{work}/parents", "parents").select(*columns["parents"]).distinct())
 
 
