@@ -288,6 +288,18 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert '{"arguments":{"q":"x"},"id":"a","name":"find","result":"found"}' in {r.message for r in got}
 
 
+def test_tool_calls_with_odd_arguments_and_lists_of_types(spark):
+    schema = {"find": {"type": "object", "properties": {"q": {"type": ["string", "null"]}}}}
+    arguments = ['{"q": "\\ud83d"}', '{"q": null}', '{"q": 1}', '{"\\udc00": {"result_of": "\\ud83d"}}']
+    columns = "conv_id long, turn long, call_id string, name string, arguments string"
+    calls = spark.createDataFrame([(1, i, f"c{i}", "find", text) for i, text in enumerate(arguments)], columns)
+    none = spark.createDataFrame([], "conv_id long, turn long, call_id string, text string")
+    got = {r.call_id: r for r in link_tool_calls(calls, none, schema).collect()}
+    assert [got[f"c{i}"].problem for i in range(4)] == [None, None, "arguments.q is no string or null", None]
+    assert '"q":"\\ud83d"' in got["c0"].message and {r.step for r in got.values()} == {0}
+    assert link_tool_calls(calls.limit(0), none, schema).count() == 0
+
+
 def test_toxicity_learns_from_toxic_and_unlabelled_texts(spark):
     draw = random.Random(2)
     words = [f"{a}{b}" for a in "bcdfgh" for b in ("ara", "olo", "umi", "eke")]

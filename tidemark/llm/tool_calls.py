@@ -7,6 +7,7 @@ an object ``{"result_of": "<call id>"}``. Such a call comes in a later step.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,16 +20,31 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
           "null": type(None)}
 
 
+_UNPAIRED = re.compile("[\ud800-\udfff]")
+
+
+def escaped(text: str) -> str:
+    """The text with unpaired surrogates, which no column can hold, as JSON escapes."""
+    return _UNPAIRED.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no spaces; equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _is_a(value, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, _TYPES.get(kind, object))
 
 
 def problem_in(value, schema: dict, at: str = "arguments") -> str | None:
     """The first breach of a JSON schema (type, enum, required, properties, additionalProperties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is no {kind}"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return f"{at} is no {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is none of the allowed values"
     if isinstance(value, dict):
@@ -67,7 +83,7 @@ def _read_arguments(schemas: dict[str, dict]):
                 value = json.loads(text or "{}")
                 own = canonical(value)
                 problem = problem_in(value, schemas[name]) if name in schemas else "unknown tool"
-                rows.append((own, problem, sorted(set(_used_calls(value)))))
+                rows.append((own, problem and escaped(problem), sorted(set(map(escaped, _used_calls(value))))))
             except (ValueError, RecursionError):
                 rows.append((None, "arguments are no JSON", []))
         return pd.DataFrame(rows, columns=["arguments", "problem", "uses"])
@@ -120,7 +136,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     calls = cut_lineage(calls)
     results = (results.dropna(subset=keys).groupBy(*keys)
                .agg(F.min(F.struct("turn", "text")).alias("result")))
-    linked = calls.join(_steps(calls), keys, "left").withColumn("called", F.lit(True)).join(results, keys, "full")
+    linked = calls.join(_steps(calls), keys, "left").withColumn("called", F.lit(True)).join(
+        results.hint("shuffle_hash"), keys, "full")
 
     @F.pandas_udf("string")
     def message(ids: pd.Series, names: pd.Series, arguments: pd.Series, texts: pd.Series) -> pd.Series:
