@@ -13,8 +13,8 @@ from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_rules import quality_verdicts
-from tidemark.llm.secret_findings import labelled_findings
-from tidemark.llm.secrets import SecretForest, dictionary, find_secrets, train_forest
+from tidemark.llm.secret_findings import labelled, score_held_out
+from tidemark.llm.secrets import SecretForest, find_secrets, train_forest
 from tidemark.llm.sentence_pieces import encode_documents
 from tidemark.llm.tokens import end_and_width
 from tidemark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -82,15 +82,20 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, base_dir, "pages"))
 
 
-def secret_forest(spark: SparkSession) -> SecretForest:
-    """A forest trained on findings generated by rule."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    return train_forest(labelled_findings(spark, sorted(dictionary(path)[0])), path)
+def secret_forest(spark: SparkSession, base_dir: str) -> SecretForest:
+    """A forest trained on all labelled findings."""
+    return train_forest(labelled(read_table(spark, base_dir, "secret_findings")), tokenizer_file("byte_bpe_50k.json"))
 
 
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the documents hold secrets."""
-    return find_secrets(read_table(spark, base_dir, "documents"), secret_forest(spark), path="source")
+    return find_secrets(read_table(spark, base_dir, "documents"), secret_forest(spark, base_dir), path="source")
+
+
+def scored_findings(spark: SparkSession, base_dir: str, *, out: str | None = None) -> DataFrame:
+    """Held-out scores of all findings; the model for the secret scan, trained on all labels, is stored in ``out``."""
+    secret_forest(spark, base_dir).save(spark, out or fresh_dir(spark, "secret-forest"))
+    return score_held_out(read_table(spark, base_dir, "secret_findings"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

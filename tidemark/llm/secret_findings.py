@@ -1,66 +1,51 @@
-"""Labelled findings to train the secret scanner on, generated by rule.
-
-Every value here is random or a placeholder made up for training; none is a
-real credential.
-"""
+"""How well the secret scan tells secrets from look-alikes, measured on documents it did not learn from."""
 
 from __future__ import annotations
 
-import random
-import string
-import uuid
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from tidemark.llm.secrets import described_findings, fit_findings
+from tidemark.session import fresh_dir
 
-_HEX = "0123456789abcdef"
-_BASE64 = string.ascii_letters + string.digits + "+/"
-_NAMES = ["token", "secret", "password", "api_key", "access_key", "auth_token", "client_secret", "private_key", "passwd"]
-_PLAIN_NAMES = ["id", "commit", "checksum", "sha256", "md5", "version", "build", "order", "digest", "revision", "file", "see"]
-_PLACEHOLDERS = ["your_{}_here", "insert-{}-here", "example_{}_1234567890", "changeme_{}_000000", "<{}_goes_here_1>"]
-_PATHS = ["src/app/settings.py", "deploy/prod.env", "config/service.yaml", "web/notes.txt", ""]
-_SAMPLE_PATHS = ["tests/fixtures/sample.json", "docs/example.md", "examples/demo.py"]
+FOLDS = 4
 
 
-def _secret(draw: random.Random) -> str:
-    alphabet, lengths = draw.choice([(_HEX, (32, 40, 64)), (_HEX.upper(), (32, 40, 64)), (_BASE64, (24, 32, 40, 44, 64)),
-                                     (string.ascii_letters + string.digits, (20, 24, 32, 36, 40))])
-    body = "".join(draw.choices(alphabet, k=draw.choice(lengths)))
-    return draw.choice(["", "", "", "sk_live_", "ghp_", "AKIA"]) + body
+def labelled(findings: DataFrame) -> DataFrame:
+    """The reviewed findings, with ``secret`` as 0 or 1."""
+    return findings.where("is_secret IS NOT NULL").withColumn("secret", F.col("is_secret").cast("double"))
 
 
-def _harmless(draw: random.Random, words: list[str]) -> str:
-    kind = draw.randrange(6)
-    if kind == 0:
-        return "".join(draw.choices(string.digits, k=draw.choice([16, 17, 18, 20])))
-    if kind == 1:
-        return draw.choice(_PLACEHOLDERS).format(draw.choice(_NAMES))
-    if kind == 2:
-        return draw.choice("_-/").join(draw.choices(words, k=draw.randint(3, 6))) + str(draw.randrange(100))
-    if kind == 3:
-        return "".join(word.title() for word in draw.choices(words, k=draw.randint(3, 5))) + str(draw.randrange(10))
-    if kind == 4:
-        return draw.choice("x0*a") * draw.randint(16, 40) + "1"
-    return str(uuid.UUID(int=draw.getrandbits(128)))
+def score_held_out(findings: DataFrame, dictionary_path: str, least: float = 0.5, trees: int = 40,
+                   report: Callable[[str], None] = logging.getLogger(__name__).info) -> DataFrame:
+    """Per finding, labelled or not, a score from labels of other documents only.
 
+    ``findings`` hold ``finding_id``, ``document_id``, ``before``, ``found``,
+    ``after`` and the label ``is_secret``. Documents are dealt into four folds
+    by their id, and each fold is scored by a forest trained on the others.
+    Repeated findings are scored each; nulls count as empty texts. If the other
+    folds hold no labels of both kinds, the score is 0.5. ``report`` gets the
+    precision and recall over all labelled findings.
+    """
+    from pyspark.ml.functions import vector_to_array
 
-def labelled_findings(spark: SparkSession, words: list[str], n: int = 6000, seed: int = 11) -> DataFrame:
-    """``n`` findings in a line of text: ``text``, ``path`` and whether they are ``secret``."""
-    draw, rows = random.Random(seed), []
-    for _ in range(n):
-        around = [" ".join(draw.choices(words, k=4)) for _ in range(2)]
-        quote, sign = draw.choice(['"', "'", ""]), draw.choice([" = ", "=", ": "])
-        secret = draw.random() < 0.5
-        path = draw.choice(_PATHS)
-        if secret:
-            value, name = _secret(draw), draw.choice(_NAMES)
-        elif draw.random() < 0.35:      # a random value that says what it is, or stands in an example
-            value = "".join(draw.choices(_HEX, k=draw.choice([32, 40, 64])))
-            name = draw.choice(_PLAIN_NAMES)
-            sign = draw.choice([sign, " "])
+    spark, out = findings.sparkSession, fresh_dir(findings.sparkSession, "secret-findings")
+    fold = F.pmod(F.xxhash64("document_id"), F.lit(FOLDS))
+    for held_out in range(FOLDS):
+        telling, model = fit_findings(labelled(findings.where(fold != held_out)), dictionary_path, trees)
+        own = findings.where(fold == held_out)
+        if model is None:
+            scored = own.withColumn("score", F.lit(0.5))
         else:
-            value, name = _harmless(draw, words), draw.choice(_NAMES + _PLAIN_NAMES)
-            path = draw.choice(_PATHS + _SAMPLE_PATHS)
-            sign = draw.choice([sign, " "])
-        line = f"{around[0]} {name}{sign}{quote}{value}{quote} {around[1]}"
-        rows.append((line.upper() if draw.random() < 0.1 else line, path, float(secret)))
-    return spark.createDataFrame(rows, "text string, path string, secret double")
+            scored = model.transform(described_findings(own, dictionary_path, telling)).withColumn(
+                "score", vector_to_array("probability")[1])
+        scored.select("finding_id", "is_secret", "score", (F.col("score") >= least).alias("predicted")).write.mode(
+            "append").parquet(out)
+    scores = spark.read.parquet(out)
+    right, predicted, secrets = scores.where("is_secret IS NOT NULL").agg(
+        F.count_if(F.col("is_secret") & F.col("predicted")), F.count_if("predicted"), F.count_if("is_secret")).first()
+    report(f"precision {right / max(1, predicted):.3f}, recall {right / max(1, secrets):.3f} of {secrets} secrets")
+    return scores

@@ -1,9 +1,10 @@
 """Secrets in texts: patterns propose candidates, a random forest removes false positives.
 
 The forest sees a candidate's length, its character transitions, how much of it
-dictionary words cover, the path of the text and the neighbouring words. It is
-trained with Spark's ``RandomForestClassifier`` on labelled findings and then
-applied to whole texts inside the tasks that read them.
+dictionary words cover, the path of the text and the neighbouring words, with
+what each word told in the labelled findings. It is trained with Spark's
+``RandomForestClassifier`` on those findings and then applied to whole texts
+inside the tasks that read them.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import in_small_batches
@@ -27,16 +28,14 @@ from tidemark.llm.batches import in_small_batches
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 _NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|api_?key|credential)\w*[ \t]*[=:][ \t]*[\"']?([^\s\"']{8,})", re.IGNORECASE)
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?(?:-----END [A-Z ]*PRIVATE KEY-----|\Z)", re.DOTALL)
-_WORD = re.compile(r"[A-Za-z]+")
+_WORD = re.compile(r"[^\W\d_]+")
 
-_SECRET_WORDS = frozenset("token secret password passwd pwd key apikey auth bearer credential credentials access private".split())
-_PLAIN_WORDS = frozenset("""commit checksum sha sha1 sha256 md5 hash digest revision version build id uuid order file
-    example sample test dummy placeholder see""".split())
 _SAMPLE_PATH = re.compile(r"test|example|sample|fixture|demo|doc", re.IGNORECASE)
-_AROUND = 40        # characters on either side in which neighbouring words are read
+_AROUND, _NEAR_WORDS = 80, 8    # characters before a candidate, and words among them, that are its neighbours
+_TELLING_WORDS = 2000           # the most frequent neighbouring words are kept in a model
 
 FEATURES = ["length", "digits", "capitals", "signs", "transitions", "surprise", "variety", "dictionary", "sample_path",
-            "secret_words", "plain_words", "assigned"]
+            "assigned", "last_word", "word_before", "least_word", "most_word", "all_words"]
 
 
 @lru_cache(maxsize=2)
@@ -57,22 +56,26 @@ def _covered(value: str, words: frozenset[str]) -> float:
         size = next((n for n in range(min(12, len(value) - at), 3, -1) if value[at : at + n] in words), 0)
         covered += size
         at += size or 1
-    return covered / len(value)
+    return covered / max(1, len(value))
+
+
+def neighbours_of(before: str) -> list[str]:
+    """The last words before a candidate, lower-cased, in order."""
+    return [word.lower() for word in _WORD.findall(before[-_AROUND:])[-_NEAR_WORDS:]]
 
 
 def _described(text: str, start: int, end: int, path: str, known: tuple) -> list[float]:
-    value, (words, surprise) = text[start:end], known
-    size = len(value)
+    value, (words, surprise, telling) = text[start:end], known
+    size = len(value) or 1
     kinds = ["d" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in value]
     pairs = [surprise.get(pair, 10.0) if pair.isalpha() else 7.0
              for pair in (value[i : i + 2].lower() for i in range(size - 1))]
     before = text[max(0, start - _AROUND) : start]
-    named = [w.lower() for w in _WORD.findall(before)[-3:]]
-    near = set(named) | {w.lower() for w in _WORD.findall(text[end : end + _AROUND])[:2]}
+    told = [0.0, 0.0, *(telling.get(word, 0.0) for word in neighbours_of(before))]
     return [size, kinds.count("d") / size, kinds.count("A") / size, kinds.count("-") / size,
             sum(a != b for a, b in zip(kinds, kinds[1:])) / size, sum(pairs) / max(1, len(pairs)), len(set(value)),
-            _covered(value, words), float(bool(_SAMPLE_PATH.search(path))), float(not _SECRET_WORDS.isdisjoint(named)),
-            float(not _PLAIN_WORDS.isdisjoint(near)), float(before.rstrip("\"' \t")[-1:] in ("=", ":"))]
+            _covered(value, words), float(bool(_SAMPLE_PATH.search(path))), float(before.rstrip("\"' \t")[-1:] in ("=", ":")),
+            told[-1], told[-2], min(told), max(told), sum(told)]
 
 
 def candidates(text: str, path: str, known: tuple) -> list[tuple[int, int, list[float] | None]]:
@@ -89,14 +92,28 @@ def candidates(text: str, path: str, known: tuple) -> list[tuple[int, int, list[
 
 @dataclass
 class SecretForest:
-    """A trained forest as arrays: per tree and node the feature, threshold, children and vote."""
+    """A trained forest as arrays: per tree and node the feature, threshold, children and vote.
+
+    ``telling`` says for neighbouring words how much more often they stand before a secret.
+    """
 
     dictionary_path: str
+    telling: dict[str, float]
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     vote: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, without its dictionary file."""
+        own = {name: value.tolist() if isinstance(value, np.ndarray) else value for name, value in asdict(self).items()}
+        spark.createDataFrame([(json.dumps(own | {"dictionary_path": None}),)], "value string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, dictionary_path: str) -> SecretForest:
+        own = json.loads(spark.read.text(path).first()[0]) | {"dictionary_path": dictionary_path}
+        return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in own.items()})
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The mean vote of all trees for each row of features."""
         trees = np.arange(len(self.feature))[:, None]
@@ -108,26 +125,64 @@ class SecretForest:
 
     def find(self, text: str | None, path: str | None) -> list[tuple[int, int, float]]:
         """Candidates of a whole text as (start, end, score)."""
-        found = candidates(text or "", path or "", dictionary(self.dictionary_path))
+        found = candidates(text or "", path or "", (*dictionary(self.dictionary_path), self.telling))
         tested = [features for *_, features in found if features]
         scores = iter(self.scores(np.array(tested)) if tested else ())
         return [(start, end, float(next(scores)) if features else 1.0) for start, end, features in found]
 
 
-def train_forest(findings: DataFrame, dictionary_path: str, trees: int = 40, depth: int = 8) -> SecretForest:
-    """Train on ``findings``: a ``text`` around the finding, its ``path`` and whether it is ``secret`` (0 or 1)."""
-    from pyspark.ml.classification import RandomForestClassifier
+def telling_words(findings: DataFrame) -> dict[str, float]:
+    """Log odds of a secret after each frequent neighbouring word, against those of all findings."""
+    @F.pandas_udf("array<string>")
+    def near(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(neighbours_of(text or ""))) for text in texts], dtype=object)
+
+    secrets, n = findings.agg(F.sum("secret"), F.count("secret")).first()
+    usual = math.log((secrets + 1) / (n - secrets + 1)) if n else 0.0
+    words = (findings.select(F.explode(near("before")).alias("word"), "secret").groupBy("word")
+             .agg(F.count("secret").alias("n"), F.sum("secret").alias("secrets")).orderBy(F.desc("n"), "word").limit(_TELLING_WORDS))
+    share = math.exp(usual) / (1 + math.exp(usual))     # of four more findings that count as usual ones
+    return {r.word: math.log((r.secrets + 4 * share) / (r.n - r.secrets + 4 * (1 - share))) - usual for r in words.collect()}
+
+
+def described_findings(findings: DataFrame, dictionary_path: str, telling: dict[str, float]) -> DataFrame:
+    """``findings`` with their ``features`` as a vector; nulls count as empty texts."""
     from pyspark.ml.functions import array_to_vector
 
     @F.pandas_udf("array<double>")
-    def features(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        known = dictionary(dictionary_path)
-        return pd.Series([max((f for *_, f in candidates(text, path or "", known) if f), key=lambda f: f[0], default=None)
-                          for text, path in zip(texts, paths)])
-
-    rows = (findings.select(features("text", "path").alias("found"), "secret").filter("found is not null")
-            .select(array_to_vector("found").alias("features"), "secret"))
-    model = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=5).fit(rows)
+    def features(before: pd.Series, found: pd.Series, after: pd.Series, paths: pd.Series) -> pd.Series:
+        known = (*dictionary(dictionary_path), telling)
+        rows = zip(*(column.fillna("") for column in (before, found, after, paths)))
+        return pd.Series([_described(b + f + a, len(b), len(b) + len(f), path, known) for b, f, a, path in rows], dtype=object)
+
+    path = F.col("path") if "path" in findings.columns else F.lit("")
+    return in_small_batches(findings).withColumn("features", array_to_vector(features("before", "found", "after", path)))
+
+
+def fit_findings(findings: DataFrame, dictionary_path: str, trees: int = 40, depth: int = 8):
+    """What the neighbouring words tell and Spark's forest model; none if the labels are all alike or absent.
+
+    ``findings`` hold the text ``before``, ``found`` and ``after``, whether it
+    is ``secret`` (0 or 1) and, if known, the ``path`` of the text.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+
+    if findings.select("secret").distinct().count() < 2:
+        return {}, None
+    telling = telling_words(findings)
+    forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=5)
+    rows = described_findings(findings, dictionary_path, telling).select("features", "secret").persist()     # read several times
+    try:
+        return telling, forest.fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def train_forest(findings: DataFrame, dictionary_path: str, trees: int = 40, depth: int = 8) -> SecretForest:
+    """Train on labelled findings, see :func:`fit_findings`. Without labels of both kinds every candidate is a secret."""
+    telling, model = fit_findings(findings, dictionary_path, trees, depth)
+    if model is None:
+        return SecretForest(dictionary_path, {}, np.array([[-1]]), np.zeros((1, 1)), np.zeros((1, 1, 2), int), np.ones((1, 1)))
     nodes = []
     for tree in model.trees:
         flat, waiting = [], [tree._call_java("rootNode")]
@@ -142,7 +197,7 @@ def train_forest(findings: DataFrame, dictionary_path: str, trees: int = 40, dep
         nodes.append(flat)
     most = max(map(len, nodes))
     table = np.array([flat + [(-1, 0.0, 0, 0, 0.0)] * (most - len(flat)) for flat in nodes])
-    return SecretForest(dictionary_path, table[..., 0].astype(int), table[..., 1], table[..., 2:4].astype(int), table[..., 4])
+    return SecretForest(dictionary_path, telling, table[..., 0].astype(int), table[..., 1], table[..., 2:4].astype(int), table[..., 4])
 
 
 def _path(documents: DataFrame, column: str | None):

@@ -16,7 +16,7 @@ from functools import lru_cache
 _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _RUN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_KEPT_RUNS, _KEPT_LENGTH = 250_000, 64
+_KEPT_RUNS, _KEPT_LENGTH = 100_000, 64
 # How byte-level BPE files of this kind cut a text before merging.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
