@@ -4,7 +4,7 @@
 import pytest
 
 from sqlcheck import compare, duckdb_rows, spark_rows
-from tidemark.plans import codecs, codecs_sql, events, events_sql, history, history_sql, payments, payments_sql
+from tidemark.plans import assembly, codecs, codecs_sql, erasure, events, events_sql, history, history_sql, payments, payments_sql, risk
 from tidemark.streaming import jobs as streams
 
 TABLES = ["payments", "account_log", "parents", "children", "messages"]
@@ -65,6 +65,9 @@ CASES = {
                                       history_sql.PAYMENTS_WITH_ACCOUNT_AT_TIME_SQL),
     "daily_account_ledger": (history.daily_account_ledger, history_sql.DAILY_ACCOUNT_LEDGER_SQL),
     "accounts_linked_by_card": (history.accounts_linked_by_card, history_sql.ACCOUNTS_LINKED_BY_CARD_SQL),
+    "assembled_parent_events": (assembly.assembled_parent_events, assembly.ASSEMBLED_PARENT_EVENTS_SQL),
+    "erase_closed_accounts": (erasure.erase_closed_accounts, erasure.ERASE_CLOSED_ACCOUNTS_SQL),
+    "payment_risk_features": (risk.payment_risk_features, risk.PAYMENT_RISK_FEATURES_SQL),
     "late_arrivals": (history.late_arrivals, history_sql.LATE_ARRIVALS_SQL),
 }
 

@@ -19,11 +19,11 @@ import datetime
 import inspect
 import sys
 
-from tidemark.plans import changes, codecs, events, history, payments
+from tidemark.plans import assembly, changes, codecs, erasure, events, history, payments, risk
 from tidemark.session import shared_root
 from tidemark.sources.logs import read_log
 from tidemark.streaming import jobs as streams
-from tidemark.streaming import event_joins, stateful
+from tidemark.streaming import event_joins, offset_log, stateful
 
 # Job name -> (function of (spark, logs folder), name of the output it feeds).
 JOBS = {
@@ -103,6 +103,10 @@ JOBS = {
     "daily_account_ledger": (history.daily_account_ledger, "daily-ledger"),
     "accounts_linked_by_card": (history.accounts_linked_by_card, "linked-accounts"),
     "event_feed_report": (codecs.event_feed_report, "event-feed-report"),
+    "assembled_parent_events": (assembly.assembled_parent_events, "assembled-events"),
+    "erase_closed_accounts": (erasure.erase_closed_accounts, "erased-accounts"),
+    "payment_risk_features": (risk.payment_risk_features, "risk-features"),
+    "mirror_event_feed": (offset_log.mirror_event_feed, None),
 }
 
 # Jobs that add messages to an output log.
@@ -117,6 +121,9 @@ def run_job(spark, name: str, logs: str, out: str | None, work: str | None = Non
     if "work" in inspect.signature(job).parameters:
         result = job(spark, logs, work=work or f"{shared_root(spark)}/tidemark/jobs/{name}")
         target += f"/{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}"
+    elif out and "out" in inspect.signature(job).parameters:    # such a job writes its own files
+        job(spark, logs, out=target)
+        return
     elif name == "decode_demo_messages" and out:
         # One pass stores parents, children and, with the raw body, the quarantine.
         codecs.write_sorted_messages(read_log(spark, logs, "messages", distinct=False), target)
