@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tidemark import schemas
 from tidemark.functions.time import bin_index, micros
 from tidemark.plans.events import CHILD_COLUMNS, PARENT_COLUMNS, child_stats, time_bucket_pairs_of
+from tidemark.streaming.deliveries import greatest_so_far
 from tidemark.streaming.jobs import _source, _work
 from tidemark.streaming.runner import read_output, run
 
@@ -34,11 +35,14 @@ def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
-                  pair: Callable[[DataFrame, DataFrame], DataFrame], files_per_trigger=None) -> tuple[DataFrame, DataFrame]:
+                  pair: Callable[[DataFrame, DataFrame], DataFrame], files_per_trigger=None,
+                  then: Callable[[SparkSession, int, int, int | None, int], None] | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the join and return all pairs found and all parents, copies removed.
 
     ``pair`` joins parents with children whose times are at most ``reach_us``
     apart. A micro-batch that runs again replaces what it wrote before.
+    ``then`` is called after each one with its number, its earliest event time,
+    and the latest event time of the logs before it and after it.
     """
     parents, children = (_source(spark, base_dir, table, files_per_trigger).withColumn("_log", F.lit(table))
                          for table in ("parents", "children"))
@@ -52,6 +56,7 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
              .withColumn("hour", _hour(F.unix_micros("enqueued_time")))
              .write.mode("overwrite").partitionBy("hour").parquet(f"{work}/{table}/batch_id={batch_id}"))
         first, last = rows.agg(F.min(F.unix_micros("enqueued_time")), F.max(F.unix_micros("enqueued_time"))).first()
+        clock = greatest_so_far(rows.withColumn("_us", F.unix_micros("enqueued_time")), f"{work}/clock", batch_id, [], "_us").first()
         rows.unpersist()
         if first is None:
             return
@@ -62,6 +67,9 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
         p, c = old_or_new["parents"], old_or_new["children"]
         found = pair(p.where(new), c).unionByName(pair(p.where(~new), c.where(new)))
         found.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
+        if then:
+            before = clock and clock["greatest"]
+            then(session, batch_id, first, before, last if before is None else max(before, last))
 
     both = parents.unionByName(children, allowMissingColumns=True)
     run(both.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(step))
@@ -89,15 +97,50 @@ def pairs_within(parents: DataFrame, children: DataFrame, max_lag: str) -> DataF
             .select(*PARENT_COLUMNS, *CHILD_COLUMNS))
 
 
+def childless_parents(spark: SparkSession, work: str) -> DataFrame:
+    """Parents emitted without children so far, and those withdrawn again, with the micro-batch of each message."""
+    fields = [field for field in schemas.PARENTS if field.name in PARENT_COLUMNS]
+    return read_output(spark, f"{work}/childless", T.StructType([
+        *fields, T.StructField("withdrawn", T.BooleanType()), T.StructField("batch_id", T.LongType())]))
+
+
+def _emit_childless(work: str, max_lag: str) -> Callable[[SparkSession, int, int, int | None, int], None]:
+    """After each micro-batch, emit the parents whose time for a child has run out, and withdraw those that got one late."""
+    lag, position = micros(max_lag), ["partition_id", "log_offset"]
+
+    def emit(spark: SparkSession, batch_id: int, first: int, before: int | None, now: int) -> None:
+        def between(table: str, low: int, high: int) -> DataFrame:
+            return _stored(spark, f"{work}/{table}", table).where(
+                F.col("hour").between(low // HOUR_US, high // HOUR_US) & (F.col("batch_id") <= batch_id))
+
+        # Those that ran out since the last micro-batch, and those that arrived too late to wait.
+        low, ends = first if before is None else min(first, before - lag), F.unix_micros("enqueued_time") + lag
+        due = between("parents", low, now - lag).groupBy(*PARENT_COLUMNS).agg(F.min("batch_id").alias("arrived")).where(
+            (ends < now) & ((F.col("arrived") == batch_id) | (ends >= F.lit(before))))
+        matched = pairs_within(due, between("children", low - lag, now), max_lag).select(*position).distinct()
+        alone = due.join(matched, position, "left_anti").select(*PARENT_COLUMNS, F.lit(False).alias("withdrawn"))
+        earlier = childless_parents(spark, work).where(F.col("batch_id") < batch_id)
+        gone = earlier.where("withdrawn").select(*position)
+        found = spark.read.parquet(f"{work}/pairs/batch_id={batch_id}").select(*position).distinct()
+        late = earlier.where("NOT withdrawn").join(found, position, "left_semi").join(gone, position, "left_anti")
+        alone.unionByName(late.select(*PARENT_COLUMNS, F.lit(True).alias("withdrawn"))).write.mode("overwrite").parquet(
+            f"{work}/childless/batch_id={batch_id}")
+
+    return emit
+
+
 def stream_parents_with_children(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None,
                                  max_lag="1 minute") -> DataFrame:
     """Left join of arriving parents to arriving children within ``max_lag``.
 
-    A parent is childless only as long as no child of it has arrived: the
-    result is read from all pairs and parents stored so far.
+    While the stream runs, a parent without a child is emitted once the event
+    times of the logs have passed its own by ``max_lag``, and withdrawn if a
+    child still comes (:func:`childless_parents`). The result is read from all
+    pairs and parents stored so far.
     """
-    pairs, parents = join_arriving(spark, base_dir, _work(spark, "parents-with-children", work), micros(max_lag),
-                                   lambda p, c: pairs_within(p, c, max_lag), files_per_trigger)
+    work = _work(spark, "parents-with-children", work)
+    pairs, parents = join_arriving(spark, base_dir, work, micros(max_lag), lambda p, c: pairs_within(p, c, max_lag),
+                                   files_per_trigger, _emit_childless(work, max_lag))
     position = ["partition_id", "log_offset"]
     alone = parents.join(pairs.select(*position).distinct(), position, "left_anti").select(*PARENT_COLUMNS)
     return pairs.unionByName(alone, allowMissingColumns=True).select(*PARENT_COLUMNS, *CHILD_COLUMNS)
