@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tidemark.llm.secret_findings import labelled, score_held_out
@@ -44,6 +45,15 @@ def test_own_labels_never_count(spark, dictionary_path):
     assert unlabelled.count() == 61 and score_held_out(table.limit(0), dictionary_path).isEmpty()
 
 
+def test_scores_in_a_session_that_has_observed_a_query(spark, dictionary_path):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = [(i, i, "password = " if i % 2 else "commit ", f"a{i}b7c{i}", None, bool(i % 2)) for i in range(40)]
+    table = spark.createDataFrame(rows, "finding_id long, document_id long, before string, found string, after string, is_secret boolean")
+    assert score_held_out(table, dictionary_path, trees=3).count() == 40
+
+
 def test_redaction_keeps_the_rest(spark, forest, dictionary_path, tmp_path):
     forest.save(spark, str(tmp_path / "model"))
     model = SecretForest.load(spark, str(tmp_path / "model"), dictionary_path)
