@@ -111,6 +111,23 @@ def test_packing_restores_every_document(spark):
     assert placed.sequence_id.nunique() <= -(-placed.length.sum() // 64) + 1
 
 
+def test_packed_sequences_hold_the_ids(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(BPE)
+    texts = ["one text of seven words or more " * 9, "another", "", "a last one"]
+    for end_id, width in ((0, 2), (2**16, 4)):
+        placed = pack_documents(spark.createDataFrame([(7, text, "x") for text in texts], DOCS), BPE, capacity=32, end_id=end_id)
+        sequences = placed.toPandas().sort_values(["sequence_id", "offset"])
+        assert (sequences.ids.map(len) == width * sequences.length).all()
+        held = [np.frombuffer(ids, f"<u{width}").tolist() for ids in sequences.ids]
+        for text in texts[1:]:
+            assert [*library.encode(text).ids, end_id] in held
+        first = [*library.encode(texts[0]).ids, end_id]
+        own = sequences[sequences.length + sequences.start <= len(first)]
+        assert all(first[start : start + 32] in held for start in own.start[own.start > 0])
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_limit(rule):
     sizes = np.random.default_rng(1).integers(1, 60, (500, 3)).astype(float)
