@@ -174,3 +174,17 @@ def test_chunked_scan_crosses_chunks(spark):
     a = sorted(tuple(r) for r in got.select("k", "o", "s", "n", "m", "l").collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
+
+
+def test_time_join_shuffles_each_child_once(spark):
+    """Copies meet in the join's own shuffle, and no child is multiplied before it."""
+    from tidemark.plans.events import time_bucket_pairs_of
+    from tidemark.schemas import CHILDREN, PARENTS
+
+    at = dt.datetime(2025, 1, 1, 0, 0, 19, 900_000, tzinfo=dt.timezone.utc)
+    parents = spark.createDataFrame([("a", 1, at, "", at, 0, 0)] * 2, PARENTS)
+    children = spark.createDataFrame([("a", i, i, at + dt.timedelta(seconds=i), 0, i + 5) for i in (-1, 0, 1, 2, 3)] * 2, CHILDREN)
+    pairs = time_bucket_pairs_of(parents, children)
+    assert sorted(r.value for r in pairs.collect()) == [0, 1, 2]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.count("RepartitionByExpression") == 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import bin_us, micros
@@ -35,29 +35,39 @@ def left_join_all(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return pairs.unionByName(unmatched.select(*pairs.columns))
 
 
+def join_near_times(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,
+                    parent_us: Column, child_us: Column, low: int, high: int) -> DataFrame:
+    """Pairs of equal keys with ``low <= child_us - parent_us <= high``; equal rows of a side count once.
+
+    Both sides are dealt out by key and span of time, ten times as long as the
+    range.  A child goes to its own span, a parent to each span that its
+    children may fall in, mostly one.  So every row is shuffled about once,
+    each pair is found exactly once and no key ever compares all its rows.
+    Copies share key and time, so they are removed after the same shuffle.
+    """
+    length = F.lit(10 * max(high - low, 1))
+    p = parents.withColumn("_span", F.explode(F.sequence(F.floor((parent_us + low) / length), F.floor((parent_us + high) / length))))
+    c = children.withColumn("_child_span", F.floor(child_us / length))
+    p, c = p.repartition(parent_key, "_span").distinct(), c.repartition(child_key, "_child_span").distinct()
+    return p.join(c, (F.col(parent_key) == F.col(child_key)) & (F.col("_span") == F.col("_child_span"))
+                  & (child_us - parent_us).between(low, high)).drop("_span", "_child_span")
+
+
 def time_bucket_join(parents: DataFrame, children: DataFrame, *, parent_key: str, child_key: str,
                      parent_ts: str, child_ts: str, window="2 seconds", bucket=None,
                      exact: bool = False) -> DataFrame:
-    """Pairs whose times fall in nearby buckets, as an equi-join on (key, bucket).
+    """Pairs whose times fall in nearby buckets; equal rows of a side count once.
 
     With bucket ``B`` (default ``window / 2``) and ``bin(t)`` the time
     floored to a multiple of ``B``, a pair matches when
-    ``0 <= bin(child) - bin(parent) <= window``.  Each child is copied into
-    the ``window / B + 1`` parent buckets it can match, so each pair is found
-    exactly once and no key ever compares all its rows.  ``exact`` further
-    keeps only ``0 <= child - parent <= window``.  Adds ``TimeKey``, the
-    parent's bucket.
+    ``0 <= bin(child) - bin(parent) <= window``.  The rows meet by
+    :func:`join_near_times`.  ``exact`` further keeps only
+    ``0 <= child - parent <= window``.  Adds ``TimeKey``, the parent's bucket.
     """
     w = micros(window)
     b = micros(bucket) if bucket is not None else w // 2
-    steps = w // b
-    p = parents.withColumn("TimeKey", bin_us(F.col(parent_ts), b))
-    c_bin = F.unix_micros(bin_us(F.col(child_ts), b))
-    c = (children.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-                 .withColumn("_pkey", F.timestamp_micros(c_bin - F.col("_k") * F.lit(b)))
-                 .drop("_k"))
-    pairs = p.join(c, (F.col(parent_key) == F.col(child_key)) & (F.col("TimeKey") == F.col("_pkey")), "inner")
-    pairs = pairs.drop("_pkey")
+    pairs = join_near_times(parents.withColumn("TimeKey", bin_us(F.col(parent_ts), b)), children, parent_key, child_key,
+                            F.unix_micros("TimeKey"), F.unix_micros(bin_us(F.col(child_ts), b)), 0, w // b * b)
     if exact:
         lag = F.unix_micros(F.col(child_ts)) - F.unix_micros(F.col(parent_ts))
         pairs = pairs.where((lag >= 0) & (lag <= F.lit(w)))

@@ -46,7 +46,7 @@ def parents_with_children_of(parents: DataFrame, children: DataFrame) -> DataFra
 
 def time_bucket_pairs_of(parents: DataFrame, children: DataFrame, now=None, lookback="1 minute",
                          window="2 seconds", bucket=None, exact: bool = False) -> DataFrame:
-    """Matched (parent, child) pairs of the bucketed time join.
+    """Matched (parent, child) pairs of the bucketed time join; copies of a message count once.
 
     Only parents enqueued after ``now - lookback`` take part (all of them
     when ``now`` is None); all children do.
@@ -174,12 +174,18 @@ def child_lag_quantiles_of(parents: DataFrame, children: DataFrame, accuracy: in
 
 # ---------------------------------------------------------------- jobs on stored logs
 
-def _parents(spark, base_dir, *columns):
-    return read_log(spark, base_dir, "parents", columns=list(columns) or None)
+def _parents(spark, base_dir, *columns, distinct=True):
+    return read_log(spark, base_dir, "parents", columns=list(columns) or None, distinct=distinct)
 
 
-def _children(spark, base_dir, *columns):
-    return read_log(spark, base_dir, "children", columns=list(columns) or None)
+def _children(spark, base_dir, *columns, distinct=True):
+    return read_log(spark, base_dir, "children", columns=list(columns) or None, distinct=distinct)
+
+
+def _joined_logs(spark, base_dir):
+    """Both logs for the bucketed time join, which removes copies itself."""
+    return (_parents(spark, base_dir, "id", "enqueued_time", distinct=False),
+            _children(spark, base_dir, "parent_id", "value", "enqueued_time", distinct=False))
 
 
 def _now(now, spark, base_dir, *tables):
@@ -197,29 +203,25 @@ def parents_with_children(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def time_bucket_pairs(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """Matched pairs of the bucketed time join for parents of the last ``lookback``."""
-    p = _parents(spark, base_dir, "id", "enqueued_time")
-    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    p, c = _joined_logs(spark, base_dir)
     return time_bucket_pairs_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback)
 
 
 def child_stats_in_window(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """Child statistics of recent parents by the bucketed time join."""
-    p = _parents(spark, base_dir, "id", "enqueued_time")
-    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    p, c = _joined_logs(spark, base_dir)
     return child_stats_in_window_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback)
 
 
 def child_stats_in_window_exact(spark: SparkSession, base_dir: str, now=None, lookback="1 minute") -> DataFrame:
     """As child_stats_in_window, keeping children 0 to 2 s after their parent."""
-    p = _parents(spark, base_dir, "id", "enqueued_time")
-    c = _children(spark, base_dir, "parent_id", "value", "enqueued_time")
+    p, c = _joined_logs(spark, base_dir)
     return child_stats_in_window_of(p, c, _now(now, spark, base_dir, "parents", "children"), lookback, exact=True)
 
 
 def child_stats_all_parents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bucketed child statistics over the whole history."""
-    return child_stats(time_bucket_pairs_of(_parents(spark, base_dir, "id", "enqueued_time"),
-                                            _children(spark, base_dir, "parent_id", "value", "enqueued_time"), None))
+    return child_stats(time_bucket_pairs_of(*_joined_logs(spark, base_dir), None))
 
 
 def event_rate_histogram(spark: SparkSession, base_dir: str, now=None, lookback="20 minutes") -> DataFrame:
