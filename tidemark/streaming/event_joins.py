@@ -3,8 +3,9 @@
 Both logs are kept as tables in folders by hour of their times. Each
 micro-batch adds its events, and joins new parents with all stored children
 and earlier parents with new children, reading only the hours that the time
-bound allows. Pairs are matched on the id and a time bucket, so one busy
-parent id is spread over many tasks.
+bound allows. Pairs are matched on the id and a span of time, so one busy
+parent id is spread over many tasks. Copies of a message are stored as they
+arrive and removed by the join.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.functions.time import bin_index, micros
+from tidemark.functions.time import micros
+from tidemark.operators.joins import join_near_times
 from tidemark.plans.events import CHILD_COLUMNS, PARENT_COLUMNS, child_stats, time_bucket_pairs_of
 from tidemark.streaming.deliveries import greatest_so_far
 from tidemark.streaming.jobs import _source, _work
@@ -52,7 +54,7 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
         session = batch.sparkSession
         rows = batch.persist()
         for table, own in columns.items():
-            (rows.where(F.col("_log") == table).select(*own).distinct()
+            (rows.where(F.col("_log") == table).select(*own)
              .withColumn("hour", _hour(F.unix_micros("enqueued_time")))
              .write.mode("overwrite").partitionBy("hour").parquet(f"{work}/{table}/batch_id={batch_id}"))
         first, last = rows.agg(F.min(F.unix_micros("enqueued_time")), F.max(F.unix_micros("enqueued_time"))).first()
@@ -65,7 +67,9 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
                       for table in columns}
         new = F.col("batch_id") == batch_id
         p, c = old_or_new["parents"], old_or_new["children"]
-        found = pair(p.where(new), c).unionByName(pair(p.where(~new), c.where(new)))
+        found = pair(p.where(new), c)
+        if not p.where(~new).isEmpty():
+            found = found.unionByName(pair(p.where(~new), c.where(new)))
         found.write.mode("overwrite").parquet(f"{work}/pairs/batch_id={batch_id}")
         if then:
             before = clock and clock["greatest"]
@@ -74,7 +78,12 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
     both = parents.unionByName(children, allowMissingColumns=True)
     run(both.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(step))
     found = pair(*(spark.createDataFrame([], schemas.LOGS[table]) for table in ("parents", "children"))).schema
-    return (read_output(spark, f"{work}/pairs", found).distinct(),
+    stored = read_output(spark, f"{work}/pairs", found)
+    pairs = stored.select(*found.names)
+    # Pairs of one micro-batch are unique; a message that comes again in a later one gives its pairs again.
+    if "batch_id" in stored.columns and stored.select("batch_id").distinct().count() > 1:
+        pairs = pairs.distinct()
+    return (pairs,
             _stored(spark, f"{work}/parents", "parents").select(*columns["parents"]).distinct())
 
 
@@ -87,14 +96,11 @@ def stream_child_stats_in_window(spark: SparkSession, base_dir: str, *, files_pe
 
 def pairs_within(parents: DataFrame, children: DataFrame, max_lag: str) -> DataFrame:
     """Parents and children of one id whose times are at most ``max_lag`` apart."""
-    p = parents.select(*PARENT_COLUMNS, bin_index(F.col("enqueued_time"), max_lag).alias("_bin"))
+    lag = micros(max_lag)
     c = children.select("parent_id", "index", "value", F.col("enqueued_time").alias("enqueued_time1"),
-                        F.col("partition_id").alias("partition_id1"), F.col("log_offset").alias("log_offset1"),
-                        F.explode(F.sequence(bin_index(F.col("enqueued_time"), max_lag) - 1,
-                                             bin_index(F.col("enqueued_time"), max_lag) + 1)).alias("_child_bin"))
-    near = F.abs(F.unix_micros("enqueued_time1") - F.unix_micros("enqueued_time")) <= micros(max_lag)
-    return (p.join(c, (F.col("id") == F.col("parent_id")) & (F.col("_bin") == F.col("_child_bin"))).where(near)
-            .select(*PARENT_COLUMNS, *CHILD_COLUMNS))
+                        F.col("partition_id").alias("partition_id1"), F.col("log_offset").alias("log_offset1"))
+    return join_near_times(parents.select(*PARENT_COLUMNS), c, "id", "parent_id", F.unix_micros("enqueued_time"),
+                           F.unix_micros("enqueued_time1"), -lag, lag).select(*PARENT_COLUMNS, *CHILD_COLUMNS)
 
 
 def childless_parents(spark: SparkSession, work: str) -> DataFrame:
@@ -117,11 +123,13 @@ def _emit_childless(work: str, max_lag: str) -> Callable[[SparkSession, int, int
         low, ends = first if before is None else min(first, before - lag), F.unix_micros("enqueued_time") + lag
         due = between("parents", low, now - lag).groupBy(*PARENT_COLUMNS).agg(F.min("batch_id").alias("arrived")).where(
             (ends < now) & ((F.col("arrived") == batch_id) | (ends >= F.lit(before))))
-        matched = pairs_within(due, between("children", low - lag, now), max_lag).select(*position).distinct()
+        pairs = spark.read.parquet(f"{work}/pairs")
+        recent = (F.col("batch_id") <= batch_id) & (F.col("enqueued_time") >= F.timestamp_micros(F.lit(low)))
+        matched = pairs.where(recent).select(*position).distinct()
         alone = due.join(matched, position, "left_anti").select(*PARENT_COLUMNS, F.lit(False).alias("withdrawn"))
         earlier = childless_parents(spark, work).where(F.col("batch_id") < batch_id)
         gone = earlier.where("withdrawn").select(*position)
-        found = spark.read.parquet(f"{work}/pairs/batch_id={batch_id}").select(*position).distinct()
+        found = pairs.where(F.col("batch_id") == batch_id).select(*position).distinct()
         late = earlier.where("NOT withdrawn").join(found, position, "left_semi").join(gone, position, "left_anti")
         alone.unionByName(late.select(*PARENT_COLUMNS, F.lit(True).alias("withdrawn"))).write.mode("overwrite").parquet(
             f"{work}/childless/batch_id={batch_id}")
