@@ -1,5 +1,7 @@
 """A parent without a child is held for the lag, then emitted, and withdrawn if a child still comes."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fixtures import children_frame, parents_frame
@@ -19,3 +21,19 @@ def test_held_emitted_and_withdrawn(spark, tmp_path):
         assert len(emitted) == len(expected) and set(emitted) == expected
     assert sorted((r.id, r.parent_id) for r in result if r.id != "c") == [("a", "a"), ("a", "a"), ("b", "b")]
     assert [r.parent_id for r in result if r.id == "c"] == [None]
+
+
+def test_arriving_children_are_joined_once(spark, tmp_path):
+    """Copies within a micro-batch and in a later one count once, and a single micro-batch needs no second shuffle of its pairs."""
+    from tidemark.schemas import CHILDREN, PARENTS
+    from tidemark.streaming.event_joins import join_arriving, pairs_within
+
+    when = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        spark.createDataFrame([("a", 1, when, "", when, 0, 0)] * 2, PARENTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/parents.parquet")
+        spark.createDataFrame([("a", 0, 5, when, 0, 7)] * 2, CHILDREN).coalesce(1).write.mode("append").parquet(f"{tmp_path}/children.parquet")
+    for files, shuffled in ((None, False), (1, True)):
+        pairs, parents = join_arriving(spark, str(tmp_path), f"{tmp_path}/work-{files}", 60_000_000,
+                                       lambda p, c: pairs_within(p, c, "1 minute"), files)
+        assert pairs.count() == parents.count() == 1
+        assert ("Aggregate" in pairs._jdf.queryExecution().optimizedPlan().toString()) == shuffled
