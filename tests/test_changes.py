@@ -39,3 +39,11 @@ def test_history_of_current_balances_matches_replay(spark, data_root, dataset):
     acc = [r.asDict() for r in spark.read.parquet(f"{base}/account_log.parquet").collect()]
     got = spark_rows(history.account_balance_history_current(spark, base))
     assert not compare(got, (got[0], replay.current_balance_history(pay, acc)))
+
+
+def test_each_log_is_read_once(spark, data_root):
+    """Starts and ends of payment versions come from one pass over the payments."""
+    payments, accounts = changes._logs(spark, f"{data_root}/sf0.001")
+    points = changes._account_stream(payments.distinct(), accounts.distinct(), changes.CHUNK)
+    # Two logs, which the plan of the running values names twice.
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 4

@@ -62,13 +62,21 @@ def _payment_versions(payments: DataFrame) -> DataFrame:
                     F.col("cardNumber").alias("cardNumber"), F.col("cardType").alias("cardType"),
                     F.col("amount").alias("amount"), F.col("partition_id").alias("partition_id"),
                     F.col("log_offset").alias("log_offset"))
-    # A payment id has a few messages only, so its window is small.
+    # A payment id has a few messages only, so its window is small. They were dealt out by id when copies were removed.
     return p.withColumn("prev", F.lag(prev).over(Window.partitionBy("id").orderBy(*ORDER)))
 
 
 PAYMENT_COLUMNS_IN = ["id", "accountId", "cardNumber", "cardType", "amount", "deleted", "partition_id", "log_offset"]
 
 
+def _version_point(value, o_kind: int, kind: str):
+    """Where a payment version starts or ends in the stream of its account; ``value`` gives its columns."""
+    return F.struct(value("accountId").alias("accountId"), F.lit(o_kind).alias("o_kind"), F.lit(kind).alias("kind"),
+                    value("partition_id").alias("v_part"), value("log_offset").alias("v_off"),
+                    value("cardNumber").alias("cardNumber"), value("cardType").alias("cardType"),
+                    value("amount").alias("amount"), F.lit(1 if kind == "P+" else -1).alias("delta_n"))
+
+
 def _account_stream(payments: DataFrame, accounts: DataFrame, chunk) -> DataFrame:
     """The per-account ordered stream of account messages and payment version starts and ends,
     with running account state, account-message rank and live payment sum and count."""
@@ -82,27 +90,21 @@ def _account_stream(payments: DataFrame, accounts: DataFrame, chunk) -> DataFram
         F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("long").alias("cardNumber"), F.lit(None).cast("string").alias("cardType"),
         F.lit(None).cast("double").alias("amount"), F.lit(0).alias("delta_n"))
-    starts = versions.where(~F.col("deleted") & F.col("accountId").isNotNull()).select(
-        "accountId", F.col("o_ts"), F.col("o_side"), F.col("o_part"), F.col("o_off"), F.lit(1).alias("o_kind"),
-        F.lit("P+").alias("kind"), F.col("partition_id").alias("t_part"), F.col("log_offset").alias("t_off"),
-        F.lit(None).cast(acct_struct_type()).alias("acct"), F.lit(None).cast("boolean").alias("a_deleted"),
-        F.col("partition_id").alias("v_part"), F.col("log_offset").alias("v_off"), "id",
-        "cardNumber", "cardType", "amount", F.lit(1).alias("delta_n"))
-    ends = versions.where(F.col("prev").isNotNull() & ~F.col("prev.deleted") & F.col("prev.accountId").isNotNull()).select(
-        F.col("prev.accountId").alias("accountId"), F.col("o_ts"), F.col("o_side"), F.col("o_part"), F.col("o_off"),
-        F.lit(0).alias("o_kind"), F.lit("P-").alias("kind"),
-        F.col("partition_id").alias("t_part"), F.col("log_offset").alias("t_off"),
-        F.lit(None).cast(acct_struct_type()).alias("acct"), F.lit(None).cast("boolean").alias("a_deleted"),
-        F.col("prev.partition_id").alias("v_part"), F.col("prev.log_offset").alias("v_off"), "id",
-        F.col("prev.cardNumber").alias("cardNumber"), F.col("prev.cardType").alias("cardType"),
-        F.col("prev.amount").alias("amount"), F.lit(-1).alias("delta_n"))
-    stream = a_rows.unionByName(starts).unionByName(ends)
+    prev = F.col("prev")
+    start = F.when(~F.col("deleted") & F.col("accountId").isNotNull(), _version_point(F.col, 1, "P+"))
+    end = F.when(prev.isNotNull() & ~prev["deleted"] & prev["accountId"].isNotNull(), _version_point(prev.getField, 0, "P-"))
+    # Both points of a message come from one pass over the versions.
+    points = versions.select("id", "o_ts", "o_side", "o_part", "o_off", F.col("partition_id").alias("t_part"),
+                             F.col("log_offset").alias("t_off"), F.inline(F.array_compact(F.array(end, start))))
+    stream = a_rows.unionByName(points.withColumns({"acct": F.lit(None).cast(acct_struct_type()),
+                                                    "a_deleted": F.lit(None).cast("boolean")}))
     stream = stream.withColumn("_chunk", bin_index(F.col("o_ts"), chunk))
     signed = F.when(F.col("kind") == "P+", exact_value(F.col("amount"))) \
               .when(F.col("kind") == "P-", -exact_value(F.col("amount")))
     return prefix_scan(stream, ["accountId"], ORDER, "_chunk", {
         "cur_acct": ("last", F.col("acct")),
         "acct_before": ("count", F.col("acct")),
+        "acct_all": ("total", F.col("acct")),
         "live_sum": ("sum", signed),
         "live_n": ("sum", F.col("delta_n")),
     }, inclusive=False).drop("_chunk")
@@ -123,7 +125,7 @@ def account_balances_additive_of(payment_log: DataFrame, account_log: DataFrame,
     message emits one pair per live payment.  Deletions emit nothing.  The
     account columns are those of the account's last emission.
     """
-    payments = distinct_messages(payment_log, "payments")
+    payments = distinct_messages(payment_log.repartition("id"), "payments")
     accounts = distinct_messages(account_log, "account_log")
     s = _account_stream(payments, accounts, chunk)
     order = F.struct(*[F.col(c) for c in ORDER])
@@ -141,7 +143,7 @@ def account_balances_additive_of(payment_log: DataFrame, account_log: DataFrame,
 
 def account_payment_changes_of(payment_log: DataFrame, account_log: DataFrame, chunk=CHUNK) -> DataFrame:
     """One row per change of a joined (payment, account) pair, naming the message that caused it."""
-    payments = distinct_messages(payment_log, "payments")
+    payments = distinct_messages(payment_log.repartition("id"), "payments")
     accounts = distinct_messages(account_log, "account_log")
     # The stream feeds six branches; materialise it once in the shared
     # checkpoint folder instead of recomputing its scans per branch.
@@ -167,32 +169,27 @@ def account_payment_changes_of(payment_log: DataFrame, account_log: DataFrame, c
     acct_msgs = s.where(F.col("kind") == "A").select(
         "accountId", (F.col("acct_before") + 1).alias("rank"), F.col("t_part").alias("a_part"),
         F.col("t_off").alias("a_off"), F.col("acct").alias("a_acct"), F.col("cur_acct").alias("a_prev"))
-    totals = acct_msgs.groupBy("accountId").agg(F.count(F.lit(1)).alias("n_acct_msgs"))
-    starts = s.where(F.col("kind") == "P+").select(
+    # Most payments come after the last message of their account and are in no such span.
+    starts = s.where((F.col("kind") == "P+") & (F.col("acct_before") < F.col("acct_all"))).select(
         "accountId", "v_part", "v_off", "id", "cardNumber", "cardType", "amount",
-        (F.col("acct_before") + 1).alias("lo"))
+        (F.col("acct_before") + 1).alias("lo"), "acct_all")
     ends = s.where(F.col("kind") == "P-").select(
         F.col("accountId").alias("e_acc"), F.col("v_part").alias("e_part"), F.col("v_off").alias("e_off"),
         F.col("acct_before").alias("hi_end"))
     spans = (starts.join(ends, (F.col("v_part") == F.col("e_part")) & (F.col("v_off") == F.col("e_off"))
                          & (F.col("accountId") == F.col("e_acc")), "left")
-                   .join(totals, "accountId", "left")
-                   .withColumn("hi", F.coalesce(F.col("hi_end"), F.col("n_acct_msgs"), F.lit(0)))
+                   .withColumn("hi", F.coalesce(F.col("hi_end"), F.col("acct_all")))
                    .where(F.col("hi") >= F.col("lo")))
     live = spans.withColumn("rank", F.explode(F.sequence(F.col("lo"), F.col("hi"))))
     at_account = live.join(acct_msgs, ["accountId", "rank"], "inner")
-    resent = at_account.where(~F.col("a_acct.deleted")).select(
-        F.lit(ACCOUNT_TOPIC).alias("trigger_topic"), F.col("a_part").alias("trigger_partition"),
-        F.col("a_off").alias("trigger_offset"), F.col("id").alias("transactionId"), "accountId",
-        *[F.col("a_acct")[c].alias(c) for c in _ACCOUNT_VALUES], "cardNumber", "cardType", "amount",
-        F.lit(False).alias("deleted"))
-    dropped = at_account.where(F.col("a_acct.deleted") & _present(F.col("a_prev"))).select(
+    gone = F.col("a_acct.deleted")
+    by_account = at_account.where(~gone | _present(F.col("a_prev"))).select(
         F.lit(ACCOUNT_TOPIC).alias("trigger_topic"), F.col("a_part").alias("trigger_partition"),
         F.col("a_off").alias("trigger_offset"), F.col("id").alias("transactionId"),
-        *[F.lit(None).cast("string").alias(c) for c in ACCOUNT_COLUMNS],
-        F.lit(None).cast("long").alias("cardNumber"), F.lit(None).cast("string").alias("cardType"),
-        F.lit(None).cast("double").alias("amount"), F.lit(True).alias("deleted"))
-    return upserts.unionByName(removals).unionByName(resent).unionByName(dropped).select(*CHANGE_COLUMNS)
+        F.when(~gone, F.col("accountId")).alias("accountId"),
+        *[F.when(~gone, F.col("a_acct")[c]).alias(c) for c in _ACCOUNT_VALUES],
+        *[F.when(~gone, F.col(c)).alias(c) for c in _PAYMENT_VALUES], gone.alias("deleted"))
+    return upserts.unionByName(removals).unionByName(by_account).select(*CHANGE_COLUMNS)
 
 
 def account_total_history_of(payment_log: DataFrame, chunk=CHUNK) -> DataFrame:
