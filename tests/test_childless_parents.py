@@ -37,3 +37,13 @@ def test_arriving_children_are_joined_once(spark, tmp_path):
                                        lambda p, c: pairs_within(p, c, "1 minute"), files)
         assert pairs.count() == parents.count() == 1
         assert ("Aggregate" in pairs._jdf.queryExecution().optimizedPlan().toString()) == shuffled
+
+
+def test_events_of_many_hours_are_stored_unsorted_in_few_files(spark, tmp_path):
+    """A micro-batch writes its events as they come, not sorted into a file per hour, and finds them again by hour."""
+    logs, work = tmp_path / "logs", tmp_path / "work"
+    parents_frame(spark, [(str(i), 3600 * i) for i in range(30)]).coalesce(1).write.parquet(f"{logs}/parents.parquet")
+    children_frame(spark, [(str(i), i, 3600 * i + 1) for i in range(30)]).coalesce(1).write.parquet(f"{logs}/children.parquet")
+    result = stream_parents_with_children(spark, str(logs), work=str(work)).collect()
+    assert sorted((int(r.id), r.value) for r in result) == [(i, i) for i in range(30)]
+    assert all(len(list((work / table).rglob("*.parquet"))) <= 4 for table in ("parents", "children"))

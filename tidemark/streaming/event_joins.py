@@ -1,9 +1,9 @@
 """Joins of the arriving parent and child events that stay exact however late an event is.
 
-Both logs are kept as tables in folders by hour of their times. Each
-micro-batch adds its events, and joins new parents with all stored children
-and earlier parents with new children, reading only the hours that the time
-bound allows. Pairs are matched on the id and a span of time, so one busy
+Both logs are kept as tables. Each micro-batch adds its events to a folder named
+by the hours they span, and joins new parents with all stored children and
+earlier parents with new children, reading only the hours that the time bound
+allows. Pairs are matched on the id and a span of time, so one busy
 parent id is spread over many tasks. Copies of a message are stored as they
 arrive and removed by the join.
 """
@@ -25,6 +25,7 @@ from tidemark.streaming.jobs import _source, _work
 from tidemark.streaming.runner import read_output, run
 
 HOUR_US = 3_600_000_000
+TASK_BYTES = "16m"      # shuffled bytes that a task of the join gets, so that it sorts them in memory
 
 
 def _hour(us: Column) -> Column:
@@ -32,10 +33,16 @@ def _hour(us: Column) -> Column:
 
 
 def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    places = [T.StructField("batch_id", T.LongType()), T.StructField("hour", T.LongType())]
+    places = [T.StructField(name, T.LongType()) for name in ("hour", "first_hour", "last_hour", "batch_id")]
     return read_output(spark, folder, T.StructType([*schemas.LOGS[table].fields, *places]))
 
 
+def _in_hours(low_us: int, high_us: int) -> Column:
+    """Stored events of the hours from one time to another; folders of other hours are not read."""
+    low, high = low_us // HOUR_US, high_us // HOUR_US
+    return F.col("hour").between(low, high) & (F.col("first_hour") <= high) & (F.col("last_hour") >= low)
+
+
 def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
                   pair: Callable[[DataFrame, DataFrame], DataFrame], files_per_trigger=None,
                   then: Callable[[SparkSession, int, int, int | None, int], None] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -51,18 +58,18 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
     columns = {"parents": parents.drop("_log").columns, "children": children.drop("_log").columns}
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.persist()
-        for table, own in columns.items():
-            (rows.where(F.col("_log") == table).select(*own)
-             .withColumn("hour", _hour(F.unix_micros("enqueued_time")))
-             .write.mode("overwrite").partitionBy("hour").parquet(f"{work}/{table}/batch_id={batch_id}"))
-        first, last = rows.agg(F.min(F.unix_micros("enqueued_time")), F.max(F.unix_micros("enqueued_time"))).first()
-        clock = greatest_so_far(rows.withColumn("_us", F.unix_micros("enqueued_time")), f"{work}/clock", batch_id, [], "_us").first()
-        rows.unpersist()
+        session, us = batch.sparkSession, F.unix_micros("enqueued_time")
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)     # the stream's own session
+        first, last = batch.agg(F.min(us), F.max(us)).first()
+        clock = greatest_so_far(batch.withColumn("_us", us), f"{work}/clock", batch_id, [], "_us").first()
         if first is None:
             return
-        hours = F.col("hour").between((first - reach_us) // HOUR_US, (last + reach_us) // HOUR_US)
+        # The hour is a column, not a folder: rows need no sorting to be written, and files stay few.
+        place = f"first_hour={first // HOUR_US}/last_hour={last // HOUR_US}/batch_id={batch_id}"
+        for table, own in columns.items():
+            (batch.where(F.col("_log") == table).select(*own).withColumn("hour", _hour(us))
+             .write.mode("overwrite").parquet(f"{work}/{table}/{place}"))
+        hours = _in_hours(first - reach_us, last + reach_us)
         old_or_new = {table: _stored(session, f"{work}/{table}", table).where(hours & (F.col("batch_id") <= batch_id))
                       for table in columns}
         new = F.col("batch_id") == batch_id
@@ -84,7 +91,8 @@ def join_arriving(spark: SparkSession, base_dir: str, work: str, reach_us: int,
     if "batch_id" in stored.columns and stored.select("batch_id").distinct().count() > 1:
         pairs = pairs.distinct()
     return (pairs,
-            _stored(spark, f"{work}/parents", "parents").select(*columns["parents"]).distinct())
+            _stored(spark, f"{work}/parents", "parents").select(*columns["parents"])
+            .repartition(*schemas.POSITION["parents"]).distinct())      # joined by position next, without another shuffle
 
 
 def stream_child_stats_in_window(spark: SparkSession, base_dir: str, *, files_per_trigger=None, work=None) -> DataFrame:
@@ -117,11 +125,11 @@ def _emit_childless(work: str, max_lag: str) -> Callable[[SparkSession, int, int
     def emit(spark: SparkSession, batch_id: int, first: int, before: int | None, now: int) -> None:
         def between(table: str, low: int, high: int) -> DataFrame:
             return _stored(spark, f"{work}/{table}", table).where(
-                F.col("hour").between(low // HOUR_US, high // HOUR_US) & (F.col("batch_id") <= batch_id))
+                _in_hours(low, high) & (F.col("batch_id") <= batch_id))
 
         # Those that ran out since the last micro-batch, and those that arrived too late to wait.
         low, ends = first if before is None else min(first, before - lag), F.unix_micros("enqueued_time") + lag
-        due = between("parents", low, now - lag).groupBy(*PARENT_COLUMNS).agg(F.min("batch_id").alias("arrived")).where(
+        due = between("parents", low, now - lag).repartition(*position).groupBy(*PARENT_COLUMNS).agg(F.min("batch_id").alias("arrived")).where(
             (ends < now) & ((F.col("arrived") == batch_id) | (ends >= F.lit(before))))
         pairs = spark.read.parquet(f"{work}/pairs")
         recent = (F.col("batch_id") <= batch_id) & (F.col("enqueued_time") >= F.timestamp_micros(F.lit(low)))
