@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tidemark.llm import secrets
 from tidemark.llm.secret_findings import labelled, score_held_out
 from tidemark.llm.secrets import SecretForest, find_secrets, redact_secrets, train_forest
 
@@ -54,6 +55,14 @@ def test_scores_in_a_session_that_has_observed_a_query(spark, dictionary_path):
     assert score_held_out(table, dictionary_path, trees=3).count() == 40
 
 
+def test_findings_are_described_once_for_all_forests(spark, dictionary_path, monkeypatch):
+    calls, plain = [], secrets.described_findings
+    monkeypatch.setattr(secrets, "described_findings", lambda *given: calls.append(1) or plain(*given))
+    rows = [(i, i, "password = " if i % 2 else "commit ", f"a{i}b7c{i}", None, bool(i % 2)) for i in range(40)]
+    table = spark.createDataFrame(rows, "finding_id long, document_id long, before string, found string, after string, is_secret boolean")
+    assert score_held_out(table, dictionary_path, trees=3).count() == 40 and len(calls) == 1
+
+
 def test_redaction_keeps_the_rest(spark, forest, dictionary_path, tmp_path):
     forest.save(spark, str(tmp_path / "model"))
     model = SecretForest.load(spark, str(tmp_path / "model"), dictionary_path)
