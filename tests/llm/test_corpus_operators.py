@@ -234,6 +234,26 @@ def test_sentence_pieces_agree_and_restore(spark):
     assert len(got) == len(rows) and all(r.agrees and r.restored for r in got)
 
 
+def test_new_words_are_encoded_many_at_once():
+    from tidemark.llm.sentence_pieces import PieceEncoder
+
+    class Counting:
+        def __init__(self, own):
+            self.own, self.texts = own, 0
+
+        def encode_batch_fast(self, texts, **settings):
+            self.texts += len(texts)
+            return self.own.encode_batch_fast(texts, **settings)
+
+    mark, encoder_ = chr(0x2581), PieceEncoder(PIECES)
+    texts = [" ".join(f"word{i}s" for i in range(2000)), "  two  spaces ", f"a{mark} b {mark}c {mark}", " ", ""]
+    expected = encoder_.check.encode(texts)
+    encoder_.tokenizer = counting = Counting(encoder_.tokenizer)
+    got = encoder_.encode(texts)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids, _ in got] == expected and all(agrees for _, agrees in got)
+    assert counting.texts < 500
+
+
 def test_run_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
