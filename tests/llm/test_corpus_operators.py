@@ -254,6 +254,14 @@ def test_new_words_are_encoded_many_at_once():
     assert counting.texts < 500
 
 
+def test_a_text_is_encoded_in_one_call(monkeypatch):
+    own, calls = encoder(BPE), []
+    plain = own.ids_of
+    monkeypatch.setattr(own, "ids_of", lambda text: calls.append(text) or plain(text))
+    text = " ".join(f"word{i}s" for i in range(2000))
+    assert own.encode(text) and calls == [text]
+
+
 def test_run_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
