@@ -311,6 +311,19 @@ def test_stored_documents_are_ordered_as_token_ids(spark, tmp_path):
     assert sorted(filter(None, texts)) == sorted(filter(None, expected))
 
 
+def test_training_ids_are_stored_and_shuffled_compressed(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tidemark.llm.queries import ordered_training_ids
+
+    spark.createDataFrame([(1, "a text", "x")], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(glob.glob(f"{shared_root(spark)}/tidemark/training-order/*"))
+    assert ordered_training_ids(spark, str(tmp_path)).count() == 1
+    (out,) = set(glob.glob(f"{shared_root(spark)}/tidemark/training-order/*")) - before
+    groups = [pq.ParquetFile(name).metadata for name in glob.glob(f"{out}/ids/*.parquet")]
+    assert {own.row_group(0).column(0).compression for own in groups if own.num_row_groups} == {"ZSTD"}
+
+
 def test_fingerprints_follow_edits(spark):
     text = " ".join(f"word{i * 7 % 101}" for i in range(300))
     rows = [(text, text), (text, text[:-400] + " new" * 100), (text, " ".join(reversed(text.split()))), ("", None), ("a a a a", "a a a a")]
